@@ -1,0 +1 @@
+"""Per-series numerical model code that runs inside Spark tasks (NumPy only)."""

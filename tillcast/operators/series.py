@@ -55,14 +55,13 @@ def _expand(daily: DataFrame, keys) -> DataFrame:
     exploded = nxt.select(
         "*", F.posexplode(F.sequence(F.lit(0), span - 1)).alias("offset", "_v")
     )
-    frac = F.col("offset") / span
     return exploded.select(
         *keys,
         F.date_add("ds", F.col("offset")).alias("ds"),
         F.when(F.col("offset") == 0, F.col("y")).alias("y"),
         (F.col("offset") > 0).alias("is_gap"),
         F.when(F.col("offset") == 0, F.col("y"))
-        .otherwise(F.col("y") + (F.col("next_y") - F.col("y")) * frac)
+        .otherwise(F.col("y") + (F.col("next_y") - F.col("y")) * F.col("offset") / span)
         .alias("y_linear"),
         "first_ds",
         "last_ds",

@@ -1,0 +1,566 @@
+"""Seasonal ARIMA estimation and forecasting for one series, in NumPy.
+
+Model: phi(B) Phi(B^m) (1-B)^d (1-B^m)^D (y_t - trend) = theta(B) Theta(B^m) e_t, with an
+optional constant (the mean of the differenced series).
+
+Estimation minimizes the conditional sum of squares (CSS) of the one-step
+innovations, which is the Gaussian likelihood conditional on the first
+observations.  Stationarity and invertibility are enforced by parametrizing
+each polynomial through partial autocorrelations in (-1, 1) (Monahan 1984;
+Jones 1980).  Innovations are computed for all parameter sets of a numeric
+gradient at once: the AR part is a convolution and the MA inversion is a
+division in the frequency domain, so a likelihood evaluation costs a few
+FFTs instead of a Python loop over time.  Starting values come from the
+Hannan-Rissanen two-stage regression, which is also the fast estimator used
+to screen many candidate orders.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class Order:
+    p: int = 0
+    d: int = 0
+    q: int = 0
+    sp: int = 0
+    sd: int = 0
+    sq: int = 0
+    m: int = 1
+    mean: bool = True
+
+    @property
+    def n_params(self) -> int:
+        return self.p + self.q + self.sp + self.sq + int(self.mean)
+
+
+@dataclass
+class Fit:
+    order: Order
+    phi: np.ndarray
+    theta: np.ndarray
+    sphi: np.ndarray
+    stheta: np.ndarray
+    mu: float
+    sigma2: float
+    loglik: float
+    aic: float
+    n_used: int
+    converged: bool
+    method: str
+    history: np.ndarray = field(repr=False, default=None)
+    resid: np.ndarray = field(repr=False, default=None)
+
+
+class FitError(ValueError):
+    pass
+
+
+# ----------------------------------------------------------------- polynomials
+def pacf_to_coef(r: np.ndarray) -> np.ndarray:
+    """Durbin-Levinson map from partial autocorrelations to AR coefficients (stationary)."""
+    phi = np.zeros(0)
+    for k, a in enumerate(r):
+        phi = np.concatenate([phi - a * phi[::-1], [a]]) if k else np.array([a])
+    return phi
+
+
+def coef_to_pacf(phi: np.ndarray) -> np.ndarray:
+    """Inverse of ``pacf_to_coef`` (step-down recursion); |values| < 1 iff stationary."""
+    phi = np.array(phi, dtype=float)
+    p = len(phi)
+    r = np.zeros(p)
+    for k in range(p - 1, -1, -1):
+        a = phi[k]
+        r[k] = a
+        if k == 0:
+            break
+        if abs(a) >= 1:
+            raise FitError("non-stationary start")
+        phi = (phi[:k] + a * phi[:k][::-1]) / (1 - a * a)
+    return r
+
+
+def ar_poly(phi: np.ndarray, step: int = 1) -> np.ndarray:
+    """Coefficients of 1 - phi_1 B^s - ... - phi_p B^(ps), lowest power first."""
+    out = np.zeros(len(phi) * step + 1)
+    out[0] = 1.0
+    out[step::step] = -np.asarray(phi)
+    return out
+
+
+def ma_poly(theta: np.ndarray, step: int = 1) -> np.ndarray:
+    out = np.zeros(len(theta) * step + 1)
+    out[0] = 1.0
+    out[step::step] = np.asarray(theta)
+    return out
+
+
+def diff_poly(d: int, sd: int, m: int) -> np.ndarray:
+    poly = np.array([1.0])
+    for _ in range(d):
+        poly = np.convolve(poly, [1.0, -1.0])
+    for _ in range(sd):
+        seasonal = np.zeros(m + 1)
+        seasonal[0], seasonal[m] = 1.0, -1.0
+        poly = np.convolve(poly, seasonal)
+    return poly
+
+
+def difference(y: np.ndarray, d: int, sd: int, m: int) -> np.ndarray:
+    poly = diff_poly(d, sd, m)
+    if len(poly) == 1:
+        return y.copy()
+    return np.convolve(y, poly, mode="valid")
+
+
+def is_stationary(phi: np.ndarray) -> bool:
+    if len(phi) == 0 or not np.any(phi):
+        return True
+    roots = np.roots(ar_poly(phi)[::-1])
+    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
+
+
+# ------------------------------------------------------------- parameter maps
+def _unpack(x: np.ndarray, o: Order):
+    i = 0
+    def take(k):
+        nonlocal i
+        v = x[i:i + k]
+        i += k
+        return v
+    phi = pacf_to_coef(np.tanh(take(o.p))) if o.p else np.zeros(0)
+    theta = -pacf_to_coef(np.tanh(take(o.q))) if o.q else np.zeros(0)
+    sphi = pacf_to_coef(np.tanh(take(o.sp))) if o.sp else np.zeros(0)
+    stheta = -pacf_to_coef(np.tanh(take(o.sq))) if o.sq else np.zeros(0)
+    mu = float(take(1)[0]) if o.mean else 0.0
+    return phi, theta, sphi, stheta, mu
+
+
+def _pack(phi, theta, sphi, stheta, mu, o: Order) -> np.ndarray:
+    def inv(c, sign):
+        if len(c) == 0:
+            return np.zeros(0)
+        r = np.clip(coef_to_pacf(sign * np.asarray(c)), -0.97, 0.97)
+        return np.arctanh(r)
+    parts = [inv(phi, 1), inv(theta, -1), inv(sphi, 1), inv(stheta, -1)]
+    if o.mean:
+        parts.append(np.array([mu]))
+    return np.concatenate(parts)
+
+
+def full_polys(phi, theta, sphi, stheta, m):
+    a = np.convolve(ar_poly(phi), ar_poly(sphi, m))
+    b = np.convolve(ma_poly(theta), ma_poly(stheta, m))
+    return a, b
+
+
+# ------------------------------------------------------------------ residuals
+def css_residuals_batch(w: np.ndarray, a_polys: list, b_polys: list, mus: np.ndarray):
+    """One-step innovations for several parameter sets at once.
+
+    Pre-sample innovations are zero and the first len(a)-1 observations are
+    conditioned on.  Returns an array (sets, n - P) where P is the longest AR
+    polynomial degree among the sets.
+    """
+    n = len(w)
+    P = max(len(a) for a in a_polys) - 1
+    L = n - P
+    if L <= 0:
+        raise FitError("series shorter than the AR order")
+    k = len(a_polys)
+    A = np.zeros((k, P + 1))
+    for i, a in enumerate(a_polys):
+        A[i, :len(a)] = a
+    Q = max(len(b) for b in b_polys)
+    size = 1 << int(math.ceil(math.log2(4 * (L + Q))))
+    B = np.zeros((k, Q))
+    for i, b in enumerate(b_polys):
+        B[i, :len(b)] = b
+    # v_t = sum_i a_i (w_{t-i} - mu), t = P .. n-1, for every set
+    idx = np.arange(P, n)[:, None] - np.arange(P + 1)[None, :]
+    lagged = w[idx]  # (L, P+1)
+    v = (lagged @ A.T).T - mus[:, None] * A.sum(axis=1)[:, None]
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        e = np.fft.irfft(np.fft.rfft(v, size, axis=1) / np.fft.rfft(B, size, axis=1), size, axis=1)
+    return e[:, :L]
+
+
+# ------------------------------------------------------------------ optimizer
+def _bfgs(f_batch, x0: np.ndarray, max_iter: int = 60, tol: float = 1e-6):
+    """Minimize f with BFGS; f_batch evaluates f at several points (rows) at once."""
+    k = len(x0)
+    h = 1e-5
+
+    def value_grad(x):
+        pts = np.vstack([x, x + h * np.eye(k)]) if k else x[None, :]
+        vals = f_batch(pts)
+        return vals[0], (vals[1:] - vals[0]) / h
+
+    x = x0.copy()
+    fx, g = value_grad(x)
+    if not np.isfinite(fx):
+        raise FitError("non-finite likelihood at start")
+    H = np.eye(k)
+    converged = False
+    for _ in range(max_iter):
+        if k == 0:
+            converged = True
+            break
+        d = -H @ g
+        if g @ d >= 0:
+            H = np.eye(k)
+            d = -g
+        steps = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 0.001])
+        cand = x[None, :] + steps[:, None] * d[None, :]
+        vals = f_batch(cand)
+        ok = np.isfinite(vals) & (vals <= fx + 1e-4 * steps * (g @ d))
+        if not ok.any():
+            converged = np.linalg.norm(g) < 1e-3
+            break
+        j = int(np.argmax(ok))
+        x_new = cand[j]
+        f_new, g_new = value_grad(x_new)
+        s, yv = x_new - x, g_new - g
+        if abs(fx - f_new) < tol * (1 + abs(fx)):
+            x, fx, g = x_new, f_new, g_new
+            converged = True
+            break
+        sy = s @ yv
+        if sy > 1e-12:
+            rho = 1.0 / sy
+            I = np.eye(k)
+            H = (I - rho * np.outer(s, yv)) @ H @ (I - rho * np.outer(yv, s)) + rho * np.outer(s, s)
+        x, fx, g = x_new, f_new, g_new
+    return x, fx, converged
+
+
+# --------------------------------------------------------------- Hannan-Rissanen
+def _lag_matrix(x: np.ndarray, lags: list[int], start: int) -> np.ndarray:
+    n = len(x)
+    return np.column_stack([x[start - l:n - l] for l in lags]) if lags else np.zeros((n - start, 0))
+
+
+def hannan_rissanen(w: np.ndarray, o: Order):
+    """Two-stage regression estimates (phi, theta, sphi, stheta, mu) of a (seasonal) ARMA.
+
+    Seasonal terms enter additively at lags m, 2m, ...; the multiplicative
+    cross terms are left to the likelihood refinement.
+    """
+    n = len(w)
+    mu = float(w.mean()) if o.mean else 0.0
+    x = w - mu
+    ar_lags = list(range(1, o.p + 1)) + [o.m * j for j in range(1, o.sp + 1)]
+    ma_lags = list(range(1, o.q + 1)) + [o.m * j for j in range(1, o.sq + 1)]
+    if not ar_lags and not ma_lags:
+        return np.zeros(0), np.zeros(0), np.zeros(0), np.zeros(0), mu
+    resid = None
+    if ma_lags:
+        long = min(max(max(ar_lags + ma_lags) + 3, int(math.log(n) ** 2)), n // 3)
+        if long < 1 or n - long < long + 2:
+            raise FitError("too few rows for the order")
+        X = _lag_matrix(x, list(range(1, long + 1)), long)
+        coef, *_ = np.linalg.lstsq(X, x[long:], rcond=None)
+        resid = np.concatenate([np.zeros(long), x[long:] - X @ coef])
+        start = long + max(ma_lags)
+    else:
+        start = max(ar_lags)
+    start = max(start, max(ar_lags) if ar_lags else 0)
+    if n - start <= len(ar_lags) + len(ma_lags) + 1:
+        raise FitError("too few rows for the order")
+    cols = [_lag_matrix(x, ar_lags, start)]
+    if ma_lags:
+        cols.append(_lag_matrix(resid, ma_lags, start))
+    X = np.hstack(cols)
+    coef, *_ = np.linalg.lstsq(X, x[start:], rcond=None)
+    na = len(ar_lags)
+    phi, sphi = coef[:o.p], coef[o.p:na]
+    theta, stheta = coef[na:na + o.q], coef[na + o.q:]
+    return phi, theta, sphi, stheta, mu
+
+
+def _project(c: np.ndarray, sign: int) -> np.ndarray:
+    """Shrink coefficients until their polynomial is stationary (or invertible)."""
+    c = np.asarray(c, dtype=float)
+    for _ in range(40):
+        if is_stationary(sign * c):
+            return c
+        c = c * 0.8
+    return np.zeros_like(c)
+
+
+# -------------------------------------------------------------------- fitting
+def _objective(w: np.ndarray, o: Order):
+    def f_batch(X: np.ndarray) -> np.ndarray:
+        a_polys, b_polys, mus = [], [], []
+        for x in X:
+            phi, theta, sphi, stheta, mu = _unpack(x, o)
+            a, b = full_polys(phi, theta, sphi, stheta, o.m)
+            a_polys.append(a)
+            b_polys.append(b)
+            mus.append(mu)
+        e = css_residuals_batch(w, a_polys, b_polys, np.array(mus))
+        css = np.einsum("ij,ij->i", e, e)
+        n_eff = e.shape[1]
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+            # A perfect fit has zero CSS; the floor keeps the objective finite.
+            out = 0.5 * n_eff * np.log(np.maximum(css / n_eff, 1e-300))
+        out[~np.isfinite(out)] = np.inf
+        return out
+    return f_batch
+
+
+def fit(y, order: Order, method: str = "css", max_iter: int = 60) -> Fit:
+    """Fit a (seasonal) ARIMA to y (oldest first).
+
+    method 'css' refines Hannan-Rissanen starting values by BFGS on the
+    conditional likelihood; 'hr' keeps the two-stage regression estimates.
+    """
+    y = np.asarray(y, dtype=float)
+    if len(y) == 0:
+        raise FitError("no training rows")
+    if not np.all(np.isfinite(y)):
+        raise FitError("missing values in series")
+    w = difference(y, order.d, order.sd, order.m)
+    pmax = order.p + order.sp * order.m
+    k = order.n_params
+    if len(w) - pmax < k + 2:
+        raise FitError(f"too few rows ({len(y)}) for the order")
+    o = order
+    try:
+        phi, theta, sphi, stheta, mu = hannan_rissanen(w, o)
+    except (FitError, np.linalg.LinAlgError):
+        phi, theta, sphi, stheta = (np.zeros(o.p), np.zeros(o.q), np.zeros(o.sp), np.zeros(o.sq))
+        mu = float(w.mean()) if o.mean else 0.0
+    phi, sphi = _project(phi, 1), _project(sphi, 1)
+    theta, stheta = _project(theta, -1), _project(stheta, -1)
+    if not o.mean:
+        mu = 0.0
+    scale = float(np.std(w)) or 1.0
+    f_batch = _objective(w, o)
+    x0 = _pack(phi, theta, sphi, stheta, mu, o)
+    converged = True
+    if method == "css":
+        # Optimize with the mean scaled to unit variance so the gradient steps are balanced.
+        def scaled(X):
+            X = X.copy()
+            if o.mean:
+                X[:, -1] = X[:, -1] * scale
+            return f_batch(X)
+        xs = x0.copy()
+        if o.mean:
+            xs[-1] = xs[-1] / scale
+        xs, _, converged = _bfgs(scaled, xs, max_iter=max_iter)
+        x0 = xs.copy()
+        if o.mean:
+            x0[-1] = xs[-1] * scale
+    phi, theta, sphi, stheta, mu = _unpack(x0, o)
+    a, b = full_polys(phi, theta, sphi, stheta, o.m)
+    e = css_residuals_batch(w, [a], [b], np.array([mu]))[0]
+    n_eff = len(e)
+    css = float(e @ e)
+    if not np.isfinite(css):
+        raise FitError("non-finite residuals")
+    sigma2 = max(css / n_eff, 1e-300)
+    loglik = -0.5 * n_eff * (math.log(2 * math.pi * sigma2) + 1)
+    aic = -2 * loglik + 2 * (k + 1)
+    return Fit(o, phi, theta, sphi, stheta, mu, sigma2, loglik, aic, n_eff, converged,
+               method, history=y, resid=e)
+
+
+def forecast(f: Fit, horizon: int) -> np.ndarray:
+    """Conditional-mean forecasts for the `horizon` steps after the fitted history."""
+    o = f.order
+    y = f.history
+    w = difference(y, o.d, o.sd, o.m)
+    a, b = full_polys(f.phi, f.theta, f.sphi, f.stheta, o.m)
+    P, Q = len(a) - 1, len(b) - 1
+    n = len(w)
+    wx = np.concatenate([w - f.mu, np.zeros(horizon)])
+    ex = np.concatenate([np.zeros(n - len(f.resid)), f.resid, np.zeros(horizon)])
+    ar = -a[1:][::-1]   # weights for w_{t-P} .. w_{t-1}
+    ma = b[1:][::-1]
+    for t in range(n, n + horizon):
+        val = 0.0
+        if P:
+            lo = max(0, t - P)
+            val += ar[P - (t - lo):] @ wx[lo:t]
+        if Q:
+            lo = max(0, t - Q)
+            val += ma[Q - (t - lo):] @ ex[lo:t]
+        wx[t] = val
+    w_fc = wx[n:] + f.mu
+    delta = diff_poly(o.d, o.sd, o.m)
+    if len(delta) == 1:
+        return w_fc
+    D = len(delta) - 1
+    hist = np.concatenate([y, np.zeros(horizon)])
+    dw = -delta[1:][::-1]
+    m0 = len(y)
+    for i in range(horizon):
+        t = m0 + i
+        hist[t] = w_fc[i] + dw @ hist[t - D:t]
+    return hist[m0:]
+
+
+# ---------------------------------------------------------------- unit roots
+def kpss_stat(x: np.ndarray) -> float:
+    """KPSS level-stationarity statistic with Newey-West long-run variance."""
+    n = len(x)
+    e = x - x.mean()
+    s = np.cumsum(e)
+    lags = int(math.trunc(3 * math.sqrt(n) / 13))
+    lr = e @ e / n
+    for l in range(1, lags + 1):
+        wgt = 1 - l / (lags + 1)
+        lr += 2 * wgt * (e[l:] @ e[:-l]) / n
+    if lr <= 0:
+        return 0.0
+    return float(s @ s / (n * n * lr))
+
+
+KPSS_CRITICAL_5PCT = 0.463  # level stationarity, 5% (Kwiatkowski et al. 1992, Table 1)
+
+
+def ndiffs(y: np.ndarray, max_d: int = 2) -> int:
+    """Ordinary differences needed: difference while KPSS at 5% rejects stationarity."""
+    x = np.asarray(y, dtype=float)
+    d = 0
+    while d < max_d:
+        if len(x) < 4 or np.ptp(x) == 0 or kpss_stat(x) <= KPSS_CRITICAL_5PCT:
+            break
+        x = np.diff(x)
+        d += 1
+    return d
+
+
+def ocsb_critical(m: int) -> float:
+    """OCSB 5% critical value as a smooth function of the period (Osborn et al. 1988 fit)."""
+    lm = math.log(m)
+    return -0.2937411 * math.exp(-0.2850853 * (lm - 0.7656451)
+                                 - 0.05983644 * (lm - 0.7656451) ** 2) - 1.652202
+
+
+def ocsb_stat(y: np.ndarray, m: int, max_lag: int = 3) -> float:
+    """t statistic of the seasonal unit-root regressor in the OCSB regression.
+
+    (1-B)(1-B^m) y_t = b1 (1-B^m) y_{t-1} + b2 (1-B) y_{t-m} + AR terms + e_t;
+    the number of AR terms (0..max_lag) is chosen by AIC.
+    """
+    y = np.asarray(y, dtype=float)
+    dm = y[m:] - y[:-m]                # (1-B^m) y, index t -> t+m
+    d1 = y[1:] - y[:-1]                # (1-B) y, index t -> t+1
+    dd = dm[1:] - dm[:-1]              # (1-B)(1-B^m) y, index t -> t+m+1
+    best = None
+    for lag in range(0, max_lag + 1):
+        start = lag
+        t = np.arange(start, len(dd))
+        if len(t) < 10 + lag:
+            continue
+        z1 = dm[t]                     # (1-B^m) y at time t+m (i.e. lag 1 of dd's time)
+        z2 = d1[t]                     # (1-B) y at time t+1 (i.e. lag m of dd's time)
+        cols = [z1, z2] + [dd[t - j] for j in range(1, lag + 1)]
+        X = np.column_stack(cols)
+        Y = dd[t]
+        coef, *_ = np.linalg.lstsq(X, Y, rcond=None)
+        r = Y - X @ coef
+        nobs, k = X.shape
+        s2 = r @ r / max(nobs - k, 1)
+        aic = nobs * math.log(max(r @ r / nobs, 1e-300)) + 2 * k
+        try:
+            cov = s2 * np.linalg.inv(X.T @ X)
+        except np.linalg.LinAlgError:
+            continue
+        se = math.sqrt(max(cov[1, 1], 1e-300))
+        stat = coef[1] / se
+        if best is None or aic < best[0]:
+            best = (aic, stat)
+    if best is None:
+        raise FitError("series too short for the seasonal test")
+    return float(best[1])
+
+
+def nsdiffs(y: np.ndarray, m: int) -> int:
+    """Seasonal differences needed (0 or 1) by the OCSB test at 5%."""
+    y = np.asarray(y, dtype=float)
+    if len(y) < 3 * m + 10 or np.ptp(y) == 0:
+        return 0
+    try:
+        return int(ocsb_stat(y, m) >= ocsb_critical(m))
+    except FitError:
+        return 0
+
+
+# ----------------------------------------------------------------- searches
+def stepwise_search(y: np.ndarray, seasonal: bool = False, m: int = 7, max_p: int = 5,
+                    max_q: int = 5, max_sp: int = 2, max_sq: int = 2, max_fits: int = 100,
+                    method: str = "css", max_iter: int = 40):
+    """Stepwise AIC search over orders at fixed d (and D), as in Hyndman & Khandakar (2008).
+
+    Returns (best Fit, trace) where trace lists (order, aic or None, status).
+    """
+    sd = nsdiffs(y, m) if seasonal else 0
+    base = difference(np.asarray(y, float), 0, sd, m) if sd else np.asarray(y, float)
+    d = ndiffs(base)
+    mm = m if seasonal else 1
+    allow_mean = d + sd < 2
+    tried: dict = {}
+    trace = []
+
+    def attempt(p, q, P, Q, mean):
+        key = (p, q, P, Q, mean)
+        if key in tried:
+            return tried[key]
+        if len(tried) >= max_fits:
+            return None
+        o = Order(p, d, q, P if seasonal else 0, sd, Q if seasonal else 0, mm, mean)
+        try:
+            res = fit(y, o, method=method, max_iter=max_iter)
+            aic = res.aic
+            trace.append((o, aic, "ok"))
+        except (FitError, np.linalg.LinAlgError, FloatingPointError) as exc:
+            res = None
+            trace.append((o, None, f"failed: {exc}"))
+        tried[key] = res
+        return res
+
+    if seasonal:
+        starts = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]
+    else:
+        starts = [(2, 2, 0, 0), (0, 0, 0, 0), (1, 0, 0, 0), (0, 1, 0, 0)]
+    best = None
+    for p, q, P, Q in starts:
+        r = attempt(p, q, P, Q, allow_mean)
+        if r is not None and (best is None or r.aic < best.aic):
+            best = r
+    if best is None:
+        return None, trace
+    improved = True
+    while improved:
+        improved = False
+        o = best.order
+        p, q, P, Q, mean = o.p, o.q, o.sp, o.sq, o.mean
+        moves = []
+        for dp, dq in [(-1, 0), (1, 0), (0, -1), (0, 1), (-1, -1), (1, 1), (-1, 1), (1, -1)]:
+            moves.append((p + dp, q + dq, P, Q, mean))
+        if seasonal:
+            for dP, dQ in [(-1, 0), (1, 0), (0, -1), (0, 1), (-1, -1), (1, 1)]:
+                moves.append((p, q, P + dP, Q + dQ, mean))
+        if allow_mean:
+            moves.append((p, q, P, Q, not mean))
+        for mp, mq, mP, mQ, mmean in moves:
+            if not (0 <= mp <= max_p and 0 <= mq <= max_q):
+                continue
+            if seasonal and not (0 <= mP <= max_sp and 0 <= mQ <= max_sq):
+                continue
+            r = attempt(mp, mq, mP, mQ, mmean)
+            if r is not None and r.aic < best.aic - 1e-9:
+                best = r
+                improved = True
+                break
+    return best, trace

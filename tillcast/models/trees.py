@@ -1,0 +1,329 @@
+"""Gradient-boosted regression trees for one series, in NumPy (squared error).
+
+Two growth policies:
+
+* depth-wise (level by level to ``max_depth``), with L2 penalty ``lam`` on leaf
+  weights, minimum child hessian, and per-tree row and column sampling
+  (Chen & Guestrin 2016);
+* leaf-wise (always split the leaf with the largest gain, up to ``num_leaves``),
+  with a minimum number of rows per leaf (Ke et al. 2017).
+
+Both start from the mean of the target and search splits on per-feature
+quantile bins (histograms), so a level costs a few ``bincount`` calls.
+A fitted ensemble is plain arrays, ready to store in a model table.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+@dataclass
+class Tree:
+    feature: list = field(default_factory=list)    # -1 for a leaf
+    threshold: list = field(default_factory=list)  # go left when x < threshold
+    left: list = field(default_factory=list)
+    right: list = field(default_factory=list)
+    value: list = field(default_factory=list)      # leaf output (already scaled by the rate)
+
+    def add(self, value=0.0) -> int:
+        self.feature.append(-1)
+        self.threshold.append(0.0)
+        self.left.append(-1)
+        self.right.append(-1)
+        self.value.append(value)
+        return len(self.value) - 1
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        feat = np.asarray(self.feature)
+        thr = np.asarray(self.threshold)
+        left = np.asarray(self.left)
+        right = np.asarray(self.right)
+        val = np.asarray(self.value)
+        node = np.zeros(len(X), dtype=int)
+        while True:
+            f = feat[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            idx = np.nonzero(inner)[0]
+            go_left = X[idx, f[idx]] < thr[node[idx]]
+            node[idx] = np.where(go_left, left[node[idx]], right[node[idx]])
+        return val[node]
+
+
+@dataclass
+class Ensemble:
+    base: float
+    trees: list
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        X = np.asarray(X, dtype=float)
+        out = np.full(len(X), self.base)
+        for t in self.trees:
+            out += t.predict(X)
+        return out
+
+    def to_record(self) -> dict:
+        return {
+            "base_score": float(self.base),
+            "trees": [
+                {"feature": [int(v) for v in t.feature], "threshold": [float(v) for v in t.threshold],
+                 "left": [int(v) for v in t.left], "right": [int(v) for v in t.right],
+                 "value": [float(v) for v in t.value]}
+                for t in self.trees
+            ],
+        }
+
+    @staticmethod
+    def from_record(base: float, trees) -> "Ensemble":
+        out = []
+        for t in trees:
+            out.append(Tree(list(t["feature"]), list(t["threshold"]), list(t["left"]),
+                            list(t["right"]), list(t["value"])))
+        return Ensemble(float(base), out)
+
+
+def make_bins(X: np.ndarray, max_bins: int):
+    """Per-feature split thresholds: midpoints between distinct quantile values."""
+    edges = []
+    for j in range(X.shape[1]):
+        u = np.unique(X[:, j])
+        if len(u) > max_bins:
+            u = np.unique(np.quantile(X[:, j], np.linspace(0, 1, max_bins + 1)))
+        edges.append((u[:-1] + u[1:]) / 2 if len(u) > 1 else np.zeros(0))
+    return edges
+
+
+def _binned(X: np.ndarray, edges) -> np.ndarray:
+    return np.column_stack([np.searchsorted(e, X[:, j], side="right") for j, e in enumerate(edges)]) \
+        if X.shape[1] else np.zeros((len(X), 0), dtype=int)
+
+
+def _best_splits(codes, g, h, node_of, nodes, feats, n_bins, lam, min_child_h, min_rows):
+    """Best split of each node in `nodes` over features `feats`.
+
+    Returns arrays (gain, feature, bin) aligned with `nodes`; feature -1 means
+    no valid split.  Shallow levels use dense histograms; deep levels, where
+    most (node, bin) cells are empty, gather statistics only for occupied cells.
+    """
+    if len(nodes) * len(feats) * n_bins <= 4 * codes.shape[0] * len(feats):
+        return _best_splits_dense(codes, g, h, node_of, nodes, feats, n_bins, lam,
+                                  min_child_h, min_rows)
+    nodes = np.asarray(nodes)
+    n_nodes = len(nodes)
+    none = (np.zeros(n_nodes), np.full(n_nodes, -1), np.full(n_nodes, -1))
+    pos = np.full(max(int(node_of.max()), int(nodes.max())) + 1, -1)
+    pos[nodes] = np.arange(n_nodes)
+    ni = pos[node_of]
+    rows = np.nonzero(ni >= 0)[0]
+    if len(rows) == 0:
+        return none
+    feats = np.asarray(feats)
+    nf, nb = len(feats), int(n_bins)
+    cf = codes[np.ix_(rows, feats)]
+    key = ((ni[rows][:, None] * nf + np.arange(nf)[None, :]) * nb + cf).ravel()
+    cells, inv = np.unique(key, return_inverse=True)
+    G = np.bincount(inv, weights=np.repeat(g[rows], nf))
+    H = np.bincount(inv, weights=np.repeat(h[rows], nf))
+    C = np.bincount(inv).astype(float)
+    seg = cells // nb                      # node * nf + feature, sorted
+    first = np.r_[True, seg[1:] != seg[:-1]]
+    starts = np.nonzero(first)[0]
+    seg_id = np.cumsum(first) - 1
+    stats = []
+    for A in (G, H, C):
+        cum = np.cumsum(A)
+        before = (cum - A)[starts]
+        left = cum - before[seg_id]
+        total = np.add.reduceat(A, starts)[seg_id]
+        stats += [left, total]
+    GL, Gt, HL, Ht, CL, Ct = stats
+    GR, HR, CR = Gt - GL, Ht - HL, Ct - CL
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = GL ** 2 / (HL + lam) + GR ** 2 / (HR + lam) - Gt ** 2 / (Ht + lam)
+    ok = (HL >= min_child_h) & (HR >= min_child_h) & (CL >= min_rows) & (CR >= min_rows)
+    gain = np.where(ok & np.isfinite(gain), gain, -np.inf)
+    node_pos = seg // nf
+    nfirst = np.r_[True, node_pos[1:] != node_pos[:-1]]
+    nstarts = np.nonzero(nfirst)[0]
+    gmax = np.maximum.reduceat(gain, nstarts)
+    nid = np.cumsum(nfirst) - 1
+    idx = np.arange(len(gain))
+    pick = np.minimum.reduceat(np.where(gain == gmax[nid], idx, len(gain)), nstarts)
+    out_gain, out_f, out_b = none[0].copy(), none[1].copy(), none[2].copy()
+    present = node_pos[nstarts]
+    valid = np.isfinite(gmax) & (gmax > 1e-12)
+    sel = pick[valid]
+    out_gain[present[valid]] = gmax[valid]
+    out_f[present[valid]] = feats[seg[sel] % nf]
+    out_b[present[valid]] = cells[sel] % nb
+    return out_gain, out_f, out_b
+
+
+def _best_splits_dense(codes, g, h, node_of, nodes, feats, n_bins, lam, min_child_h, min_rows):
+    nodes = np.asarray(nodes)
+    n_nodes = len(nodes)
+    pos = np.full(max(int(node_of.max()), int(nodes.max())) + 1, -1)
+    pos[nodes] = np.arange(n_nodes)
+    ni = pos[node_of]
+    active = ni >= 0
+    feats = np.asarray(feats)
+    nf, nb = len(feats), int(n_bins)
+    ni, ga, ha = ni[active], g[active], h[active]
+    cf = codes[np.ix_(np.nonzero(active)[0], feats)]
+    flat = ((ni[:, None] * nf + np.arange(nf)[None, :]) * nb + cf).ravel()
+    size = n_nodes * nf * nb
+    G = np.bincount(flat, weights=np.repeat(ga, nf), minlength=size).reshape(n_nodes, nf, nb)
+    H = np.bincount(flat, weights=np.repeat(ha, nf), minlength=size).reshape(n_nodes, nf, nb)
+    C = np.bincount(flat, minlength=size).reshape(n_nodes, nf, nb)
+    GL, HL, CL = (np.cumsum(A, axis=2)[:, :, :-1] for A in (G, H, C))
+    Gt, Ht, Ct = (A.sum(axis=2, keepdims=True) for A in (G, H, C))
+    GR, HR, CR = Gt - GL, Ht - HL, Ct - CL
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = GL ** 2 / (HL + lam) + GR ** 2 / (HR + lam) - Gt ** 2 / (Ht + lam)
+    ok = (HL >= min_child_h) & (HR >= min_child_h) & (CL >= min_rows) & (CR >= min_rows)
+    gain = np.where(ok & np.isfinite(gain), gain, -np.inf).reshape(n_nodes, -1)
+    best = np.argmax(gain, axis=1)
+    gbest = gain[np.arange(n_nodes), best]
+    valid = np.isfinite(gbest) & (gbest > 1e-12)
+    return (np.where(valid, gbest, 0.0), np.where(valid, feats[best // (nb - 1)], -1),
+            np.where(valid, best % (nb - 1), -1))
+
+
+def _apply_splits(t: Tree, node_of, codes, nodes, gains, feats, bins, edges):
+    """Split the chosen nodes and move their rows; returns (node_of, new child nodes)."""
+    split_f = np.full(len(t.value) + 2 * len(nodes), -1)
+    split_b = np.zeros(len(split_f), dtype=int)
+    left = np.zeros(len(split_f), dtype=int)
+    right = np.zeros(len(split_f), dtype=int)
+    children = []
+    for nd, gain, f, b in zip(nodes, gains, feats, bins):
+        if f < 0 or gain <= 0:
+            continue
+        l, r = t.add(), t.add()
+        t.feature[nd], t.threshold[nd] = int(f), float(edges[f][b])
+        t.left[nd], t.right[nd] = l, r
+        split_f[nd], split_b[nd], left[nd], right[nd] = f, b, l, r
+        children += [l, r]
+    if children:
+        f_row = split_f[node_of]
+        moving = f_row >= 0
+        rows = np.nonzero(moving)[0]
+        go_left = codes[rows, f_row[rows]] <= split_b[node_of[rows]]
+        node_of = node_of.copy()
+        node_of[rows] = np.where(go_left, left[node_of[rows]], right[node_of[rows]])
+    return node_of, children
+
+
+def _set_leaves(t: Tree, node_of, g, h, lam, rate):
+    size = len(t.value)
+    G = np.bincount(node_of, weights=g, minlength=size)
+    H = np.bincount(node_of, weights=h, minlength=size)
+    for nd in range(size):
+        if t.feature[nd] < 0:
+            t.value[nd] = float(-G[nd] / (H[nd] + lam) * rate) if H[nd] + lam > 0 else 0.0
+
+
+def fit_depthwise(X, y, n_estimators=310, learning_rate=0.0300009, max_depth=7, subsample=0.8,
+                  colsample_bytree=0.8, reg_lambda=1.0, min_child_weight=1.0, max_bins=256,
+                  seed=0) -> Ensemble:
+    X = np.asarray(X, dtype=float)
+    y = np.asarray(y, dtype=float)
+    n, k = X.shape
+    if n == 0:
+        raise ValueError("no training rows")
+    rng = np.random.default_rng(seed)
+    edges = make_bins(X, max_bins)
+    codes = _binned(X, edges)
+    n_bins = max(len(e) for e in edges) + 1 if k else 1
+    base = float(y.mean())
+    pred = np.full(n, base)
+    trees = []
+    n_cols = max(1, int(round(colsample_bytree * k)))
+    n_rows = max(1, int(round(subsample * n)))
+    for _ in range(n_estimators):
+        rows = np.sort(rng.choice(n, n_rows, replace=False)) if n_rows < n else np.arange(n)
+        cols = np.sort(rng.choice(k, n_cols, replace=False)) if n_cols < k else np.arange(k)
+        g = pred[rows] - y[rows]
+        h = np.ones(len(rows))
+        cr = codes[rows]
+        t = Tree()
+        t.add()
+        node_of = np.zeros(len(rows), dtype=int)
+        level = [0]
+        for _depth in range(max_depth):
+            if n_bins < 2:
+                break
+            gains, feats, bins = _best_splits(cr, g, h, node_of, level, cols, n_bins,
+                                              reg_lambda, min_child_weight, 1)
+            node_of, level = _apply_splits(t, node_of, cr, level, gains, feats, bins, edges)
+            if not level:
+                break
+        _set_leaves(t, node_of, g, h, reg_lambda, learning_rate)
+        trees.append(t)
+        pred += t.predict(X)
+    return Ensemble(base, trees)
+
+
+def fit_leafwise(X, y, n_estimators=100, learning_rate=0.1, num_leaves=31, min_data_in_leaf=20,
+                 reg_lambda=0.0, min_sum_hessian=1e-3, max_bins=255) -> Ensemble:
+    X = np.asarray(X, dtype=float)
+    y = np.asarray(y, dtype=float)
+    n, k = X.shape
+    if n == 0:
+        raise ValueError("no training rows")
+    edges = make_bins(X, max_bins)
+    codes = _binned(X, edges)
+    n_bins = max(len(e) for e in edges) + 1 if k else 1
+    base = float(y.mean())
+    pred = np.full(n, base)
+    trees = []
+    cols = np.arange(k)
+    for _ in range(n_estimators):
+        g = pred - y
+        h = np.ones(n)
+        t = Tree()
+        t.add()
+        node_of = np.zeros(n, dtype=int)
+        cand = {}
+        if n_bins >= 2:
+            gs, fs, bs = _best_splits(codes, g, h, node_of, [0], cols, n_bins, reg_lambda,
+                                      min_sum_hessian, min_data_in_leaf)
+            cand[0] = (gs[0], fs[0], bs[0])
+        leaves = 1
+        while leaves < num_leaves and cand:
+            nd = max(cand, key=lambda v: (cand[v][0], -v))
+            gain, f, b = cand.pop(nd)
+            if f < 0 or gain <= 0:
+                continue
+            node_of, kids = _apply_splits(t, node_of, codes, [nd], [gain], [f], [b], edges)
+            leaves += 1
+            gs, fs, bs = _best_splits(codes, g, h, node_of, kids, cols, n_bins, reg_lambda,
+                                      min_sum_hessian, min_data_in_leaf)
+            for i, child in enumerate(kids):
+                cand[child] = (gs[i], fs[i], bs[i])
+        _set_leaves(t, node_of, g, h, reg_lambda, learning_rate)
+        trees.append(t)
+        pred += t.predict(X)
+    return Ensemble(base, trees)
+
+
+def recursive_forecast(predict, state, horizon: int, calendar=None) -> np.ndarray:
+    """Forecast `horizon` steps, feeding each prediction back as lag_1.
+
+    `state` holds the last values newest first (state[0] = lag_1 of step 1);
+    `calendar` optionally gives per-step leading features (e.g. year, month,
+    day, weekday).  `predict` maps a feature matrix to predictions.
+    """
+    lags = list(np.asarray(state, dtype=float))
+    out = []
+    for s in range(horizon):
+        feats = list(calendar[s]) if calendar is not None else []
+        x = np.array([feats + lags], dtype=float)
+        yhat = float(predict(x)[0])
+        out.append(yhat)
+        lags = [yhat] + lags[:-1]
+    return np.array(out)

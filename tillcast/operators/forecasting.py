@@ -1,0 +1,294 @@
+"""Per-series ARIMA-family forecasting as grouped Spark jobs.
+
+Each job filters the dense series to the rows its model needs *before* the
+shuffle (filters do not pass through ``applyInPandas``), repartitions by the
+series keys into a fixed number of partitions (so adaptive execution cannot
+collapse many small groups into one serial task), and runs one NumPy fit per
+group.  A group is one series (one row per day), so its size is bounded by
+the calendar span however large the feed is.  A failing series yields rows
+with a failure ``status`` and NULL forecasts; it never fails the job.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillcast import SERIES_KEYS
+from tillcast.models import arima as A
+from tillcast.operators.splits import cutoff_col
+from tillcast.session import ship_package
+
+FORECAST_COLS = "ds DATE, step INT, y DOUBLE, yhat DOUBLE, status STRING"
+
+
+def key_schema(df: DataFrame, keys) -> str:
+    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return ", ".join(f"{k} {fields[k]}" for k in keys)
+
+
+def model_partitions(df: DataFrame) -> int:
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism * 2)
+
+
+def by_series(df: DataFrame, keys) -> DataFrame:
+    """Hash-partition by the series keys so each model group lands in one task."""
+    return df.repartition(model_partitions(df), *keys) if keys else df.repartition(1)
+
+
+def holdout_rows(dense: DataFrame, keys=SERIES_KEYS, months: int | None = None,
+                 test_days: int = 7) -> DataFrame:
+    """Dense rows labelled train/test, training optionally cut to `months` before the cutoff."""
+    cutoff = cutoff_col(test_days)
+    d = dense.withColumn("is_test", F.col("ds") >= cutoff)
+    if months is not None:
+        d = d.where(F.col("is_test") | (F.col("ds") >= F.add_months(cutoff, -months)))
+    return d.select(*keys, "ds", "y", "is_test")
+
+
+def _failure(exc: Exception) -> str:
+    return f"failed: {exc}"[:200]
+
+
+def _emit(keys_vals, keys, test: pd.DataFrame, yhat, status, extra: dict | None = None):
+    out = pd.DataFrame({
+        "ds": test["ds"].to_numpy(),
+        "step": np.arange(1, len(test) + 1, dtype="int32"),
+        "y": test["y"].to_numpy(dtype=float),
+        "yhat": np.asarray(yhat, dtype=float) if yhat is not None else np.full(len(test), np.nan),
+        "status": status,
+    })
+    if yhat is None:
+        out["yhat"] = None
+    for name, value in (extra or {}).items():
+        out[name] = value
+    for k, v in zip(keys, keys_vals):
+        out[k] = v
+    return out
+
+
+def _order_cols(order: A.Order | None, seasonal: bool) -> dict:
+    names = ["p", "d", "q"] + (["sp", "sd", "sq"] if seasonal else [])
+    if order is None:
+        return {n: None for n in names}
+    vals = [order.p, order.d, order.q] + ([order.sp, order.sd, order.sq] if seasonal else [])
+    return dict(zip(names, vals))
+
+
+def _no_keys(fn):
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        return fn((), pdf.drop(columns=["_one"]))
+    return run
+
+
+def _grouped(rows: DataFrame, keys, fn, value_schema: str) -> DataFrame:
+    ship_package(rows.sparkSession)
+    schema = f"{key_schema(rows, keys)}, {value_schema}" if keys else value_schema
+    if not keys:
+        rows = rows.withColumn("_one", F.lit(1))
+        out = rows.repartition(1).groupBy("_one").applyInPandas(
+            _no_keys(fn), schema)
+        return out
+    return by_series(rows, keys).groupBy(*keys).applyInPandas(fn, schema)
+
+
+def fixed_order_holdout(dense: DataFrame, order: A.Order, keys=SERIES_KEYS,
+                        months: int | None = None, test_days: int = 7) -> DataFrame:
+    """Fit one fixed (seasonal) ARIMA order per series on its training rows; forecast the holdout."""
+    rows = holdout_rows(dense, keys, months, test_days)
+    ncols = [c for c in keys]
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        train = pdf[~pdf["is_test"]]
+        test = pdf[pdf["is_test"]]
+        try:
+            f = A.fit(train["y"].to_numpy(float), order)
+            yhat = A.forecast(f, len(test))
+            status = "ok"
+        except (A.FitError, np.linalg.LinAlgError, ValueError) as exc:
+            yhat, status = None, _failure(exc)
+        return _emit(key, ncols, test, yhat, status)[[*ncols, "ds", "step", "y", "yhat", "status"]]
+
+    return _grouped(rows, keys, run, FORECAST_COLS)
+
+
+def auto_order_holdout(dense: DataFrame, keys=SERIES_KEYS, seasonal: bool = False, m: int = 7,
+                       test_days: int = 7, with_trace: bool = False) -> DataFrame:
+    """Choose orders per series by unit-root tests and a stepwise AIC search; forecast the holdout.
+
+    With ``with_trace`` the rows carry the search trace (tried orders and AIC) as an array.
+    """
+    rows = holdout_rows(dense, keys, None, test_days)
+    order_names = ["p", "d", "q"] + (["sp", "sd", "sq"] if seasonal else [])
+    order_schema = ", ".join(f"{n} INT" for n in order_names)
+    trace_schema = ", trace ARRAY<STRUCT<order: STRING, aic: DOUBLE, status: STRING>>" if with_trace else ""
+    ncols = list(keys)
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        train = pdf[~pdf["is_test"]]
+        test = pdf[pdf["is_test"]]
+        trace = []
+        try:
+            best, trace = A.stepwise_search(train["y"].to_numpy(float), seasonal=seasonal, m=m)
+            if best is None:
+                raise A.FitError("every candidate order failed")
+            yhat = A.forecast(best, len(test))
+            status, order = "ok", best.order
+        except (A.FitError, np.linalg.LinAlgError, ValueError) as exc:
+            yhat, status, order = None, _failure(exc), None
+        extra = _order_cols(order, seasonal)
+        if with_trace:
+            t = [{"order": _label(o), "aic": aic, "status": st} for o, aic, st in trace]
+            extra["trace"] = [t] * len(test)
+        out = _emit(key, ncols, test, yhat, status, extra)
+        for n in order_names:
+            out[n] = out[n].astype("Int32")
+        return out[[*ncols, "ds", "step", "y", "yhat", "status", *order_names]
+                   + (["trace"] if with_trace else [])]
+
+    return _grouped(rows, keys, run, f"{FORECAST_COLS}, {order_schema}{trace_schema}")
+
+
+def _label(o: A.Order) -> str:
+    s = f"ARIMA({o.p},{o.d},{o.q})"
+    if o.m > 1:
+        s += f"({o.sp},{o.sd},{o.sq},{o.m})"
+    return s + (" with mean" if o.mean else "")
+
+
+def series_scores(forecast: DataFrame, model: str, keys=SERIES_KEYS) -> DataFrame:
+    """One (keys, model, mae) row per series; mae is NULL unless every test day has a forecast."""
+    from tillcast.operators.metrics import mae_agg
+    return forecast.groupBy(*keys).agg(mae_agg().alias("mae")).select(
+        *keys, F.lit(model).alias("model"), "mae")
+
+
+# ------------------------------------------------------------------ grid search
+GRID_COLS = "candidate_id INT, p INT, d INT, q INT, mae DOUBLE, status STRING"
+
+
+def order_grid(p_values=range(11), d_values=range(2), q_values=range(11)) -> list[tuple]:
+    """Candidate (candidate_id, p, d, q) orders; q varies fastest, id = 22p + 11d + q by default."""
+    nd, nq = len(d_values), len(q_values)
+    return [((i * nd + j) * nq + k, p, d, q)
+            for i, p in enumerate(p_values) for j, d in enumerate(d_values)
+            for k, q in enumerate(q_values)]
+
+
+def grid_frame(spark, grid=None) -> DataFrame:
+    """The candidate grid as a small DataFrame (242 rows by default)."""
+    grid = grid or order_grid()
+    return spark.createDataFrame(grid, "candidate_id INT, p INT, d INT, q INT")
+
+
+def validation_rows(dense: DataFrame, keys=SERIES_KEYS, fraction: float = 0.2,
+                    test_days: int = 7) -> DataFrame:
+    """Training days labelled by part: the last ceil(fraction n) validate."""
+    from tillcast.operators.splits import validation_split
+    return validation_split(dense, keys, fraction, test_days)
+
+
+def score_orders(dense: DataFrame, keys=SERIES_KEYS, grid=None, chunks: int = 4,
+                 method: str = "hr") -> DataFrame:
+    """Validation MAE of every grid order per series; failed fits become status rows.
+
+    Each order is fitted on the series' 'train' part and forecasts the whole
+    validation span from its end.  The grid is split into `chunks` slices and
+    each (series, slice) is one group, so one long series still spreads over
+    several tasks.  Candidates are screened with the Hannan-Rissanen
+    regression estimator (``method='hr'``), two least-squares solves per
+    order; the winner is later refitted by likelihood.
+    """
+    grid = grid or order_grid()
+    rows = validation_rows(dense, keys)
+    slices = [[list(c) for c in grid[i::chunks]] for i in range(chunks)]
+    spark = dense.sparkSession
+    # Each series' rows are repeated once per grid slice (a fixed, small factor).
+    rows = rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    ncols = list(keys)
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        chunk = int(pdf["chunk"].iloc[0])
+        train = pdf.loc[pdf["part"] == "train", "y"].to_numpy(float)
+        n_val = int((pdf["part"] == "validation").sum())
+        val = pdf.loc[pdf["part"] == "validation", "y"].to_numpy(float)
+        out = []
+        for cid, p, d, q in slices[chunk]:
+            try:
+                if n_val == 0:
+                    raise A.FitError("no validation rows")
+                f = A.fit(train, A.Order(p, d, q, mean=(d == 0)), method=method)
+                fc = A.forecast(f, n_val)
+                mae = float(np.mean(np.abs(val - fc)))
+                if not np.isfinite(mae):
+                    raise A.FitError("non-finite forecast")
+                out.append((cid, p, d, q, mae, "ok"))
+            except (A.FitError, np.linalg.LinAlgError, ValueError, FloatingPointError) as exc:
+                out.append((cid, p, d, q, None, _failure(exc)))
+        res = pd.DataFrame(out, columns=["candidate_id", "p", "d", "q", "mae", "status"])
+        for k, v in zip(ncols, key[:len(ncols)]):
+            res[k] = v
+        return res[[*ncols, "candidate_id", "p", "d", "q", "mae", "status"]]
+
+    ship_package(spark)
+    schema = f"{key_schema(rows, keys)}, {GRID_COLS}"
+    return (by_series(rows, [*keys, "chunk"]).groupBy(*keys, "chunk")
+            .applyInPandas(run, schema))
+
+
+def select_best_order(scores: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Winning order per series: lowest MAE among 'ok' candidates, ties to the lower id.
+
+    Failed candidates (NULL mae) are excluded before ``min_by``, where a NULL
+    inside the ordering struct would otherwise sort first.
+    """
+    ok = F.col("status") == "ok"
+    best = F.min_by(
+        F.when(ok, F.struct("candidate_id", "p", "d", "q", "mae")),
+        F.when(ok, F.struct("mae", "candidate_id")),
+    )
+    agg = scores.groupBy(*keys).agg(best.alias("b"))
+    return agg.select(
+        *keys, "b.candidate_id", "b.p", "b.d", "b.q", "b.mae",
+        F.when(F.col("b").isNull(), "no_candidate").otherwise("ok").alias("status"),
+    )
+
+
+def winner_holdout(dense: DataFrame, winners: DataFrame, keys=SERIES_KEYS,
+                   test_days: int = 7) -> DataFrame:
+    """Refit each series' winning (p, d, q) on all training days and forecast the holdout."""
+    rows = holdout_rows(dense, keys, None, test_days)
+    w = winners.select(*keys, F.col("p").alias("wp"), F.col("d").alias("wd"),
+                       F.col("q").alias("wq"))
+    cond = [rows[k].eqNullSafe(w[k]) for k in keys]
+    joined = rows.join(w, cond, "left").select(rows["*"], "wp", "wd", "wq")
+    ncols = list(keys)
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        train = pdf[~pdf["is_test"]]
+        test = pdf[pdf["is_test"]]
+        wp = pdf["wp"].iloc[0]
+        order = None
+        try:
+            if pd.isna(wp):
+                raise A.FitError("every candidate order failed")
+            order = A.Order(int(wp), int(pdf["wd"].iloc[0]), int(pdf["wq"].iloc[0]),
+                            mean=int(pdf["wd"].iloc[0]) == 0)
+            f = A.fit(train["y"].to_numpy(float), order)
+            yhat, status = A.forecast(f, len(test)), "ok"
+        except (A.FitError, np.linalg.LinAlgError, ValueError) as exc:
+            yhat, status = None, _failure(exc)
+        out = _emit(key, ncols, test, yhat, status, _order_cols(order, False))
+        for n in ["p", "d", "q"]:
+            out[n] = out[n].astype("Int32")
+        return out[[*ncols, "ds", "step", "y", "yhat", "status", "p", "d", "q"]]
+
+    return _grouped(joined, keys, run, f"{FORECAST_COLS}, p INT, d INT, q INT")

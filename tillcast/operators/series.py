@@ -41,17 +41,20 @@ def date_spine(daily: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     return b.select(*keys, F.explode(F.sequence("first_ds", "last_ds")).alias("ds"))
 
 
-def _expand(daily: DataFrame, keys) -> DataFrame:
+def _expand(daily: DataFrame, keys, end: str | None = None) -> DataFrame:
+    """Dense rows from sparse totals; with `end`, the last observed day is carried to that day."""
     w = series_window(keys)
+    extra = [end] if end else []
     nxt = daily.select(
-        *keys, "ds", "y",
+        *keys, "ds", "y", *extra,
         F.lead("ds").over(w).alias("next_ds"),
         F.lead("y").over(w).alias("next_y"),
         F.min("ds").over(Window.partitionBy(*keys)).alias("first_ds"),
         F.max("ds").over(Window.partitionBy(*keys)).alias("last_ds"),
     )
     # Days from this observed day up to (not including) the next observed day.
-    span = F.coalesce(F.date_diff("next_ds", "ds"), F.lit(1))
+    tail = F.date_diff(end, "ds") + 1 if end else F.lit(1)
+    span = F.coalesce(F.date_diff("next_ds", "ds"), tail)
     exploded = nxt.select(
         "*", F.posexplode(F.sequence(F.lit(0), span - 1)).alias("offset", "_v")
     )
@@ -60,11 +63,11 @@ def _expand(daily: DataFrame, keys) -> DataFrame:
         F.date_add("ds", F.col("offset")).alias("ds"),
         F.when(F.col("offset") == 0, F.col("y")).alias("y"),
         (F.col("offset") > 0).alias("is_gap"),
-        F.when(F.col("offset") == 0, F.col("y"))
+        F.when((F.col("offset") == 0) | F.col("next_y").isNull(), F.col("y"))
         .otherwise(F.col("y") + (F.col("next_y") - F.col("y")) * F.col("offset") / span)
         .alias("y_linear"),
         "first_ds",
-        "last_ds",
+        F.col(end).alias("last_ds") if end else "last_ds",
     )
 
 
@@ -85,9 +88,14 @@ def interpolate_linear(daily: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     return _expand(daily, keys).select(*keys, "ds", F.col("y_linear").alias("y"), "is_gap")
 
 
-def dense_series(daily: DataFrame, policy: str = "zero", keys=SERIES_KEYS) -> DataFrame:
-    """Dense series under a gap policy ('zero' or 'linear'), with each series' first and last day."""
-    e = _expand(daily, keys)
+def dense_series(daily: DataFrame, policy: str = "zero", keys=SERIES_KEYS,
+                 end: str | None = None) -> DataFrame:
+    """Dense series under a gap policy ('zero' or 'linear'), with each series' first and last day.
+
+    With `end` (a column of `daily`), each series runs to that day: days after
+    its last observed day are gaps, zero-filled or carrying the last value.
+    """
+    e = _expand(daily, keys, end)
     y = F.coalesce("y", F.lit(0.0)) if policy == "zero" else F.col("y_linear")
     return e.select(*keys, "ds", y.alias("y"), "is_gap", "first_ds", "last_ds")
 
@@ -110,3 +118,4 @@ def order_series(daily: DataFrame, keys=SERIES_KEYS) -> DataFrame:
         F.col("idx").cast("int").alias("idx"),
         F.col("span_days").cast("int").alias("n"),
     )
+

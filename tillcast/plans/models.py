@@ -1,0 +1,351 @@
+"""Forecasting jobs: each takes (spark, folder of tables) and returns a DataFrame.
+
+The seven model protocols of the workflow, each with its own gap policy:
+
+=================== ============ ==================================================
+label               gap policy   protocol
+=================== ============ ==================================================
+ARIMA               zero         ARIMA(5,0,5) with mean on the month before the holdout
+SARIMA              zero         (5,0,5)(1,1,1,7) without constant on all history
+AUTO ARIMA          zero         KPSS differencing + stepwise AIC search
+AUTO SARIMA         zero         OCSB + KPSS differencing + seasonal stepwise search
+CUSTOM AUTO ARIMA   zero         242-order validation grid, winner refitted
+LIGHTGBM            zero         leaf-wise trees on 3 lags of the last 3 months, recursive
+XGBOOST             linear       depth-wise trees on calendar + 7 lags, one-step holdout
+=================== ============ ==================================================
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast import SERIES_KEYS as K
+from tillcast.models import arima as A
+from tillcast.operators import boosting as B
+from tillcast.operators import forecasting as FC
+from tillcast.operators import series as R
+from tillcast.plans import prep
+
+ARIMA_ORDER = A.Order(5, 0, 5, mean=True)
+SARIMA_ORDER = A.Order(5, 0, 5, 1, 1, 1, 7, mean=False)
+LABELS = ["ARIMA", "SARIMA", "AUTO ARIMA", "AUTO SARIMA", "CUSTOM AUTO ARIMA", "LIGHTGBM",
+          "XGBOOST"]
+BASE_COLS = ["ds", "step", "y", "yhat", "status"]
+
+
+# ------------------------------------------------------------ model protocols
+def run_model(label: str, daily: DataFrame, keys=K, blind: bool = False,
+              end: str | None = None) -> DataFrame:
+    """Holdout forecast rows (keys, ds, step, y, yhat, status) of one model label.
+
+    `daily` holds sparse totals; `end` optionally names a column at which each
+    series ends (for backtest origins).  With ``blind`` the depth-wise model
+    forecasts the holdout recursively on the zero-filled series instead of
+    one step ahead from actual lags.
+    """
+    zero = R.dense_series(daily, "zero", keys, end)
+    if label == "ARIMA":
+        return FC.fixed_order_holdout(zero, ARIMA_ORDER, keys, months=1)
+    if label == "SARIMA":
+        return FC.fixed_order_holdout(zero, SARIMA_ORDER, keys)
+    if label == "AUTO ARIMA":
+        return FC.auto_order_holdout(zero, keys).select(*keys, *BASE_COLS)
+    if label == "AUTO SARIMA":
+        return FC.auto_order_holdout(zero, keys, seasonal=True).select(*keys, *BASE_COLS)
+    if label == "CUSTOM AUTO ARIMA":
+        return grid_forecast(zero, keys).select(*keys, *BASE_COLS)
+    if label == "LIGHTGBM":
+        return B.leafwise_holdout(zero, keys)
+    if label == "XGBOOST":
+        if blind:
+            return blind_depthwise(zero, keys)
+        linear = R.dense_series(daily, "linear", keys, end)
+        return B.depthwise_holdout(linear, keys)
+    raise ValueError(f"unknown model label {label!r}")
+
+
+def grid_forecast(zero: DataFrame, keys=K) -> DataFrame:
+    scores = FC.score_orders(zero, keys)
+    winners = FC.select_best_order(scores, keys)
+    return FC.winner_holdout(zero, winners, keys)
+
+
+def blind_depthwise(zero: DataFrame, keys=K, horizon: int = 7) -> DataFrame:
+    """Depth-wise model fitted on training days only, forecasting the 7 test days recursively."""
+    from tillcast.operators.splits import cutoff_col
+    train = zero.where(F.col("ds") < cutoff_col())
+    fc = B.depthwise_future(train, keys, horizon=horizon)
+    test = zero.where(F.col("ds") >= cutoff_col()).select(*keys, "ds", "y")
+    cond = [fc[k].eqNullSafe(test[k]) for k in keys] + [fc["ds"] == test["ds"]]
+    return fc.join(test, cond, "inner").select(
+        *[fc[k] for k in keys], fc["ds"], "step", "y", "yhat", "status")
+
+
+def arima_month_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return run_model("ARIMA", prep.daily(spark, base))
+
+
+def sarima_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return run_model("SARIMA", prep.daily(spark, base))
+
+
+def auto_arima_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return FC.auto_order_holdout(prep.dense(spark, base, "zero"))
+
+
+def auto_sarima_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return FC.auto_order_holdout(prep.dense(spark, base, "zero"), seasonal=True)
+
+
+def score_orders(spark: SparkSession, base: str) -> DataFrame:
+    return FC.score_orders(prep.dense(spark, base, "zero"))
+
+
+def grid_arima_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return grid_forecast(prep.dense(spark, base, "zero"))
+
+
+def leafwise_boosting_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return B.leafwise_holdout(prep.dense(spark, base, "zero"))
+
+
+def depthwise_boosting_holdout(spark: SparkSession, base: str) -> DataFrame:
+    return B.depthwise_holdout(prep.dense(spark, base, "linear"))
+
+
+def depthwise_boosting_future(spark: SparkSession, base: str) -> DataFrame:
+    return B.depthwise_future(prep.dense(spark, base, "linear"))
+
+
+def fit_leafwise_model(spark: SparkSession, base: str) -> DataFrame:
+    return B.fit_model_table(prep.dense(spark, base, "zero"), "leafwise")
+
+
+def fit_depthwise_model(spark: SparkSession, base: str) -> DataFrame:
+    return B.fit_model_table(prep.dense(spark, base, "linear"), "depthwise")
+
+
+# ------------------------------------------------------- statistical summaries
+def _per_series(dense: DataFrame, fn, schema: str, keys=K) -> DataFrame:
+    """Run fn(y) -> dict on each series' training days (before the 7-day holdout)."""
+    from tillcast.operators.splits import cutoff_col
+    rows = dense.where(F.col("ds") < cutoff_col()).select(*keys, "ds", "y")
+    names = [f.split()[0] for f in schema.split(", ")]
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        y = pdf.sort_values("ds")["y"].to_numpy(float)
+        out = pd.DataFrame([fn(y)])[names]
+        for k, v in zip(keys, key):
+            out[k] = v
+        return out[[*keys, *names]]
+
+    return FC._grouped(rows, keys, run, schema)
+
+
+def differencing_order(spark: SparkSession, base: str) -> DataFrame:
+    """Ordinary differences (0..2) per series by repeated KPSS tests at 5% on the training days."""
+    def fn(y):
+        return {"n_train": len(y), "kpss": A.kpss_stat(y) if len(y) > 3 else None,
+                "d": A.ndiffs(y)}
+    return _per_series(prep.dense(spark, base, "zero"), fn, "n_train INT, kpss DOUBLE, d INT")
+
+
+def seasonal_differencing_order(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly seasonal difference (0 or 1) per series by the OCSB test on the training days."""
+    def fn(y):
+        try:
+            stat = A.ocsb_stat(y, 7)
+        except A.FitError:
+            stat = None
+        return {"n_train": len(y), "ocsb": stat, "critical": A.ocsb_critical(7),
+                "sd": A.nsdiffs(y, 7)}
+    return _per_series(prep.dense(spark, base, "zero"), fn,
+                       "n_train INT, ocsb DOUBLE, critical DOUBLE, sd INT")
+
+
+def arima_model_table(spark: SparkSession, base: str) -> DataFrame:
+    """Fitted ARIMA(5,0,5) per series on all training days: coefficients, variance, likelihood."""
+    def fn(y):
+        try:
+            f = A.fit(y, ARIMA_ORDER)
+            return {"p": 5, "d": 0, "q": 5, "ar": [float(v) for v in f.phi],
+                    "ma": [float(v) for v in f.theta], "mean": f.mu, "sigma2": f.sigma2,
+                    "loglik": f.loglik, "aic": f.aic, "n_used": f.n_used,
+                    "converged": f.converged, "method": f.method, "status": "ok"}
+        except (A.FitError, np.linalg.LinAlgError, ValueError) as exc:
+            return {"p": 5, "d": 0, "q": 5, "ar": None, "ma": None, "mean": None,
+                    "sigma2": None, "loglik": None, "aic": None, "n_used": len(y),
+                    "converged": False, "method": "css", "status": f"failed: {exc}"[:200]}
+    schema = ("p INT, d INT, q INT, ar ARRAY<DOUBLE>, ma ARRAY<DOUBLE>, mean DOUBLE, "
+              "sigma2 DOUBLE, loglik DOUBLE, aic DOUBLE, n_used INT, converged BOOLEAN, "
+              "method STRING, status STRING")
+    return _per_series(prep.dense(spark, base, "zero"), fn, schema)
+
+
+# ------------------------------------------------------------- comparisons
+def _union_labels(frames: dict, keys) -> DataFrame:
+    out = None
+    for label, df in frames.items():
+        df = df.select(*keys, *BASE_COLS).withColumn("model", F.lit(label))
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def business_total_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """All seven models on the whole business's single daily series, scored on the holdout."""
+    daily = prep.business_daily(spark, base)
+    rows = _union_labels({m: run_model(m, daily, keys=[]) for m in LABELS}, [])
+    from pyspark.sql import Window
+    w = Window.partitionBy("model")
+    all_present = F.count("yhat").over(w) == F.count(F.lit(1)).over(w)
+    mae = F.when(all_present, F.avg(F.abs(F.col("y") - F.col("yhat"))).over(w))
+    return rows.select("model", "ds", "step", "y", "yhat", mae.alias("mae"))
+
+
+def model_comparison_same_protocol(spark: SparkSession, base: str) -> DataFrame:
+    """Seven models per series on the zero-filled holdout, all forecasting blind; ranked by MAE."""
+    daily = prep.daily(spark, base)
+    rows = _union_labels({m: run_model(m, daily, blind=True) for m in LABELS}, K)
+    scores = rows.groupBy(*K, "model").agg(
+        FC_mae().alias("mae"),
+        F.when(F.count_if(F.col("status") != "ok") > 0,
+               F.max(F.when(F.col("status") != "ok", F.col("status")))).otherwise("ok")
+        .alias("status"))
+    from pyspark.sql import Window
+    w = Window.partitionBy(*K).orderBy(F.col("mae").asc_nulls_last())
+    return scores.select(*K, "model", "mae", F.rank().over(w).cast("int").alias("rnk"), "status")
+
+
+def FC_mae():
+    from tillcast.operators.metrics import mae_agg
+    return mae_agg()
+
+
+def rolling_origin_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Every model from eight weekly origins per series; later days never reach an origin."""
+    from pyspark.sql import Window
+    daily = prep.daily(spark, base)
+    whole = Window.partitionBy(*K)
+    expanded = daily.select(
+        "*", F.min("ds").over(whole).alias("_first"), F.max("ds").over(whole).alias("_last")
+    ).select("*", F.explode(F.sequence(F.lit(1), F.lit(8))).alias("k"))
+    end = F.date_sub("_last", (F.col("k") - 1) * 7)
+    kept = expanded.withColumn("origin_end", end).where(
+        (F.col("ds") <= F.col("origin_end"))
+        & (F.date_diff("origin_end", "_first") + 1 - 7 >= 28)
+    ).select(*K, "k", "ds", "y", "origin_end")
+    keys = [*K, "k"]
+    rows = _union_labels({m: run_model(m, kept, keys=keys, end="origin_end") for m in LABELS}, keys)
+    return rows.groupBy(*keys, "model").agg(
+        F.min("ds").alias("cutoff"), FC_mae().alias("mae"),
+        F.max(F.when(F.col("status") != "ok", F.col("status"))).alias("_bad"),
+    ).select(*K, F.col("k").cast("int").alias("k"), "model", "cutoff",
+             F.when(F.col("_bad").isNull(), F.col("mae")).alias("mae"),
+             F.coalesce("_bad", F.lit("ok")).alias("status"))
+
+
+def champion_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Per series, the model with the lowest mean backtest MAE, refitted on all days; 7 days ahead."""
+    back = rolling_origin_backtest(spark, base)
+    ok = back.where((F.col("status") == "ok") & F.col("mae").isNotNull())
+    means = ok.groupBy(*K, "model").agg(F.avg("mae").alias("mean_mae"))
+    champ = means.groupBy(*K).agg(F.min_by("model", F.struct("mean_mae", "model")).alias("champion"))
+    daily = prep.daily(spark, base)
+    bounds = R.series_bounds(daily).select(*K, "last_ds")
+    with_champ = bounds.join(champ, [bounds[k].eqNullSafe(champ[k]) for k in K], "left").select(
+        *[bounds[k] for k in K], "last_ds", F.coalesce("champion", F.lit("SEASONAL")).alias("model"))
+    return future_by_label(daily, with_champ)
+
+
+def future_by_label(daily: DataFrame, labels: DataFrame, horizon: int = 7) -> DataFrame:
+    """Forecast `horizon` days past each series' end with its own model label, refitted on all days."""
+    dz = R.dense_series(daily, "zero")
+    lab = labels.select(*[F.col(k).alias(f"_l_{k}") for k in K], "model")
+    zero = dz.join(lab, [dz[k].eqNullSafe(lab[f"_l_{k}"]) for k in K], "left")
+    linear = R.dense_series(daily, "linear")
+    keys = K
+    rows = zero.select(*keys, "ds", "y", "model")
+    lin = linear.select(*keys, "ds", F.col("y").alias("y_linear"))
+    rows = rows.join(lin, [rows[k].eqNullSafe(lin[k]) for k in keys] + [rows["ds"] == lin["ds"]]
+                     ).select(*[rows[k] for k in keys], rows["ds"], "y", "y_linear", "model")
+    ncols = list(keys)
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        from tillcast.models import trees as T
+        pdf = pdf.sort_values("ds")
+        label = pdf["model"].iloc[0]
+        y = pdf["y"].to_numpy(float)
+        last = pd.Timestamp(pdf["ds"].iloc[-1])
+        ds = [(last + pd.Timedelta(days=s)).date() for s in range(1, horizon + 1)]
+        try:
+            yhat = _fit_forecast(label, y, pdf["y_linear"].to_numpy(float), ds, key)
+            status = "ok"
+        except (A.FitError, np.linalg.LinAlgError, ValueError) as exc:
+            yhat, status = [None] * horizon, f"failed: {exc}"[:200]
+        out = pd.DataFrame({"ds": ds, "step": np.arange(1, horizon + 1, dtype="int32"),
+                            "model": label, "yhat": pd.array(yhat, dtype="Float64"),
+                            "status": status})
+        for k, v in zip(ncols, key):
+            out[k] = v
+        return out[[*ncols, "ds", "step", "model", "yhat", "status"]]
+
+    schema = "ds DATE, step INT, model STRING, yhat DOUBLE, status STRING"
+    return FC._grouped(rows, keys, run, schema)
+
+
+def _fit_forecast(label: str, y: np.ndarray, y_linear: np.ndarray, ds: list, key) -> list:
+    """Refit one model label on a whole series and forecast the given future days."""
+    from tillcast.models import trees as T
+    h = len(ds)
+    if label == "SEASONAL":
+        if len(y) < 7:
+            raise ValueError("fewer than 7 days")
+        return [float(y[len(y) - 7 + (i % 7)]) for i in range(h)]
+    if label == "ARIMA":
+        cut = pd.Timestamp(ds[0]) - pd.DateOffset(months=1)
+        n_recent = min(len(y), (pd.Timestamp(ds[0]) - cut).days)
+        return list(A.forecast(A.fit(y[len(y) - n_recent:], ARIMA_ORDER), h))
+    if label == "SARIMA":
+        return list(A.forecast(A.fit(y, SARIMA_ORDER), h))
+    if label in ("AUTO ARIMA", "AUTO SARIMA"):
+        best, _ = A.stepwise_search(y, seasonal=label == "AUTO SARIMA")
+        if best is None:
+            raise A.FitError("every candidate order failed")
+        return list(A.forecast(best, h))
+    if label == "CUSTOM AUTO ARIMA":
+        n_val = int(np.ceil(0.2 * len(y)))
+        fit_part, val = y[:len(y) - n_val], y[len(y) - n_val:]
+        best = None
+        for cid, p, d, q in FC.order_grid():
+            try:
+                f = A.fit(fit_part, A.Order(p, d, q, mean=d == 0), method="hr")
+                mae = float(np.mean(np.abs(val - A.forecast(f, n_val))))
+            except (A.FitError, np.linalg.LinAlgError, ValueError):
+                continue
+            if np.isfinite(mae) and (best is None or mae < best[0]):
+                best = (mae, p, d, q)
+        if best is None:
+            raise A.FitError("every candidate order failed")
+        _, p, d, q = best
+        return list(A.forecast(A.fit(y, A.Order(p, d, q, mean=d == 0)), h))
+    if label == "LIGHTGBM":
+        recent = y[-90:]
+        X, t = B.lag_matrix(recent, 3), recent[3:]
+        n_fit = len(t) - int(np.ceil(0.2 * len(t)))
+        if n_fit < 1:
+            raise ValueError("too few rows")
+        m = T.fit_leafwise(X[:n_fit], t[:n_fit], **B.LEAFWISE)
+        return list(T.recursive_forecast(m.predict, recent[::-1][:3], h))
+    if label == "XGBOOST":
+        pdf = pd.DataFrame({"ds": pd.date_range(end=pd.Timestamp(ds[0]) - pd.Timedelta(days=1),
+                                                periods=len(y_linear)), "y": y_linear})
+        X, t, _ = B.depthwise_features(pdf)
+        if len(t) < 1:
+            raise ValueError("too few rows for 7 lags")
+        m = T.fit_depthwise(X, t, seed=B.series_seed(key), **B.DEPTHWISE)
+        cal = B.calendar_matrix(pd.Series(pd.to_datetime(ds)))
+        return list(T.recursive_forecast(m.predict, y_linear[::-1][:7], h, cal))
+    raise ValueError(f"unknown model label {label!r}")

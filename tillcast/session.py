@@ -40,3 +40,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's files under the session's shared checkpoint folder.
+
+    On a cluster ``spark.checkpoint.dir`` names shared storage.  Only a local
+    session without that setting gets a new local folder, which is then also
+    registered as its checkpoint folder.
+    """
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        base = tempfile.mkdtemp(prefix="tillcast-work-")
+        spark.sparkContext.setCheckpointDir(base)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -1,0 +1,137 @@
+"""Model numerics and model jobs on small series built in the test."""
+
+import datetime as dt
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tillcast.models import arima as A
+from tillcast.models import trees as T
+from tillcast.operators import forecasting as FC
+from tillcast.operators import recursion as RC
+from tillcast.operators import series as R
+
+
+def test_recovers_ar_and_ma_coefficients():
+    rng = np.random.default_rng(7)
+    e = rng.normal(size=2001)
+    x = np.zeros(2000)
+    for t in range(1, 2000):
+        x[t] = 0.7 * x[t - 1] + e[t]
+    assert abs(A.fit(x, A.Order(1, 0, 0)).phi[0] - 0.7) < 0.1
+    ma = e[1:] + 0.5 * e[:-1]
+    assert abs(A.fit(ma, A.Order(0, 0, 1)).theta[0] - 0.5) < 0.1
+
+
+def test_closed_forms():
+    y = np.tile(np.arange(1, 8.0), 4)
+    f = A.fit(y, A.Order(0, 0, 0, 0, 1, 0, 7, mean=False))
+    assert np.allclose(A.forecast(f, 7), np.arange(1, 8.0))
+    assert np.allclose(A.forecast(A.fit([1.0, 3, 2, 5], A.Order(0, 1, 0, mean=False)), 3), 5.0)
+    assert np.allclose(A.forecast(A.fit([1.0, 3, 2, 6], A.Order(0, 0, 0)), 2), 3.0)
+
+
+def test_constant_series_forecasts_constant():
+    f = A.fit(np.full(60, 4.0), A.Order(1, 0, 1))
+    assert np.allclose(A.forecast(f, 7), 4.0, atol=1e-6)
+
+
+def test_seasonal_search_finds_weekly_pattern():
+    rng = np.random.default_rng(3)
+    y = np.tile([10.0, 12, 14, 30, 11, 9, 2], 20) + rng.normal(scale=0.3, size=140)
+    best, trace = A.stepwise_search(y[:-7], seasonal=True, m=7)
+    assert best is not None and trace
+    o = best.order
+    assert o.sp + o.sq + o.sd > 0
+    fc = A.forecast(best, 7)
+    assert np.mean(np.abs(fc - y[-7:])) < np.mean(np.abs(y[:-7].mean() - y[-7:]))
+
+
+def test_kpss_differencing():
+    rng = np.random.default_rng(0)
+    assert A.ndiffs(np.cumsum(rng.normal(size=500))) >= 1
+    assert A.ndiffs(rng.normal(size=500)) == 0
+
+
+def test_order_grid_ids():
+    grid = FC.order_grid()
+    assert len(grid) == 242
+    ids = {g[0]: g[1:] for g in grid}
+    assert ids[0] == (0, 0, 0) and ids[11] == (0, 1, 0) and ids[241] == (10, 1, 10)
+
+
+def test_failed_candidate_never_wins(spark):
+    rows = [("s", 0, 0, 0, 0, None, "failed"), ("s", 1, 0, 0, 1, 2.0, "ok"),
+            ("s", 2, 0, 0, 2, 2.0, "ok"), ("s", 3, 0, 0, 3, 9.0, "ok"),
+            ("t", 0, 0, 0, 0, None, "failed")]
+    df = spark.createDataFrame(rows, "series STRING, candidate_id INT, p INT, d INT, q INT, "
+                                     "mae DOUBLE, status STRING")
+    got = {r.series: r for r in FC.select_best_order(df, keys=["series"]).collect()}
+    assert got["s"].candidate_id == 1 and got["s"].status == "ok"
+    assert got["t"].candidate_id is None and got["t"].status == "no_candidate"
+
+
+def test_stump_leaf_weights():
+    X = np.array([[1.0], [2], [3], [4]])
+    y = np.array([10.0, 10, 30, 30])
+    kw = dict(n_estimators=1, learning_rate=0.1, max_depth=1, subsample=1, colsample_bytree=1,
+              min_child_weight=0)
+    assert np.allclose(T.fit_depthwise(X, y, reg_lambda=0, **kw).predict(X), [19, 19, 21, 21])
+    assert np.allclose(T.fit_depthwise(X, y, reg_lambda=1, **kw).predict(X),
+                       [19 + 1 / 3, 19 + 1 / 3, 20 + 2 / 3, 20 + 2 / 3])
+
+
+def test_split_matches_brute_force():
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(60, 3))
+    y = rng.normal(size=60)
+    e = T.fit_depthwise(X, y, n_estimators=1, learning_rate=1, max_depth=1, subsample=1,
+                        colsample_bytree=1, reg_lambda=0, min_child_weight=0)
+    best = min(
+        ((y[X[:, j] < t] - y[X[:, j] < t].mean()) ** 2).sum()
+        + ((y[X[:, j] >= t] - y[X[:, j] >= t].mean()) ** 2).sum()
+        for j in range(3) for t in np.unique(X[:, j])[1:])
+    assert abs(((y - e.predict(X)) ** 2).sum() - best) < 1e-9
+
+
+def test_leafwise_respects_min_rows():
+    rng = np.random.default_rng(2)
+    X = rng.normal(size=(69, 3))
+    e = T.fit_leafwise(X, X[:, 0], num_leaves=31, min_data_in_leaf=20)
+    assert max(sum(1 for f in t.feature if f < 0) for t in e.trees) <= 3
+
+
+def test_recursive_feedback():
+    assert np.allclose(T.recursive_forecast(lambda x: 1 + 0.5 * x[:, 0], [8.0], 3), [5, 3.5, 2.75])
+    assert np.allclose(T.recursive_forecast(lambda x: x[:, 2], [3.0, 2, 1], 7), [1, 2, 3, 1, 2, 3, 1])
+
+
+def test_linear_recursion_in_sql(spark):
+    state = spark.createDataFrame([("s", dt.date(2024, 1, 7), [7.0, 6.0, 5.0, 4.0, 3.0, 2.0, 1.0])],
+                                  "series STRING, last_ds DATE, state ARRAY<DOUBLE>")
+    models = state.select("series", F.lit(0.0).alias("intercept"),
+                          F.array(*[F.lit(v) for v in [0.0] * 6 + [1.0]]).alias("weights"))
+    out = RC.forecast_recursive(models, state, keys=["series"], horizon=14).orderBy("step")
+    assert [r.yhat for r in out.collect()] == [1, 2, 3, 4, 5, 6, 7] * 2
+
+
+@pytest.mark.parametrize("label", ["ARIMA", "SARIMA"])
+def test_bad_series_do_not_fail_others(spark, label):
+    from tillcast.plans.models import run_model
+    rng = np.random.default_rng(1)
+    start = dt.date(2023, 1, 1)
+    rows = [("good", start + dt.timedelta(days=i), float(50 + 10 * np.sin(i) + rng.normal()))
+            for i in range(120)]
+    rows += [("short", start + dt.timedelta(days=i), 1.0) for i in range(3)]
+    rows += [("flat", start + dt.timedelta(days=i), 5.0) for i in range(120)]
+    rows += [(None, start + dt.timedelta(days=i), float(i % 7)) for i in range(120)]
+    daily = spark.createDataFrame(rows, "series STRING, ds DATE, y DOUBLE")
+    out = run_model(label, daily, keys=["series"]).collect()
+    by = {}
+    for r in out:
+        by.setdefault(r.series, []).append(r)
+    assert all(r.status != "ok" and r.yhat is None for r in by["short"])
+    assert all(r.status == "ok" for r in by["good"]) and len(by["good"]) == 7
+    assert all(abs(r.yhat - 5.0) < 1e-3 for r in by["flat"])
+    assert len(by[None]) == 7

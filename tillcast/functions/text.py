@@ -15,11 +15,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from tillcast.functions.dates import _col, strip_blanks
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc(values: pd.Series) -> pd.Series:
     uniques = values.dropna().unique()
     mapping = {v: unicodedata.normalize("NFC", v) for v in uniques}

@@ -87,7 +87,7 @@ def _no_keys(fn):
 
 def _grouped(rows: DataFrame, keys, fn, value_schema: str) -> DataFrame:
     ship_package(rows.sparkSession)
-    schema = f"{key_schema(rows, keys)}, {value_schema}" if keys else value_schema
+    schema = ", ".join(x for x in [key_schema(rows, keys), value_schema] if x)
     if not keys:
         rows = rows.withColumn("_one", F.lit(1))
         out = rows.repartition(1).groupBy("_one").applyInPandas(
@@ -238,7 +238,7 @@ def score_orders(dense: DataFrame, keys=SERIES_KEYS, grid=None, chunks: int = 4,
         return res[[*ncols, "candidate_id", "p", "d", "q", "mae", "status"]]
 
     ship_package(spark)
-    schema = f"{key_schema(rows, keys)}, {GRID_COLS}"
+    schema = ", ".join(x for x in [key_schema(rows, keys), GRID_COLS] if x)
     return (by_series(rows, [*keys, "chunk"]).groupBy(*keys, "chunk")
             .applyInPandas(run, schema))
 

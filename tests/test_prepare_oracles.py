@@ -26,3 +26,17 @@ def test_matches_sql_on_odd_rows(spark, data_root, name):
     got, want = compare(getattr(prepare, name)(spark, base),
                         getattr(prepare_sql, name.upper() + "_SQL"), base)
     assert first_difference(got, want) is None, first_difference(got, want)
+
+
+RECORD_JOBS = ["read_score_log", "score_log_cleanup", "best_model_per_series", "model_comparison",
+               "append_score_log", "write_forecast_files", "series_quality_report"]
+
+
+@pytest.mark.parametrize("name", RECORD_JOBS)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_record_jobs_match_sql(spark, data_root, name, scale):
+    from tillcast.plans import records, records_sql
+    base = os.path.join(data_root, scale)
+    got, want = compare(getattr(records, name)(spark, base),
+                        getattr(records_sql, name.upper() + "_SQL"), base)
+    assert first_difference(got, want) is None, first_difference(got, want)

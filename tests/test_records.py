@@ -78,3 +78,12 @@ def test_ledger_lines(spark):
     assert kept[9].category == "meat"
     bad = {r.line_no: r.reason for r in L.ledger_quarantine(df).collect()}
     assert bad == {6: "bad_amount", 7: "bad_date", 8: "field_count", 10: "field_count"}
+
+
+def test_stream_equals_batch_totals(spark, data_root):
+    import os
+    from tillcast.plans import prepare, streams
+    base = os.path.join(data_root, "sf0.001")
+    batch = prepare.daily_totals(spark, base).select("store_id", "category", "ds", "y", "n_sales")
+    stream = streams.streaming_daily_totals(spark, base)
+    assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0

@@ -267,8 +267,12 @@ def winner_holdout(dense: DataFrame, winners: DataFrame, keys=SERIES_KEYS,
     rows = holdout_rows(dense, keys, None, test_days)
     w = winners.select(*keys, F.col("p").alias("wp"), F.col("d").alias("wd"),
                        F.col("q").alias("wq"))
-    cond = [rows[k].eqNullSafe(w[k]) for k in keys]
-    joined = rows.join(w, cond, "left").select(rows["*"], "wp", "wd", "wq")
+    if keys:
+        cond = [rows[k].eqNullSafe(w[k]) for k in keys]
+        joined = rows.join(w, cond, "left").select(rows["*"], "wp", "wd", "wq")
+    else:
+        # A single series: the winners table is one global row.
+        joined = rows.crossJoin(F.broadcast(w))
     ncols = list(keys)
 
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:

@@ -1,4 +1,4 @@
-"""Compare a DataFrame job with reference SQL run by DuckDB over the same parquet tables."""
+"""Compare a DataFrame job with SQL run by DuckDB over the same parquet tables."""
 
 from __future__ import annotations
 

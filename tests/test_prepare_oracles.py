@@ -1,4 +1,4 @@
-"""Each preparation job equals its reference SQL run by DuckDB over the same tables."""
+"""Each preparation job equals its SQL run by DuckDB over the same tables."""
 
 import os
 

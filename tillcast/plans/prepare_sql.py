@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the preparation jobs return.
+"""SQL (DuckDB dialect) stating what the preparation jobs return, used to test them.
 
 Tests run each statement over the same tables and compare it with the
 DataFrame job of the same name.  The statements share the cleaning steps

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several record jobs return."""
+"""SQL (DuckDB dialect) stating what several record jobs return, used to test them."""
 
 from tillcast.plans.prepare_sql import SALES_CTE
 

@@ -219,7 +219,8 @@ def _bfgs(f_batch, x0: np.ndarray, max_iter: int = 60, tol: float = 1e-6):
         steps = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 0.001])
         cand = x[None, :] + steps[:, None] * d[None, :]
         vals = f_batch(cand)
-        ok = np.isfinite(vals) & (vals <= fx + 1e-4 * steps * (g @ d))
+        with np.errstate(invalid="ignore", over="ignore"):
+            ok = np.isfinite(vals) & (vals <= fx + 1e-4 * steps * (g @ d))
         if not ok.any():
             converged = np.linalg.norm(g) < 1e-3
             break

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import similar_texts as texts
-from tillcast.llm import source_mixing, toxicity, url_filter
+from tillcast.llm import decontamination, disclosure, source_mixing, toxicity, url_filter
 from tillcast.llm.tables import read
 
 
@@ -30,3 +30,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learnt from the labelled ones outside the held-out fifth."""
     docs = read(spark, folder, "documents")
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read(spark, folder, "labels")))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, verbatim or re-parameterised."""
+    return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of its spans, and all spans with revealing terms."""
+    names = F.array(*[F.lit(k) for k in (*disclosure.PATTERNS, "term", "general-term")])
+
+    def digest(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+
+    found = disclosure.find_disclosures(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+    def count(place, kind):
+        return F.size(F.filter("base", lambda s: s["kind"] == place)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(place, kind) for place, kind in enumerate(disclosure.PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(digest(F.col("base")), 256).alias("base_sha256"),
+                        digest(F.array_sort(F.concat("base", "terms"))).alias("spans"), F.size("terms").cast("long").alias("n_terms"))

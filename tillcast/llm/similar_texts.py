@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import words as W
 from tillcast.llm.graph import connected_components
-from tillcast.llm.tables import keep, partitions
+from tillcast.llm.tables import keep, partitions, without_ids, without_repeats
 from tillcast.session import ship_package
 
 #: A shingle is frequent if at least this share of texts, and this many, hold it.
@@ -268,3 +268,13 @@ def _links(index: DataFrame, percent: int) -> DataFrame:
 
     return (pairs.join(index.select("id", "n", "shared"), "id").groupBy("component", "low", "high")
             .applyInArrow(compare, "a long, b long"))
+
+
+def one_per_class(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each class of similar texts, the one with the smallest id.
+
+    Of rows that repeat id and text one stays; rows without an id or words stay.
+    """
+    classes = similar_texts(docs, size, percent, id_col, text_col)
+    rest = without_ids(docs, classes.where(F.col("component_id") != F.col(id_col)).select(id_col), id_col)
+    return without_repeats(rest, id_col, text_col)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.tables import keep
+from tillcast.llm.tables import keep, small
 
 #: Ranks are counted in this many steps per source, so that only one step needs sorting.
 STEPS = 4096
@@ -97,3 +97,10 @@ def _fill(drawn: DataFrame) -> DataFrame:
     near = rows.where(edge).withColumn("more", fits)
     return sure.union(near).select(*kept, (F.col("copies") + F.col("more").cast("int")).alias("copies"),
                                    F.when(~F.col("more"), F.col("rank")).alias("rank"))
+
+
+def take_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: int = 3, id_col: str = "doc_id", **options) -> DataFrame:
+    """The documents that a mix takes, with all their columns and ``copies``, how often each is to be used."""
+    mix = mix_sources(docs, weights, most_copies, id_col=id_col, **options)
+    mix = small(keep(mix.groupBy(F.col(id_col).alias("_taken_id")).agg(F.max("copies").alias("copies")).where("copies > 0")))
+    return docs.drop("copies").join(mix, docs[id_col].eqNullSafe(mix["_taken_id"])).drop("_taken_id")

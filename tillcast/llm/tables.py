@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.session import work_dir
 
@@ -25,3 +26,28 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which its owner sizes to the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has few rows; larger ones are joined by a shuffle.
+
+    Meant for kept tables of ids and a few numbers, whose rows take some tens of bytes.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` less the rows whose id is in the one column of ``ids``; rows without an id stay."""
+    ids = small(keep(ids.toDF("_gone").where("_gone IS NOT NULL").distinct()))
+    return docs.join(ids, docs[id_col] == ids["_gone"], "left_anti")
+
+
+def without_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One of each set of rows that repeat both id and text; only such rows are shuffled."""
+    key = [F.col(id_col), F.xxhash64(text_col)]
+    repeated = keep(docs.groupBy(key[0].alias("_id"), key[1].alias("_text")).count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return docs
+    same = docs[id_col].eqNullSafe(repeated["_id"]) & (F.xxhash64(docs[text_col]) == repeated["_text"])
+    once = docs.join(repeated, same, "left_semi").withColumn("_text", F.xxhash64(text_col)).dropDuplicates([id_col, "_text"]).drop("_text")
+    return docs.join(repeated, same, "left_anti").union(once)

@@ -154,3 +154,20 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, id_col: str = "
     return (texts.mapInArrow(score, f"id {texts.schema['id'].dataType.simpleString()}, score double")
             .select(F.col("id").alias(id_col), F.coalesce(held_out(F.col("id")), F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def drop_toxic(docs: DataFrame, model: FactorizationMachine, text_col: str = "text", at_least: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text scores ``at_least`` so much; rows pass once, without a join."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clean(batches):
+        model = shared.value
+        known, place = np.zeros(1 << TERM_BITS, bool), np.zeros(1 << TERM_BITS, np.int64)
+        known[model.terms], place[model.terms] = True, np.arange(len(model.terms))
+        for batch in batches:
+            for part in W.text_slices(batch, text_col):
+                rows, terms = text_terms(part.column(text_col), known)
+                yield part.filter(pa.array(model.scores(rows, place[terms], part.num_rows) < at_least))
+
+    return docs.mapInArrow(clean, docs.schema)

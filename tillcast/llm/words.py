@@ -52,23 +52,24 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[size]
 
 
-def _hash_piece(raw: np.ndarray, between: np.ndarray, first: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of a byte array and the byte position at which each word starts."""
-    gap = between[raw]
+def hash_runs(raw: np.ndarray, gap: np.ndarray, first: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the runs of bytes outside ``gap``, and where each begins and ends.
+
+    With ``first``, only so many bytes of each run count.
+    """
     edge = np.flatnonzero(gap[1:] != gap[:-1]) + 1
     if len(raw) and not gap[0]:
         edge = np.concatenate(([0], edge))
     if len(edge) % 2:
         edge = np.append(edge, len(raw))
     if not len(edge):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     start, end = edge[::2], edge[1::2]
-    if first:
-        end = np.minimum(end, start + first)
+    until = np.minimum(end, start + first) if first else end
     power, inverse = _powers(len(raw) + 1)
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE[raw] * power[: len(raw)], out=total[1:])
-    return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64)), start
+    return mix((total[until] - total[start]) * inverse[start] + (until - start).astype(np.uint64)), start, end
 
 
 def hash_words(texts: pa.Array, between: np.ndarray = BLANKS, first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +97,7 @@ def hash_words(texts: pa.Array, between: np.ndarray = BLANKS, first: int | None
             inner = (bounds[at:to + 1] - bounds[at])
             spread = np.full(len(piece) + to - at, 32, np.uint8)  # a blank after every text
             spread[np.arange(len(piece)) + np.repeat(np.arange(to - at), np.diff(inner))] = piece
-            found, start = _hash_piece(spread, between, first)
+            found, start, _ = hash_runs(spread, between[spread], first)
             counts[at:to] = np.diff(np.searchsorted(start, inner + np.arange(to - at + 1)))
             hashes.append(found)
         else:
@@ -105,7 +106,7 @@ def hash_words(texts: pa.Array, between: np.ndarray = BLANKS, first: int | None
                 cut = min(low + PIECE, high)
                 while cut < high and not between[raw[cut - 1]]:
                     cut += 1
-                found, _ = _hash_piece(raw[low:cut], between, first)
+                found = hash_runs(raw[low:cut], between[raw[low:cut]], first)[0]
                 hashes.append(found)
                 counts[at] += len(found)
                 low = cut

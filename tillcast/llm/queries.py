@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import similar_texts as texts
-from tillcast.llm import decontamination, disclosure, source_mixing, toxicity, url_filter
+from tillcast.llm import cross_entropy, decontamination, disclosure, importance_sampling, license_scan, source_mixing, toxicity, url_filter, vector_links
 from tillcast.llm.tables import read
 
 
@@ -52,3 +52,30 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [count(place, kind) for place, kind in enumerate(disclosure.PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(digest(F.col("base")), 256).alias("base_sha256"),
                         digest(F.array_sort(F.concat("base", "terms"))).alias("spans"), F.size("terms").cast("long").alias("n_terms"))
+
+
+def _good_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the documents labelled as good."""
+    return read(spark, folder, "labels").where("quality = 1").select("doc_id")
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A sample of four fifths of all documents that favours those like the good ones."""
+    return importance_sampling.importance_sample(read(spark, folder, "documents"), _good_ids(spark, folder), share=0.8)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much better a model of the good documents predicts each document than one of all."""
+    return cross_entropy.score_texts(read(spark, folder, "documents"), _good_ids(spark, folder))
+
+
+def vector_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings within each label, at a cosine of 0.93 or more."""
+    return vector_links.similar_vectors(read(spark, folder, "embeddings"), cosine=0.93)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document names, with how sure the least certain notice is."""
+    found = license_scan.scan_licenses(read(spark, folder, "documents"))
+    return found.select("doc_id", F.array_join(F.array_sort(F.array_distinct("notices.family")), ",").alias("families"),
+                        F.size("notices").alias("n_notices"), F.array_min("notices.probability").alias("least_probability"))

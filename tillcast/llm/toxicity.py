@@ -78,42 +78,52 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
               .where(F.col("id").isNotNull() & F.col("label").isin(0, 1) & ~held_out(F.col("id")))
               .groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(most))
 
-    def terms(batches):
+    def count(batches):
+        texts = np.zeros((2, 1 << TERM_BITS), np.int64)
         for batch in batches:
             for part in W.text_slices(batch, "text"):
                 rows, found = text_terms(part.column("text"))
-                cut = np.searchsorted(rows, np.arange(part.num_rows + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("label"), pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(found, pa.int32()))], names=["label", "terms"])
+                toxic = part.column("label").to_numpy()[rows] == 1
+                texts += np.stack([np.bincount(found, minlength=texts.shape[1]), np.bincount(found[toxic], minlength=texts.shape[1])])
+        some = np.flatnonzero(texts[0])
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(texts[0, some]), pa.array(texts[1, some])], names=["term", "texts", "toxic"])
 
     # the sample has at most `most` rows, so it may be sent to every task
-    found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-             .select("label", "text").mapInArrow(terms, "label int, terms array<int>").toArrow())
-    labels = found.column("label").to_numpy().astype(float)
-    lists = found.column("terms").combine_chunks() if len(labels) else pa.array([], pa.list_(pa.int32()))
-    columns = lists.flatten().to_numpy().astype(np.int64)
-    rows = np.repeat(np.arange(len(labels)), np.diff(lists.offsets.to_numpy()))
-    return fit(rows, columns, labels)
-
-
-def fit(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, steps: int = 300) -> FactorizationMachine:
-    """Fit by full-gradient steps of adaptive size; the same examples always give the same model."""
-    n, toxic = len(labels), labels.sum()
+    examples = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select("label", "text"))
+    n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if toxic in (0, n):
         odds = np.clip(toxic / n if n else 0, 1e-9, 1 - 1e-9)
         return FactorizationMachine(np.empty(0, np.int64), np.empty(0), np.empty((0, FACTORS)), float(np.log(odds / (1 - odds))))
     # keep the terms whose share of texts differs most between the labels, in standard errors
-    slots = 1 << TERM_BITS
-    texts, toxic_texts = np.bincount(columns, minlength=slots), np.bincount(columns, labels[rows], slots)
-    expected = texts * toxic / n
-    strength = np.where(texts >= 3, np.abs(toxic_texts - expected) / np.sqrt(expected + 1), 0)
-    terms = np.sort(np.argsort(-strength, kind="stable")[:KEPT])
-    terms = terms[strength[terms] > 2]
-    place = np.full(slots, -1)
-    place[terms] = np.arange(len(terms))
-    pick = place[columns] >= 0
-    rows, columns = rows[pick], place[columns[pick]]
+    expected = F.col("texts") * (toxic / n)
+    telling = (examples.mapInArrow(count, "term long, texts long, toxic long").groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+               .withColumn("strength", F.abs(F.col("toxic") - expected) / F.sqrt(expected + 1)).where("texts >= 3 AND strength > 2")
+               .orderBy(F.desc("strength"), "term").limit(KEPT))
+    terms = np.sort(np.array([r.term for r in telling.collect()], np.int64))
+
+    def hold(batches):
+        known = np.zeros(1 << TERM_BITS, bool)
+        known[terms] = True
+        for batch in batches:
+            for part in W.text_slices(batch, "text"):
+                rows, found = text_terms(part.column("text"), known)
+                cut = np.searchsorted(rows, np.arange(part.num_rows + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("label"), pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(np.searchsorted(terms, found), pa.int32()))],
+                    names=["label", "terms"])
+
+    held = examples.mapInArrow(hold, "label int, terms array<int>").toArrow()
+    lists = held.column("terms").combine_chunks()
+    rows = np.repeat(np.arange(n), np.diff(lists.offsets.to_numpy()))
+    return fit(rows, lists.flatten().to_numpy().astype(np.int64), held.column("label").to_numpy().astype(float), terms)
+
 
+def fit(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, terms: np.ndarray, steps: int = 300) -> FactorizationMachine:
+    """Fit by full-gradient steps of adaptive size, from pairs of text and place in ``terms``.
+
+    The same examples always give the same model.
+    """
+    n, toxic = len(labels), labels.sum()
     model = FactorizationMachine(terms, np.zeros(len(terms)), np.random.default_rng(1).normal(0, 0.05, (len(terms), FACTORS)), float(np.log(toxic / (n - toxic))))
     seen = [1e-8, np.full(len(terms), 1e-8), np.full((len(terms), FACTORS), 1e-8)]
     for _ in range(steps):

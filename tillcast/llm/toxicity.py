@@ -114,31 +114,37 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     held = examples.mapInArrow(hold, "label int, terms array<int>").toArrow()
     lists = held.column("terms").combine_chunks()
-    rows = np.repeat(np.arange(n), np.diff(lists.offsets.to_numpy()))
-    return fit(rows, lists.flatten().to_numpy().astype(np.int64), held.column("label").to_numpy().astype(float), terms)
+    rows = np.repeat(np.arange(n, dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+    return fit(rows, lists.flatten().to_numpy(), held.column("label").to_numpy().astype(float), terms)
 
 
-def fit(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, terms: np.ndarray, steps: int = 300) -> FactorizationMachine:
-    """Fit by full-gradient steps of adaptive size, from pairs of text and place in ``terms``.
+def fit(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, terms: np.ndarray, passes: int = 100, batch: int = 2000) -> FactorizationMachine:
+    """Fit by gradient steps of adaptive size, from pairs of text and place in ``terms``.
 
-    The same examples always give the same model.
+    Each step takes ``batch`` texts in a fixed random order, which bounds its memory.  The same
+    examples always give the same model.
     """
-    n, toxic = len(labels), labels.sum()
-    model = FactorizationMachine(terms, np.zeros(len(terms)), np.random.default_rng(1).normal(0, 0.05, (len(terms), FACTORS)), float(np.log(toxic / (n - toxic))))
+    n, toxic, random = len(labels), labels.sum(), np.random.default_rng(1)
+    place = random.permutation(n)
+    order = np.argsort(place[rows], kind="stable")
+    rows, columns, labels = place[rows][order], columns[order], labels[np.argsort(place)]
+    edges = np.append(np.arange(0, n, batch), n)
+    cuts = np.searchsorted(rows, edges)
+    model = FactorizationMachine(terms, np.zeros(len(terms)), random.normal(0, 0.05, (len(terms), FACTORS)), float(np.log(toxic / (n - toxic))))
     seen = [1e-8, np.full(len(terms), 1e-8), np.full((len(terms), FACTORS), 1e-8)]
-    for _ in range(steps):
-        sums, total = model._sums(rows, columns, n)
-        error = 1 / (1 + np.exp(-np.clip(sums, -30, 30))) - labels
-        per_entry = error[rows]
-        held = model.vectors[columns]
-        pull = per_entry[:, None] * (total[rows] - held)
-        gradients = [error.sum() / n, np.bincount(columns, per_entry, len(terms)) / n + 1e-5 * model.weights,
-                     np.stack([np.bincount(columns, pull[:, f], len(terms)) for f in range(FACTORS)], axis=1) / n + 1e-4 * model.vectors]
-        for i, gradient in enumerate(gradients):
-            seen[i] = seen[i] + gradient ** 2
-        model.base -= 0.3 * gradients[0] / np.sqrt(seen[0])
-        model.weights -= 0.3 * gradients[1] / np.sqrt(seen[1])
-        model.vectors -= 0.05 * gradients[2] / np.sqrt(seen[2])
+    for _ in range(passes):
+        for low, high, start, end in zip(edges, edges[1:], cuts, cuts[1:], strict=False):
+            own, held, size = rows[start:end] - low, columns[start:end], high - low
+            sums, total = model._sums(own, held, size)
+            error = (1 / (1 + np.exp(-np.clip(sums, -30, 30))) - labels[low:high]) / size
+            pull = error[own][:, None] * (total[own] - model.vectors[held])
+            gradients = [error.sum(), np.bincount(held, error[own], len(terms)) + 1e-5 * model.weights,
+                         np.stack([np.bincount(held, pull[:, f], len(terms)) for f in range(FACTORS)], axis=1) + 1e-4 * model.vectors]
+            for i, gradient in enumerate(gradients):
+                seen[i] = seen[i] + gradient ** 2
+            model.base -= 0.3 * gradients[0] / np.sqrt(seen[0])
+            model.weights -= 0.3 * gradients[1] / np.sqrt(seen[1])
+            model.vectors -= 0.05 * gradients[2] / np.sqrt(seen[2])
     return model
 
 

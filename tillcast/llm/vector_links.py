@@ -38,12 +38,12 @@ def unit_vectors(values: pa.Array) -> list[np.ndarray | None]:
 
 
 def farthest_first(points: np.ndarray, most: int, radius: float = 0.0) -> np.ndarray:
-    """Numbers of points, each the farthest from those before, until all lie within ``radius`` of one."""
+    """Numbers of unit vectors, each the farthest from those before, until all lie within ``radius`` of one."""
     chosen = [0]
-    far = np.linalg.norm(points - points[0], axis=1)
-    while len(chosen) < most and far.max() > max(radius, SLACK):
-        chosen.append(int(far.argmax()))
-        far = np.minimum(far, np.linalg.norm(points - points[chosen[-1]], axis=1))
+    near = points @ points[0]  # the highest cosine with a chosen one tells the distance
+    while len(chosen) < most and 2 - 2 * near.min() > max(radius ** 2, SLACK):
+        chosen.append(int(near.argmin()))
+        np.maximum(near, points @ points[chosen[-1]], out=near)
     return np.array(chosen)
 
 
@@ -96,19 +96,23 @@ def close_pairs(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray,
                 right, parent = _children(right, b.levels[level - 1][2])
                 left = left[parent]
         (ca, ra, _), (cb, rb, _) = a.levels[min(level, last_a)], b.levels[min(level, last_b)]
-        keep_ = np.zeros(len(left), bool)
-        for at in range(0, len(left), 1 << 16):
-            x, y = left[at:at + (1 << 16)], right[at:at + (1 << 16)]
-            dot = np.einsum("ij,ij->i", a.points[ca[x]], b.points[cb[y]])
-            keep_[at:at + (1 << 16)] = np.sqrt(np.maximum(0, 2 - 2 * dot)) <= limit + ra[x] + rb[y]
-        left, right = left[keep_], right[keep_]
+        gap = np.sqrt(np.maximum(0, 2 - 2 * _cosines(a.points, b.points, ca, cb, left, right)))
+        near = gap <= limit + ra[left] + rb[right]
+        left, right = left[near], right[near]
     i, parent = _children(left, a.starts)
     right = right[parent]
     j, parent = _children(right, b.starts)
-    i, j = a.order[i[parent]], b.order[j]
-    close = np.concatenate([np.einsum("ij,ij->i", a.points[i[at:at + (1 << 16)]], b.points[j[at:at + (1 << 16)]]) >= cosine
-                            for at in range(0, max(1, len(i)), 1 << 16)])
-    return i[close], j[close]
+    i = i[parent]
+    close = _cosines(a.points, b.points, a.order, b.order, i, j) >= cosine
+    return a.order[i[close]], b.order[j[close]]
+
+
+def _cosines(a: np.ndarray, b: np.ndarray, rows: np.ndarray, columns: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Cosines of ``a[rows[i]]`` and ``b[columns[j]]``; of all rows and columns at once if a good part is asked for."""
+    if 32 * len(i) >= len(rows) * len(columns):
+        return (a[rows] @ b[columns].T)[i, j]
+    return np.concatenate([np.einsum("ij,ij->i", a[rows[i[at:at + (1 << 16)]]], b[columns[j[at:at + (1 << 16)]]])
+                           for at in range(0, max(1, len(i)), 1 << 16)])
 
 
 def similar_vectors(rows: DataFrame, cosine: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",

@@ -6,10 +6,11 @@ import math
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import parse_mixed_dates
-from tillcast.models import arima as A
 from tillcast.operators import features as FE
 from tillcast.operators import naive as NV
 from tillcast.operators import sales as S
+from tillcast.operators import orders as O
+from tillcast.operators import recursion as RC
 from tillcast.operators import series as R
 from tillcast.operators import splits as SP
 from tillcast.operators.metrics import mae_agg, mdape_agg
@@ -69,8 +70,7 @@ def test_six_row_ledger(spark):
 
 
 def test_last_value_forecast_scores(spark):
-    f = A.fit([30.0, 0, 0, 60, 0, 10], A.Order(0, 1, 0, mean=False))
-    yhat = list(A.forecast(f, 7))
+    yhat = [10.0] * 7  # the last training value
     assert yhat == [10.0] * 7
     zero_test = [0, 0, 0, 0, 0, 0, 80.0]
     lin_test = [20, 30, 40, 50, 60, 70, 80.0]
@@ -119,3 +119,49 @@ def test_naive_backtest_uses_only_earlier_days(spark):
     seasonal = [r for r in rows if r.method == "SEASONAL"]
     assert seasonal and all(r.mae == 0.0 for r in seasonal)
     assert {r.k for r in rows} == set(range(1, 7))
+
+
+def test_order_grid_and_labels(spark):
+    series = spark.createDataFrame([("s",)], "series STRING")
+    grid = O.order_grid(series, ["series"]).withColumn("label", O.order_label())
+    got = {r.candidate_id: r for r in grid.collect()}
+    assert len(got) == 242
+    assert [got[i].label for i in (0, 11, 241)] == ["ARIMA(0,0,0)", "ARIMA(0,1,0)", "ARIMA(10,1,10)"]
+    back = grid.select("p", "d", "q", F.struct(*O.order_from_label(F.col("label"))).alias("back"))
+    assert back.where("back.p <> p OR back.d <> d OR back.q <> q OR back.p IS NULL").count() == 0
+    other = spark.createDataFrame([("SARIMA(1,0,0)",), (None,)], "label STRING")
+    assert all(r.p is None for r in other.select(*O.order_from_label(F.col("label"))).collect())
+
+
+def test_failed_candidate_never_wins(spark):
+    rows = [("s", 0, 0, 0, 0, None, "failed"), ("s", 1, 0, 0, 1, 2.0, "ok"),
+            ("s", 2, 0, 0, 2, 2.0, "ok"), ("s", 3, 0, 0, 3, 9.0, "ok"),
+            ("t", 0, 0, 0, 0, None, "failed")]
+    df = spark.createDataFrame(rows, "series STRING, candidate_id INT, p INT, d INT, q INT, "
+                                     "mae DOUBLE, status STRING")
+    got = {r.series: r for r in O.select_best_order(df, keys=["series"]).collect()}
+    assert got["s"].candidate_id == 1 and got["s"].status == "ok"
+    assert got["t"].candidate_id is None and got["t"].status == "no_candidate"
+
+
+def test_linear_models_one_step_and_recursive(spark):
+    state = spark.createDataFrame([("s", D(2024, 1, 7), [7.0, 6.0, 5.0, 4.0, 3.0, 2.0, 1.0])],
+                                  "series STRING, last_ds DATE, state ARRAY<DOUBLE>")
+    models = state.select("series", F.lit(0.0).alias("intercept"),
+                          F.array(*[F.lit(v) for v in [0.0] * 6 + [1.0]]).alias("weights"))
+    out = RC.forecast_recursive(models, state, keys=["series"], horizon=14).orderBy("step")
+    assert [r.yhat for r in out.collect()] == [1, 2, 3, 4, 5, 6, 7] * 2
+    lags = state.select("series", F.lit(D(2024, 1, 8)).alias("ds"), F.lit(9.0).alias("y"),
+                        *[F.lit(float(i)).alias(f"lag_{i}") for i in range(1, 8)])
+    half = models.withColumn("intercept", F.lit(1.0)).withColumn("weights", F.array(*[F.lit(0.5)] * 7))
+    assert RC.predict_one_step(half, lags, keys=["series"]).first().yhat == 15.0
+
+
+def test_approx_distinct_sales(spark):
+    # made-up sales: a small group with copies, counted exactly, and one larger than a sketch
+    small = spark.range(60).select((F.col("id") % 50).alias("txn_id"), F.lit(1).alias("store_id"), F.lit(D(2024, 1, 5)).alias("sale_date"))
+    large = spark.range(400_000).select((F.col("id") % 300_000 + 1000).alias("txn_id"), F.lit(2), F.lit(D(2024, 2, 5)))
+    undated = spark.range(5).select("id", F.lit(1), F.lit(None).cast("date"))
+    got = {r.store_id: r for r in S.approx_distinct_sales(small.union(large).union(undated)).collect()}
+    assert got[1].approx_sales == 50 and got[1].month == D(2024, 1, 1)
+    assert abs(got[2].approx_sales - 300_000) < 6000

@@ -1,10 +1,9 @@
-"""tillcast: daily sales forecasting on Spark.
+"""tillcast: daily sales series for forecasting on Spark.
 
 Raw till feeds and ledger files become clean sales, sales become dense daily
 series per (store, category), and series are split, featurized, forecast with
-ARIMA-family and boosted-tree models, and scored.  Every step takes and
-returns DataFrames; model fitting runs inside Spark tasks, one series (or one
-series and candidate) per group.
+closed-form and linear lag models, and scored.  Every step takes and returns
+DataFrames.
 """
 
 SERIES_KEYS = ["store_id", "category"]

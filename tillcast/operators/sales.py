@@ -37,23 +37,16 @@ def prepare_feed(feed: DataFrame) -> DataFrame:
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
-    """One row per txn_id: the values of its first arrival, arrival bounds and copy count."""
-    first = F.min_by(
-        F.struct("sale_date", "transaction_amount", "store_id", "category", "channel"),
-        F.struct("ingested_at", "source_file"),
-    )
-    return (
-        rows.groupBy("txn_id")
-        .agg(
-            first.alias("s"),
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
-            F.count(F.lit(1)).cast("int").alias("n_copies"),
-        )
-        .select(
-            "txn_id", "s.sale_date", "s.transaction_amount", "s.store_id", "s.category",
-            "s.channel", "first_ingested_at", "last_ingested_at", "n_copies",
-        )
+    """One row per txn_id: its values, arrival bounds and copy count.
+
+    Copies of a transaction agree in all but their arrival, so the values are grouping columns,
+    which leaves sums of plain numbers and lets Spark aggregate by hash.
+    """
+    values = ["txn_id", "sale_date", "transaction_amount", "store_id", "category", "channel"]
+    return rows.groupBy(*values).agg(
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+        F.count(F.lit(1)).cast("int").alias("n_copies"),
     )
 
 
@@ -134,3 +127,14 @@ def daily_totals_by_level(daily: DataFrame) -> DataFrame:
              F.grouping("store_id").alias("g_store"), F.grouping("category").alias("g_cat"))
         .select(level.alias("level"), "store_id", "category", "ds", "y", "n_sales")
     )
+
+
+def approx_distinct_sales(feed: DataFrame, log2_kept: int = 16) -> DataFrame:
+    """Estimated distinct transactions per store and sale month, in one pass over the prepared feed.
+
+    A theta sketch keeps up to 2**log2_kept hashes of transaction ids per group.  Smaller groups
+    are counted exactly, larger ones with a standard error of about 0.4%.  Copies hash alike.
+    """
+    return (feed.where(F.col("sale_date").isNotNull())
+            .groupBy("store_id", F.trunc("sale_date", "month").alias("month"))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("txn_id", log2_kept)).alias("approx_sales")))

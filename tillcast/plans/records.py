@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast import SERIES_KEYS as K
 from tillcast.operators import sales as S
+from tillcast.operators import orders as O
 from tillcast.operators import series as R
 from tillcast.operators import splits as SP
 from tillcast.plans import prep
@@ -141,29 +142,17 @@ def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
         *K, "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def approx_distinct_sales(spark: SparkSession, base: str, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct transactions per store and sale month, without deduplicating rows.
-
-    A HyperLogLog++ sketch (0.5% relative standard deviation) counts each
-    group; copies hash alike, so re-sent rows never inflate it.  Groups whose
-    estimate is below `exact_below` are small by definition, so their exact
-    distinct count is cheap and replaces the estimate.
-    """
-    rows = S.prepare_feed(read_feed(spark, base)).where(F.col("sale_date").isNotNull()).select(
-        "store_id", F.trunc("sale_date", "month").alias("month"), "txn_id")
-    keys = ["store_id", "month"]
-    approx = rows.groupBy(*keys).agg(F.approx_count_distinct("txn_id", 0.005).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select(*keys)
-    exact = (rows.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct("txn_id").alias("exact")))
-    return approx.join(exact, keys, "left").select(
-        *keys, F.coalesce("exact", "approx").cast("bigint").alias("approx_sales"))
+def approx_distinct_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct transactions per store and sale month, without deduplicating rows."""
+    return S.approx_distinct_sales(S.prepare_feed(read_feed(spark, base)))
 
 
 def order_grid(spark: SparkSession, base: str) -> DataFrame:
     """The 242 candidate ARIMA orders for every series."""
-    from tillcast.operators.forecasting import grid_frame
-    bounds = R.series_bounds(prep.daily(spark, base)).select(*K)
-    grid = grid_frame(spark)
-    # The grid is a fixed 242-row table, so broadcasting it is bounded.
-    return bounds.crossJoin(F.broadcast(grid)).select(*K, "candidate_id", "p", "d", "q")
+    return O.order_grid(R.series_bounds(prep.daily(spark, base)))
+
+
+def order_label(spark: SparkSession, base: str) -> DataFrame:
+    """Each candidate order as its label, with the numbers read back from the label."""
+    labelled = order_grid(spark, base).select(*K, "candidate_id", O.order_label().alias("label"))
+    return labelled.select("*", *O.order_from_label(F.col("label")))

@@ -149,19 +149,24 @@ def text_disclosures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .agg(*[F.array_sort(F.collect_list(F.when(F.col("action") == c, F.col("term")))).alias(f"_{c}") for c in ("remove", "generalise")]))
 
 
+def _with_revealing_terms(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Id, text, all columns as ``row``, where no name of theirs can clash, and each text's revealing terms."""
+    revealed = small(keep(text_disclosures(docs, id_col, text_col)))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*docs.columns).alias("row"))
+    return rows.join(revealed, F.col("id") == F.col("_id"), "left")
+
+
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: its columns, ``base`` (spans by pattern) and ``terms`` (spans of revealing terms).
+    """Per row of ``docs``: its id, ``base`` (spans by pattern) and ``terms`` (spans of revealing terms).
 
     Spans are structs of start, kind, end and value, with kinds numbered as in ``PATTERNS`` and
     4 or 5 for terms to remove or generalise; ends are exclusive and count code points.  Null and
     empty texts have none.  Rows that repeat an id share their revealing terms.
     """
-    revealed = small(keep(text_disclosures(docs, id_col, text_col)))
-    found = add_personal_data(docs.join(revealed, docs[id_col] == revealed["_id"], "left"), text_col)
-    found = add_spans(found, text_col, {f"_{c}_spans": (kind, F.coalesce(F.size(f"_{c}") > 0, F.lit(False)), _term_pattern(F.col(f"_{c}")))
-                                        for kind, c in ((4, "remove"), (5, "generalise"))})
-    return (found.withColumn("terms", F.array_sort(F.concat("_remove_spans", "_generalise_spans")))
-            .drop("_id", "_remove", "_generalise", "_remove_spans", "_generalise_spans"))
+    found = add_personal_data(_with_revealing_terms(docs, id_col, text_col).drop("row"), "text")
+    found = add_spans(found, "text", {f"_{c}_spans": (kind, F.coalesce(F.size(f"_{c}") > 0, F.lit(False)), _term_pattern(F.col(f"_{c}")))
+                                      for kind, c in ((4, "remove"), (5, "generalise"))})
+    return found.select(F.col("id").alias(id_col), "base", F.array_sort(F.concat("_remove_spans", "_generalise_spans")).alias("terms"))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str | None = "n_chars") -> DataFrame:
@@ -170,17 +175,15 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", le
     Terms to generalise become ``[TERM]``.  All other text stays as it is, and so do nulls.
     ``length_col`` is brought up to date if there is such a column.
     """
-    revealed = small(keep(text_disclosures(docs, id_col, text_col)))
-    rows, text = docs.join(revealed, docs[id_col] == revealed["_id"], "left"), F.col(text_col)
+    rows, text = _with_revealing_terms(docs, id_col, text_col), F.col("text")
     for kind, pattern in PATTERNS.items():
         rows = rows.withColumns({"_match": F.when(text.rlike(_HINTS[kind]), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))),
                                  "_gap": F.when(text.rlike(_HINTS[kind]), F.split(text, pattern, -1))})
-        rows = rows.withColumn(text_col, F.when(F.size("_match") > 0, F.array_join(_replaced(kind), "")).otherwise(text))
+        rows = rows.withColumn("text", F.when(F.size("_match") > 0, F.array_join(_replaced(kind), "")).otherwise(text))
     for c, word in (("_remove", ""), ("_generalise", "[TERM]")):
-        rows = rows.withColumn(text_col, F.when(F.size(c) > 0, F.regexp_replace(text, _term_pattern(F.col(c)), F.lit(word))).otherwise(text))
-    if length_col in docs.columns:
-        rows = rows.withColumn(length_col, F.length(text).cast(docs.schema[length_col].dataType))
-    return rows.select(*docs.columns)
+        rows = rows.withColumn("text", F.when(F.size(c) > 0, F.regexp_replace(text, _term_pattern(F.col(c)), F.lit(word))).otherwise(text))
+    changed = {text_col: text, length_col: F.length(text)}
+    return rows.select(*[changed.get(c, F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def _replaced(kind: str) -> Column:

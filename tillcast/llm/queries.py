@@ -44,7 +44,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def digest(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
-    found = disclosure.find_disclosures(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    found = disclosure.find_disclosures(read(spark, folder, "documents"))
 
     def count(place, kind):
         return F.size(F.filter("base", lambda s: s["kind"] == place)).cast("long").alias(f"n_{kind}")

@@ -103,4 +103,5 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies:
     """The documents that a mix takes, with all their columns and ``copies``, how often each is to be used."""
     mix = mix_sources(docs, weights, most_copies, id_col=id_col, **options)
     mix = small(keep(mix.groupBy(F.col(id_col).alias("_taken_id")).agg(F.max("copies").alias("copies")).where("copies > 0")))
-    return docs.drop("copies").join(mix, docs[id_col].eqNullSafe(mix["_taken_id"])).drop("_taken_id")
+    return (docs.join(mix, docs[id_col].eqNullSafe(mix["_taken_id"]))
+            .select(*[docs[c] for c in docs.columns if c != "copies"], mix["copies"]))

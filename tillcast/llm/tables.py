@@ -49,5 +49,6 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     if repeated.isEmpty():
         return docs
     same = docs[id_col].eqNullSafe(repeated["_id"]) & (F.xxhash64(docs[text_col]) == repeated["_text"])
-    once = docs.join(repeated, same, "left_semi").withColumn("_text", F.xxhash64(text_col)).dropDuplicates([id_col, "_text"]).drop("_text")
+    rows = docs.join(repeated, same, "left_semi").select(F.struct(*docs.columns).alias("row"), *key).toDF("row", "_id", "_text")
+    once = rows.dropDuplicates(["_id", "_text"]).select("row.*")
     return docs.join(repeated, same, "left_anti").union(once)

@@ -58,7 +58,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copi
     sizes = keep(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), liking.alias("liking")))
     targets = source_targets(sizes, weights, most_copies)
     liked = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("liking")).alias("liked"))
-    targets = keep(targets.alias("t").join(liked.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source"))).select("t.*", "liked"))
+    # tables of a row per source go to the documents, so that a source with very many stays spread out
+    targets = small(keep(targets.alias("t").join(liked.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source"))).select("t.*", "liked")))
 
     chance = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     expected = F.when(F.col("size") > 0, F.least(F.lit(float(most_copies)), F.col("target") * F.col("liking") / F.nullif("liked", F.lit(0)))).otherwise(0.0)
@@ -79,7 +80,7 @@ def _fill(drawn: DataFrame) -> DataFrame:
 
     A document that got its copy, or never had a chance of one, has a null rank.
     """
-    missing = drawn.groupBy("source").agg((F.max("target") - F.sum(F.col("size") * F.col("copies"))).alias("missing"))
+    missing = small(keep(drawn.groupBy("source").agg((F.max("target") - F.sum(F.col("size") * F.col("copies"))).alias("missing"))))
     open_ = F.col("rank").isNotNull() & (F.col("size") <= F.col("missing")) & (F.col("size") > 0)
     rows = (drawn.alias("d").join(missing.alias("m"), F.col("d.source").eqNullSafe(F.col("m.source"))).select("d.*", "missing")
             .withColumn("step", F.when(open_, F.floor(F.col("rank") * STEPS).cast("int"))))
@@ -87,7 +88,7 @@ def _fill(drawn: DataFrame) -> DataFrame:
     run = Window.partitionBy("source").orderBy("step")
     last = (steps.withColumn("until", F.sum("words").over(run)).where("until > missing")
             .groupBy("source").agg(F.min(F.struct("step", (F.col("until") - F.col("words")).alias("before"))).alias("last")))
-    rows = rows.alias("r").join(last.alias("l"), F.col("r.source").eqNullSafe(F.col("l.source")), "left").select("r.*", "last")
+    rows = rows.alias("r").join(small(keep(last)).alias("l"), F.col("r.source").eqNullSafe(F.col("l.source")), "left").select("r.*", "last")
     whole = F.col("step").isNotNull() & (F.col("last").isNull() | (F.col("step") < F.col("last.step")))
     edge = F.coalesce(F.col("step") == F.col("last.step"), F.lit(False))
     run = Window.partitionBy("source").orderBy("rank", "id", "size").rowsBetween(Window.unboundedPreceding, 0)

@@ -5,17 +5,22 @@ import os
 import pytest
 
 from oracle import compare, first_difference
-from tillcast.plans import prepare, prepare_sql
+from tillcast.plans import forecasts, prepare, prepare_sql, streams
 
 JOBS = [name[:-4].lower() for name in dir(prepare_sql) if name.endswith("_SQL")]
 CORE = ["ingest_transactions", "transactions_quarantine", "parse_mixed_dates", "daily_totals",
-        "series_bounds", "holdout_split", "lag_state", "holdout_naive_scores"]
+        "series_bounds", "holdout_split", "lag_state", "holdout_naive_scores",
+        "upsert_transactions", "suspect_amounts", "streaming_daily_totals", "streaming_on_time_totals"]
+
+
+def job(name):
+    return next(getattr(m, name) for m in (prepare, forecasts, streams) if hasattr(m, name))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_sql_small(spark, data_root, name):
     base = os.path.join(data_root, "sf0.001")
-    got, want = compare(getattr(prepare, name)(spark, base),
+    got, want = compare(job(name)(spark, base),
                         getattr(prepare_sql, name.upper() + "_SQL"), base)
     assert first_difference(got, want) is None, first_difference(got, want)
 
@@ -23,13 +28,14 @@ def test_matches_sql_small(spark, data_root, name):
 @pytest.mark.parametrize("name", CORE)
 def test_matches_sql_on_odd_rows(spark, data_root, name):
     base = os.path.join(data_root, "odd")
-    got, want = compare(getattr(prepare, name)(spark, base),
+    got, want = compare(job(name)(spark, base),
                         getattr(prepare_sql, name.upper() + "_SQL"), base)
     assert first_difference(got, want) is None, first_difference(got, want)
 
 
 RECORD_JOBS = ["read_score_log", "score_log_cleanup", "best_model_per_series", "model_comparison",
-               "append_score_log", "write_forecast_files", "series_quality_report"]
+               "append_score_log", "write_forecast_files", "series_quality_report", "run_catalog",
+               "hyperparameter_effects"]
 
 
 @pytest.mark.parametrize("name", RECORD_JOBS)

@@ -7,6 +7,8 @@ import tempfile
 from tillcast.sources import ledger as L
 from tillcast.sources import params as PS
 from tillcast.sources import score_log as SL
+from tillcast.sources.sales_table import apply_batches, read_sales
+from tillcast.sources.tables import CSV_OPTIONS, FEED_SCHEMA, scan_transactions
 
 TS = dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
 
@@ -80,10 +82,71 @@ def test_ledger_lines(spark):
     assert bad == {6: "bad_amount", 7: "bad_date", 8: "field_count", 10: "field_count"}
 
 
-def test_stream_equals_batch_totals(spark, data_root):
-    import os
-    from tillcast.plans import prepare, streams
-    base = os.path.join(data_root, "sf0.001")
-    batch = prepare.daily_totals(spark, base).select("store_id", "category", "ds", "y", "n_sales")
-    stream = streams.streaming_daily_totals(spark, base)
-    assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
+def test_odd_param_documents(spark):
+    # Made-up documents: text after the object, NaN inside and as a text, numbers and texts like numbers.
+    docs = ['{"a": 1} {"b"', '{"missing": "NaN", "notes": "holds x: NaN, y", "rate": 0.0001, "size": "1.50"}',
+            "[1]", '{"missing": Infinity}', '{"on": true, "max_depth": 7, "steps": [1, NaN]}', ""]
+    df = spark.createDataFrame([(i, "XGBOOST", d, TS) for i, d in enumerate(docs)],
+                               "run_id BIGINT, model STRING, params_json STRING, written_at TIMESTAMP_NTZ")
+    got = {r.run_id: r for r in PS.parse_param_summaries(df).collect()}
+    assert [i for i in got if got[i].valid] == [i for i in got if i in (1, 4)]
+    assert got[1].missing_is_nan is False and got[0].missing_is_nan is None and got[4].max_depth == 7
+    path = tempfile.mkdtemp(prefix="params-test-") + "/p"
+    PS.write_param_documents(df, path)
+    PS.write_param_documents(df, path)
+    rows = {(r.run_id, r.param): r.value for r in PS.read_param_documents(spark, path).collect()}
+    assert rows.pop((4, "steps")).replace(" ", "") == '[1,"NaN"]'
+    assert rows == {(1, "missing"): "NaN", (1, "notes"): "holds x: NaN, y", (1, "rate"): "0.0001",
+                    (1, "size"): "1.50", (4, "on"): "true", (4, "max_depth"): "7"}
+
+
+def _feed(spark, rows):
+    return spark.createDataFrame(rows, FEED_SCHEMA)
+
+
+def test_csv_feed_round_trip(spark):
+    # Made-up feed rows with text that CSV readers like to change.
+    texts = [" padded ", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\r\nlf", "n/a", "e\u0301picerie", "   ", None]
+    rows = [(i, "1/2/2023", 0.1 + 0.2, 7, t, None, t, "f", TS) for i, t in enumerate(texts)]
+    odd = [(99, "", float("nan"), 7, "", "", "", "f", TS)]
+    path = tempfile.mkdtemp(prefix="csv-test-") + "/feed"
+    _feed(spark, rows + rows[:1] + odd).write.options(**CSV_OPTIONS, quoteAll="true").csv(path)
+    got = sorted((tuple(r) for r in scan_transactions(spark, path).collect()), key=lambda r: r[0])
+    assert got == [rows[0], *rows, (99, None, None, 7, None, None, None, "f", TS)]
+
+
+def test_sales_table_absorbs_repeated_batches(spark):
+    later = TS + dt.timedelta(days=40)
+    # Made-up batches: b re-sends a sale of a, c has no valid date.
+    a = [(1, "1/2/2024", 5.0, 7, "Deli ", None, None, "a", TS), (2, "1/2/2024", None, 7, None, None, None, "a", TS)]
+    b = [(1, "1/2/2024", 5.0, 7, "Deli ", None, None, "b", later)]
+    c = [(3, "TBD", 5.0, 7, "deli", None, None, "c", TS)]
+    table = tempfile.mkdtemp(prefix="sales-test-") + "/t"
+    apply_batches(_feed(spark, a), table, 0)
+    apply_batches(_feed(spark, a), table, 0)  # repeated after a stop
+    apply_batches(_feed(spark, a + b + c), table, 1, earlier_loads=[0])
+    got = {r.txn_id: r for r in read_sales(spark, table).collect()}
+    assert set(got) == {1, 2} and (got[1].n_copies, got[2].n_copies) == (2, 1)
+    assert (got[1].category, got[1].first_ingested_at, got[1].last_ingested_at) == ("deli", TS, later)
+
+
+def test_streams_go_on_after_a_stop(spark):
+    from tillcast.plans import streams
+    root, folder = (tempfile.mkdtemp(prefix="stream-test-") for _ in range(2))
+    early, late = dt.datetime(2024, 1, 3), dt.datetime(2024, 2, 20)
+    # Made-up feed: the second delivery re-sends sale 1 late, adds to one old day and opens another.
+    first = [(1, "1/2/2024", 5.0, 7, "deli", None, None, "a", late), (1, "1/2/2024", 5.0, 7, "deli", None, None, "a", early),
+             (2, "1/5/2024", 1.0, 7, "deli", None, None, "a", dt.datetime(2024, 1, 5, 9)), (3, "junk", 1.0, 7, "deli", None, None, "a", early)]
+    second = [(1, "1/2/2024", 5.0, 7, "deli", None, None, "b", late), (4, "1/2/2024", 2.0, 7, "deli", None, None, "b", late),
+              (5, "2/19/2024", 4.0, 7, "deli", None, None, "b", late)]
+    _feed(spark, first).write.parquet(f"{folder}/food_transactions_1.parquet")
+    streams.maintain_on_time_totals(spark, folder, root)
+    _feed(spark, second).write.parquet(f"{folder}/food_transactions_2.parquet")
+    for _ in range(2):  # the second call finds nothing new
+        days = streams.maintain_on_time_totals(spark, folder, root).collect()
+        assert {r.ds.isoformat(): (r.y_on_time, r.n_on_time, r.n_late) for r in days} == {
+            "2024-01-02": (5.0, 1, 1), "2024-01-05": (1.0, 1, 0), "2024-02-19": (4.0, 1, 0)}
+    totals = {r.ds.isoformat(): (r.y, r.n_sales) for r in streams.maintain_daily_totals(spark, folder, root).collect()}
+    assert totals == {"2024-01-02": (7.0, 2), "2024-01-05": (1.0, 1), "2024-02-19": (4.0, 1)}
+    assert [r.txn_id for r in spark.read.parquet(f"{root}/quarantine").collect()] == [3]
+    assert {r.txn_id for r in spark.read.parquet(f"{root}/late").collect()} == {1, 4}

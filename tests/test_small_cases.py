@@ -12,6 +12,7 @@ from tillcast.operators import sales as S
 from tillcast.operators import orders as O
 from tillcast.operators import recursion as RC
 from tillcast.operators import series as R
+from tillcast.operators import smoothing as SM
 from tillcast.operators import splits as SP
 from tillcast.operators.metrics import mae_agg, mdape_agg
 
@@ -165,3 +166,57 @@ def test_approx_distinct_sales(spark):
     got = {r.store_id: r for r in S.approx_distinct_sales(small.union(large).union(undated)).collect()}
     assert got[1].approx_sales == 50 and got[1].month == D(2024, 1, 1)
     assert abs(got[2].approx_sales - 300_000) < 6000
+
+
+def _plain_smoothing(y):
+    """The smoothing model for one series, step by step."""
+    best = None
+    for a in SM.SHARES:
+        for g in SM.SHARES:
+            level = sum(y[:7]) / 7
+            effect, total = [v - level for v in y[:7]], 0.0
+            for t in range(7, len(y)):
+                e = y[t] - level - effect[t % 7]
+                level, effect[t % 7], total = level + a * e, effect[t % 7] + g * e, total + e * e
+            if best is None or total < best[0] * (1 - 1e-9):
+                best = total, [level + effect[(len(y) + i) % 7] for i in range(7)]
+    return best[1]
+
+
+def test_weekly_smoothing(spark):
+    week = [3.0, 0.0, 5.0, -1.0, 2.0, 2.0, 9.0]
+    noisy = [float((i * 37) % 11 + i / 9) for i in range(60)]
+    series = {"week": week * 5, "noisy": noisy, "short": [1.0, 3.0] + [0.0] * 7, "holdout": [4.0] * 5}
+    rows = [(k, D(2024, 1, 1) + dt.timedelta(days=i), v) for k, y in series.items() for i, v in enumerate(y)]
+    df = spark.createDataFrame(rows, "series STRING, ds DATE, y DOUBLE")
+    got = {}
+    for r in SM.smoothing_holdout(R.dense_series(df, "zero", ["series"]), ["series"]).orderBy("ds").collect():
+        got.setdefault(r.series, []).append(r.yhat)
+    assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got["week"], week, strict=True))
+    assert all(math.isclose(a, b) for a, b in zip(got["noisy"], _plain_smoothing(noisy[:-7]), strict=True))
+    assert got["short"] == [2.0] * 7 and got["holdout"] == [None] * 5
+
+
+def test_future_weeks_agree_at_every_level(spark):
+    today = F.lit(D(2024, 2, 1))
+    rows = [(store, cat, D(2024, 2, 1) - dt.timedelta(days=i + quiet), 5.0)
+            for store, cat, quiet in [(1, "deli", 0), (1, None, 3), (2, "deli", 7), (3, "deli", 8)] for i in range(21)]
+    df = spark.createDataFrame(rows, "store_id BIGINT, category STRING, ds DATE, y DOUBLE")
+    weeks = SM.smoothing_future(R.dense_series(df, "zero"), today)
+    assert {r.store_id for r in weeks.collect()} == {1, 2}  # store 3 has been quiet for too long
+    levels = S.by_level(weeks.withColumn("n", F.lit(1)), ["ds", "step"], ["yhat", "n"])
+    sums = levels.groupBy("step", "level").agg(F.round(F.sum("yhat"), 9).alias("yhat"), F.sum("n").alias("n")).collect()
+    assert len(sums) == 28 and all(r.n == 3 for r in sums)
+    assert len({(r.step, r.yhat) for r in sums}) == 7
+
+
+def test_weekly_decomposition(spark):
+    week = [3.0, 0.0, 5.0, -1.0, 2.0, 3.0, 9.0]
+    rows = [(k, D(2024, 1, 1) + dt.timedelta(days=i), week[i % 7]) for k, n in [("long", 28), ("short", 12)] for i in range(n)]
+    df = spark.createDataFrame(rows, "series STRING, ds DATE, y DOUBLE")
+    got = SM.weekly_decomposition(df, ["series"]).orderBy("ds").collect()
+    long = [r for r in got if r.series == "long"]
+    assert all(r.trend is None and r.remainder is None for r in long[:3] + long[-3:])
+    assert all(abs(r.trend - 3) < 1e-9 and abs(r.remainder) < 1e-9 for r in long[3:-3])
+    assert all(abs(r.weekly - (r.y - 3)) < 1e-9 for r in long)
+    assert all(r.weekly is None for r in got if r.series == "short")

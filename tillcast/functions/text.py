@@ -24,7 +24,7 @@ from tillcast.functions.dates import _col, strip_blanks
 def _nfc(values: pd.Series) -> pd.Series:
     uniques = values.dropna().unique()
     mapping = {v: unicodedata.normalize("NFC", v) for v in uniques}
-    return values.map(mapping)
+    return values.map(mapping).astype(object)  # a batch without any value would else have no text type
 
 
 def nfc(c) -> Column:

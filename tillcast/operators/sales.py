@@ -21,21 +21,26 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def prepare_feed(feed: DataFrame) -> DataFrame:
-    """Type and clean each delivered row: parsed sale date, NaN amounts as NULL, clean category."""
+def type_feed(feed: DataFrame) -> DataFrame:
+    """Type each delivered row: parsed sale date, NaN amounts as NULL, the category as keyed."""
     return feed.select(
         "txn_id",
         F.col("date").alias("raw_date"),
         parse_mixed_dates("date").alias("sale_date"),
         nan_to_null(F.col("transaction_amount")).alias("transaction_amount"),
         "store_id",
-        clean_category("category").alias("category"),
+        "category",
         "channel",
         "source_file",
         "ingested_at",
     )
 
 
+def prepare_feed(feed: DataFrame) -> DataFrame:
+    """Type each delivered row and clean its category."""
+    return type_feed(feed).withColumn("category", clean_category("category"))
+
+
 def collapse_copies(rows: DataFrame) -> DataFrame:
     """One row per txn_id: its values, arrival bounds and copy count.
 
@@ -56,8 +61,8 @@ def clean_sales(feed: DataFrame) -> DataFrame:
     Columns: txn_id, sale_date, transaction_amount, store_id, category, channel,
     first_ingested_at, last_ingested_at, n_copies.
     """
-    rows = prepare_feed(feed).where(F.col("sale_date").isNotNull())
-    return collapse_copies(rows)
+    rows = type_feed(feed).where(F.col("sale_date").isNotNull())
+    return collapse_copies(rows).withColumn("category", clean_category("category"))
 
 
 def ingest_transactions(feed: DataFrame) -> DataFrame:
@@ -97,21 +102,28 @@ def daily_totals(sales: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
     )
 
 
-LEVELS = {
-    "store_category": ["store_id", "category"],
-    "store": ["store_id"],
-    "category": ["category"],
-    "all": [],
-}
+def feed_daily_totals(feed: DataFrame) -> DataFrame:
+    """The sparse daily series of a feed, as `daily_totals` of its clean sales.
+
+    Sales are summed by category as keyed; only those few totals have their categories cleaned
+    and are summed again, so no single sale passes through Python.
+    """
+    sales = type_feed(feed).where(F.col("sale_date").isNotNull()).select(
+        "txn_id", "sale_date", "transaction_amount", *SERIES_KEYS).distinct()
+    return add_up(daily_totals(sales).withColumn("category", clean_category("category")))
 
 
-def daily_totals_by_level(daily: DataFrame) -> DataFrame:
-    """Daily totals at four grouping levels at once, rolled up from the series totals.
+def add_up(daily: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
+    """Daily totals summed into those of coarser series."""
+    return daily.groupBy(*keys, "ds").agg(*[F.sum(c).alias(c) for c in ("y", "n_sales", "n_null")])
+
 
-    Rolling up the already aggregated (store, category, day) totals with GROUPING
-    SETS touches one row per series and day instead of one per sale.  A NULL
-    category within a level is a real group; the level column tells the
-    rolled-up NULLs apart from it.
+def by_level(rows: DataFrame, days: list[str], sums: list[str]) -> DataFrame:
+    """Sums per day at four levels at once: store and category, store, category, and all.
+
+    Rolling up rows that are already one per series and day with GROUPING SETS reads them once.
+    A NULL category within a level is a real group; the level column tells the rolled-up NULLs
+    apart from it.
     """
     g_store, g_cat = F.col("g_store"), F.col("g_cat")
     level = (
@@ -119,16 +131,50 @@ def daily_totals_by_level(daily: DataFrame) -> DataFrame:
         .when(g_cat == 0, "category").otherwise("all")
     )
     return (
-        daily.groupingSets(
-            [["store_id", "category", "ds"], ["store_id", "ds"], ["category", "ds"], ["ds"]],
-            "store_id", "category", "ds",
+        rows.groupingSets(
+            [["store_id", "category", *days], ["store_id", *days], ["category", *days], days],
+            "store_id", "category", *days,
         )
-        .agg(F.sum("y").alias("y"), F.sum("n_sales").alias("n_sales"),
+        .agg(*[F.sum(c).alias(c) for c in sums],
              F.grouping("store_id").alias("g_store"), F.grouping("category").alias("g_cat"))
-        .select(level.alias("level"), "store_id", "category", "ds", "y", "n_sales")
+        .select(level.alias("level"), "store_id", "category", *days, *sums)
     )
 
 
+def daily_totals_by_level(daily: DataFrame) -> DataFrame:
+    """Daily totals per store and category, store, category, and the whole business."""
+    return by_level(daily, ["ds"], ["y", "n_sales"])
+
+
+def typical_amounts(sales: DataFrame) -> DataFrame:
+    """The exact median of the absolute amounts of each category's sales, over all stores.
+
+    Amounts are counted first, so a category's median is taken over its distinct amounts.
+    """
+    amounts = sales.where(F.col("transaction_amount").isNotNull()).groupBy(
+        "category", F.abs("transaction_amount").alias("amount")).count()
+    return amounts.groupBy("category").agg(F.percentile("amount", 0.5, F.col("count")).alias("typical"))
+
+
+def suspect_amounts(sales: DataFrame, times: float = 20.0) -> DataFrame:
+    """Sales of at least `times` their category's typical amount, with their day's totals.
+
+    day_total sums the amounts of the sale's store, category and date; clean_total leaves the
+    suspect ones out.
+    """
+    typical = typical_amounts(sales).withColumnRenamed("category", "of_category")
+    amount = F.col("transaction_amount")
+    suspect = F.coalesce((F.col("typical") > 0) & (F.abs(amount) >= times * F.col("typical")), F.lit(False))
+    judged = sales.join(typical, sales["category"].eqNullSafe(F.col("of_category")), "left")
+    days = judged.withColumn("suspect", suspect).groupBy(*SERIES_KEYS, "sale_date").agg(
+        F.collect_list(F.when(F.col("suspect"), F.struct("txn_id", "transaction_amount", "typical"))).alias("sales"),
+        F.sum(amount).alias("day_total"),
+        F.coalesce(F.sum(F.when(~F.col("suspect"), amount)), F.lit(0.0)).alias("clean_total"))
+    return days.select("*", F.explode("sales").alias("sale")).select(
+        "sale.txn_id", *SERIES_KEYS, "sale_date", "sale.transaction_amount", "sale.typical",
+        "day_total", "clean_total")
+
+
 def approx_distinct_sales(feed: DataFrame, log2_kept: int = 16) -> DataFrame:
     """Estimated distinct transactions per store and sale month, in one pass over the prepared feed.
 

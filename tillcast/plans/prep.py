@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import sales as S
 from tillcast.operators import series as R
+from tillcast.session import work_dir
 from tillcast.sources.tables import read_feed
 
 
@@ -18,7 +19,7 @@ def sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily(spark: SparkSession, base: str) -> DataFrame:
-    return S.daily_totals(sales(spark, base))
+    return S.feed_daily_totals(read_feed(spark, base))
 
 
 def dense(spark: SparkSession, base: str, policy: str = "zero") -> DataFrame:
@@ -28,4 +29,11 @@ def dense(spark: SparkSession, base: str, policy: str = "zero") -> DataFrame:
 
 def business_daily(spark: SparkSession, base: str) -> DataFrame:
     """The whole business as one sparse daily series (no keys)."""
-    return S.daily_totals(sales(spark, base), keys=[])
+    return S.add_up(daily(spark, base), keys=[])
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's table to a fresh folder of the shared checkpoint folder and read it back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,11 +19,26 @@ from tillcast.operators import sales as S
 from tillcast.operators import series as R
 from tillcast.operators import splits as SP
 from tillcast.plans import prep
+from tillcast.session import work_dir
+from tillcast.sources import sales_table
 from tillcast.sources.tables import read_feed, read_table
 
 
 def ingest_transactions(spark: SparkSession, base: str) -> DataFrame:
-    return S.ingest_transactions(read_feed(spark, base))
+    """Write the clean sales table and return it; `transactions_quarantine` lists the rejected rows."""
+    return prep.saved(S.ingest_transactions(read_feed(spark, base)), "sales")
+
+
+def upsert_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Merge all feed batches into a sales table, one row per transaction."""
+    table = work_dir(spark, "sales-table")
+    sales_table.apply_batches(read_feed(spark, base), table, load=0)
+    return sales_table.read_sales(spark, table)
+
+
+def suspect_amounts(spark: SparkSession, base: str) -> DataFrame:
+    """Sales of 20 times their category's typical amount or more, with their day's totals."""
+    return S.suspect_amounts(prep.sales(spark, base))
 
 
 def transactions_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -94,9 +109,9 @@ def tail_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transactions_overview(spark: SparkSession, base: str) -> DataFrame:
-    """Zero-filled daily series with each day labelled train or test."""
+    """Write the zero-filled daily series, each day labelled train or test, and return it."""
     d = SP.with_split(prep.dense(spark, base, "zero"))
-    return d.select(*K, "ds", "y", "is_gap", "split")
+    return prep.saved(d.select(*K, "ds", "y", "is_gap", "split"), "overview")
 
 
 def calendar_features(spark: SparkSession, base: str) -> DataFrame:

@@ -217,3 +217,42 @@ SELECT b.store_id, b.category, b.first_ds, b.last_ds, b.n_days, s.store_code, s.
   s.opened_on, s.closed_on,
   s.closed_on IS NULL AND b.last_ds >= CAST((SELECT max(last_ds) FROM bounds) - 7 AS DATE) AS active
 FROM bounds b LEFT JOIN stores s ON b.store_id = s.store_id"""
+
+
+UPSERT_TRANSACTIONS_SQL = f"""WITH {SALES_CTE}
+SELECT txn_id, sale_date, transaction_amount, store_id, category, ingested_at AS first_ingested_at,
+  last_ingested_at, CAST(n_copies AS INTEGER) AS n_copies FROM sales"""
+
+SUSPECT_AMOUNTS_SQL = f"""WITH {SALES_CTE},
+typical AS (SELECT category, median(abs(transaction_amount)) AS typical FROM sales GROUP BY category),
+judged AS (SELECT s.*, typical, coalesce(typical > 0 AND abs(transaction_amount) >= 20 * typical, false) AS suspect
+           FROM sales s JOIN typical t ON s.category IS NOT DISTINCT FROM t.category),
+totals AS (SELECT store_id, category, sale_date, sum(transaction_amount) AS day_total,
+             coalesce(sum(transaction_amount) FILTER (WHERE NOT suspect), 0.0) AS clean_total
+           FROM judged GROUP BY ALL)
+SELECT txn_id, j.store_id, j.category, j.sale_date, transaction_amount, typical, day_total, clean_total
+FROM judged j JOIN totals t ON j.store_id = t.store_id AND j.sale_date = t.sale_date
+  AND j.category IS NOT DISTINCT FROM t.category
+WHERE suspect"""
+
+WEEKLY_DECOMPOSITION_SQL = f"""WITH {SALES_CTE},
+trends AS (SELECT d.store_id, d.category, d.ds, d.y, CASE WHEN count(*) = 7 THEN avg(n.y) END AS trend
+           FROM dense d JOIN dense n ON d.store_id = n.store_id AND d.category IS NOT DISTINCT FROM n.category
+             AND n.ds BETWEEN d.ds - 3 AND d.ds + 3
+           GROUP BY ALL),
+weekdays AS (SELECT store_id, category, dayofweek(ds) AS weekday, avg(y - trend) AS usual FROM trends
+             GROUP BY ALL HAVING count(trend) > 0),
+centres AS (SELECT store_id, category, avg(usual) AS centre FROM weekdays GROUP BY ALL HAVING count(*) = 7)
+SELECT t.store_id, t.category, t.ds, t.y, trend, usual - centre AS weekly, t.y - trend - (usual - centre) AS remainder
+FROM trends t
+LEFT JOIN weekdays w ON t.store_id = w.store_id AND t.category IS NOT DISTINCT FROM w.category AND weekday = dayofweek(t.ds)
+LEFT JOIN centres c ON t.store_id = c.store_id AND t.category IS NOT DISTINCT FROM c.category"""
+
+STREAMING_ON_TIME_TOTALS_SQL = f"""WITH {SALES_CTE},
+judged AS (SELECT *, ingested_at <= CAST(sale_date + 3 AS TIMESTAMP) AS on_time FROM sales)
+SELECT store_id, category, sale_date AS ds,
+  coalesce(sum(transaction_amount) FILTER (WHERE on_time), 0.0) AS y_on_time,
+  count(*) FILTER (WHERE on_time) AS n_on_time, count(*) FILTER (WHERE NOT on_time) AS n_late
+FROM judged GROUP BY ALL"""
+
+STREAMING_DAILY_TOTALS_SQL = f"WITH {SALES_CTE} SELECT store_id, category, ds, y, n_sales FROM daily"

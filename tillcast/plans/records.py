@@ -90,6 +90,41 @@ def write_model_params(spark: SparkSession, base: str) -> DataFrame:
     return PS.read_param_documents(spark, path)
 
 
+# ---------------------------------------------------------------------- runs
+def run_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """What each forecasting run left behind: scores, parameters and forecast days."""
+    scores = score_log_cleanup(spark, base).groupBy("run_id").agg(
+        F.min("model").alias("model"), F.count("mae").alias("n_scores"), F.avg("mae").alias("mean_mae"))
+    params = parse_param_summaries(spark, base).select(
+        "run_id", SL.normalize_label("model").alias("model"),
+        F.when(F.col("valid"), "valid").otherwise("invalid").alias("params"))
+    forecasts = _latest(spark, base).groupBy("run_id", *K).agg(
+        F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds")).withColumn("n_series", F.lit(1))
+    runs = scores.unionByName(params, allowMissingColumns=True).unionByName(forecasts, allowMissingColumns=True)
+    return runs.groupBy("run_id").agg(
+        F.min("model").alias("model"), F.coalesce(F.max("n_scores"), F.lit(0)).alias("n_scores"),
+        F.max("mean_mae").alias("mean_mae"), F.coalesce(F.max("params"), F.lit("none")).alias("params"),
+        F.count("n_series").alias("n_series"), F.min("first_ds").alias("first_ds"), F.max("last_ds").alias("last_ds"))
+
+
+def hyperparameter_effects(spark: SparkSession, base: str) -> DataFrame:
+    """Mean error, relative to the series' daily sales, for each value of each boosting parameter."""
+    span = F.date_diff(F.max("ds"), F.min("ds")) + 1
+    daily = prep.daily(spark, base)
+    series = daily.groupBy(*K).agg((F.sum("y") / span).alias("mean_y"))
+    business = daily.agg((F.sum("y") / span).alias("mean_y"))
+    sizes = series.unionByName(business, allowMissingColumns=True).where("mean_y > 0").select(
+        F.col("store_id").alias("of_store"), F.col("category").alias("of_category"), "mean_y")
+    params = parse_param_summaries(spark, base).where("valid").select("run_id", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("param"), F.col(name).cast("double").alias("value"))
+        for name in PS.NUMBERS if name != "random_state"])).alias("p")).select("run_id", "p.*").where("value IS NOT NULL")
+    scores = score_log_cleanup(spark, base).where(F.abs("mae") < float("inf"))
+    same = F.col("store_id").eqNullSafe(F.col("of_store")) & F.col("category").eqNullSafe(F.col("of_category"))
+    return scores.join(sizes, same).join(params, "run_id").groupBy("model", "param", "value").agg(
+        F.avg(F.col("mae") / F.col("mean_y")).alias("mean_error"), F.count(F.lit(1)).alias("n_scores"),
+        F.count_distinct("run_id").alias("n_runs"))
+
+
 # ------------------------------------------------------------------- ledgers
 def parse_ledger_lines(spark: SparkSession, base: str) -> DataFrame:
     return L.parse_ledger_lines(read_table(spark, base, "ledger_lines"))

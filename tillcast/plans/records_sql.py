@@ -55,3 +55,34 @@ s AS (SELECT store_id, category, count(*) AS n_sales, sum(n_copies - 1) AS n_cop
 SELECT g.store_id, g.category, first_ds, last_ds, n_gap_days, longest_gap, n_sales,
   CAST(n_copies AS BIGINT) AS n_copies, n_null_amount, n_refund, n_late
 FROM g JOIN s ON g.store_id = s.store_id AND g.category IS NOT DISTINCT FROM s.category"""
+
+
+_RUNS = f"""{_CLEAN_LOG}, latest AS ({SCORE_LOG_CLEANUP_SQL}),
+docs AS (SELECT run_id, min(upper(trim(model))) AS model,
+           try_cast(regexp_replace(min(params_json), '\\bNaN\\b', 'null', 'g') AS JSON) AS doc
+         FROM param_summaries GROUP BY run_id)"""
+
+RUN_CATALOG_SQL = f"""WITH {_RUNS}, forecasts AS ({WRITE_FORECAST_FILES_SQL}),
+runs AS (SELECT run_id, model FROM clean UNION ALL SELECT run_id, model FROM docs
+         UNION ALL SELECT run_id, NULL FROM forecasts)
+SELECT run_id, min(r.model) AS model,
+  (SELECT count(mae) FROM latest l WHERE l.run_id = r.run_id) AS n_scores,
+  (SELECT avg(mae) FROM latest l WHERE l.run_id = r.run_id) AS mean_mae,
+  coalesce((SELECT CASE WHEN doc IS NULL THEN 'invalid' ELSE 'valid' END FROM docs d WHERE d.run_id = r.run_id), 'none') AS params,
+  (SELECT count(DISTINCT (store_id, category)) FROM forecasts f WHERE f.run_id = r.run_id) AS n_series,
+  (SELECT min(ds) FROM forecasts f WHERE f.run_id = r.run_id) AS first_ds,
+  (SELECT max(ds) FROM forecasts f WHERE f.run_id = r.run_id) AS last_ds
+FROM runs r GROUP BY run_id"""
+
+HYPERPARAMETER_EFFECTS_SQL = f"""WITH {SALES_CTE}, {_RUNS},
+sizes AS (SELECT store_id, category, avg(y) AS mean_y FROM dense GROUP BY ALL
+          UNION ALL SELECT NULL, NULL, sum(y) / (max(ds) - min(ds) + 1) FROM dense),
+params AS (SELECT run_id, param, CAST(json_extract_string(doc, param) AS DOUBLE) AS value
+           FROM docs, (VALUES ('learning_rate'), ('n_estimators'), ('max_depth'), ('num_leaves'), ('subsample'),
+                              ('colsample_bytree')) p(param)
+           WHERE doc IS NOT NULL)
+SELECT l.model, param, value, avg(mae / mean_y) AS mean_error, count(*) AS n_scores, count(DISTINCT l.run_id) AS n_runs
+FROM latest l JOIN params p ON l.run_id = p.run_id
+JOIN sizes s ON l.store_id IS NOT DISTINCT FROM s.store_id AND l.category IS NOT DISTINCT FROM s.category
+WHERE isfinite(mae) AND mean_y > 0 AND value IS NOT NULL
+GROUP BY ALL"""

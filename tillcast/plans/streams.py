@@ -10,24 +10,45 @@ from tillcast.session import ship_package, work_dir
 from tillcast.streaming import daily as SD
 
 
-def _run(spark: SparkSession, base: str, build, name: str) -> DataFrame:
+def maintain_daily_totals(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Take in what is new in the feed folder `base`; `root` holds tables and checkpoints.
+
+    Call it again with the same `root` to go on after a stop or when files have arrived.  Rows
+    without a valid date go to `root`/quarantine.
+    """
     ship_package(spark)
-    root = work_dir(spark, name)
-    stream = build(SD.clean_stream(SD.read_feed_stream(spark, base)))
-    latest = SD.run_to_table(stream, f"{root}/table", f"{root}/checkpoint")
-    if latest is None:
-        return spark.createDataFrame([], stream.schema)
-    return spark.read.parquet(latest)
+    feed = SD.read_feed_stream(spark, base)
+    SD.set_aside(SD.undated_rows(feed), f"{root}/quarantine", f"{root}/checkpoints/quarantine")
+    SD.maintain_days(SD.daily_aggregates(SD.dated_rows(feed)), f"{root}/days", f"{root}/checkpoints/days")
+    return SD.read_days(spark, f"{root}/days")
 
 
 def streaming_daily_totals(spark: SparkSession, base: str) -> DataFrame:
-    out = _run(spark, base, SD.daily_aggregates, "stream-daily")
-    return out.select(*K, "ds", "y", "n_sales")
+    return maintain_daily_totals(spark, base, work_dir(spark, "stream-daily"))
+
+
+def maintain_on_time_totals(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Per day, totals of the sales that arrived within two days after it ended, and the late ones' number.
+
+    Rows that arrive later go to `root`/late.  A sale counts as on time if any copy of it was, so
+    its first arrival decides, in whatever order a batch holds the copies.  A day's on-time totals
+    are final once the feed has passed those two days.
+    """
+    every = maintain_daily_totals(spark, base, root).withColumnRenamed("n_sales", "n_all")
+    rows = SD.dated_rows(SD.read_feed_stream(spark, base))
+    SD.set_aside(rows.where(~SD.is_on_time()), f"{root}/late", f"{root}/checkpoints/late")
+    SD.maintain_days(SD.daily_aggregates(rows.where(SD.is_on_time())), f"{root}/on_time", f"{root}/checkpoints/on_time")
+    on_time = SD.read_days(spark, f"{root}/on_time").select(
+        *SD.DAY_KEYS, F.col("y").alias("y_on_time"), F.col("n_sales").alias("n_on_time"))
+    days = every.select(*SD.DAY_KEYS, "n_all").unionByName(on_time, allowMissingColumns=True)
+    total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in ("n_all", "y_on_time", "n_on_time")}
+    return days.groupBy(*SD.DAY_KEYS).agg(
+        total["y_on_time"].alias("y_on_time"), total["n_on_time"].alias("n_on_time"),
+        (total["n_all"] - total["n_on_time"]).alias("n_late"))
 
 
 def streaming_on_time_totals(spark: SparkSession, base: str) -> DataFrame:
-    out = _run(spark, base, SD.on_time_aggregates, "stream-on-time")
-    return out.select(*K, "ds", "y_on_time", "n_on_time", "n_late")
+    return maintain_on_time_totals(spark, base, work_dir(spark, "stream-on-time"))
 
 
 def streaming_rolling_week_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ fails loudly rather than silently retyping a column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_SCHEMA = (
     "txn_id BIGINT, date STRING, transaction_amount DOUBLE, store_id BIGINT, "
@@ -51,3 +52,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "food_transactions")
+
+
+#: Quotes are doubled inside quoted fields, which may hold line breaks; blanks belong to the text.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Read transaction CSV files, each with a header naming all feed columns, into typed rows.
+
+    Empty fields and NaN amounts are NULL; other text stays as it is.  A file whose header names
+    other columns fails the job.  One task reads one file, so deliver large feeds in many files.
+    """
+    rows = spark.read.schema(FEED_SCHEMA).options(**CSV_OPTIONS, enforceSchema="false").csv(path)
+    texts = {f.name for f in rows.schema if f.dataType.typeName() == "string"}
+    return rows.select([F.nullif(c, F.lit("")).alias(c) if c in texts else c for c in rows.columns]).withColumn(
+        "transaction_amount", F.nullif("transaction_amount", F.lit(float("nan"))))

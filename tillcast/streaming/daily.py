@@ -1,20 +1,17 @@
 """Daily totals maintained from the till feed read as a stream.
 
-The feed is read with Structured Streaming, cleaned like the batch ingest, and
-re-sent copies are dropped by ``txn_id`` in streaming state (however far apart
-they arrive, so a copy never counts twice).  A stateful aggregation per
-(series, sale day) emits, in ``update`` mode, the full new totals of every day a
-micro-batch touched; ``foreachBatch`` upserts those days into the output table.
-
-The output table is copy-on-write: each micro-batch writes a new version folder
-named by its batch id (old rows of untouched days plus the new rows of touched
-days), so replaying a batch after a restart rewrites the same folder with the
-same content, and readers only ever see complete versions.
+Each job cleans the feed like the batch ingest, drops re-sent copies by ``txn_id`` however far
+apart they arrive, and keeps a running total per series and sale day.  Every micro-batch writes
+the new totals of the days it touched to a folder named by its batch id, and never rewrites
+others.  The latest row of a day counts.  A batch repeated after a restart replaces its own
+folder, so nothing is lost or counted twice, and nothing but the checkpoint has to be remembered.
+
+The ids seen so far grow with the feed, so the state lives in RocksDB, on disk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import SERIES_KEYS
@@ -22,63 +19,65 @@ from tillcast.operators.sales import prepare_feed
 from tillcast.sources.tables import FEED_SCHEMA
 
 DAY_KEYS = [*SERIES_KEYS, "ds"]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed_stream(spark: SparkSession, folder: str, name: str = "food_transactions",
                      files_per_batch: int = 1) -> DataFrame:
     """Stream the feed's parquet files (`name`.parquet and any later parts) from `folder`."""
-    pattern = f"{folder.rstrip('/')}/{name}.parque[t]*"
+    pattern = f"{folder.rstrip('/')}/{name}*.parque[t]*"
     return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .option("basePath", folder).parquet(pattern))
 
 
-def clean_stream(feed: DataFrame) -> DataFrame:
-    """Valid-date sales, one per txn_id across the whole stream (first arrival kept)."""
-    rows = prepare_feed(feed).where(F.col("sale_date").isNotNull())
-    return rows.dropDuplicates(["txn_id"]).withColumn("ds", F.col("sale_date"))
+def dated_rows(feed: DataFrame) -> DataFrame:
+    """Cleaned feed rows with a valid sale date `ds`."""
+    return prepare_feed(feed).where(F.col("sale_date").isNotNull()).withColumn("ds", F.col("sale_date"))
+
+
+def undated_rows(feed: DataFrame) -> DataFrame:
+    """Feed rows without a valid sale date, for the quarantine folder."""
+    return prepare_feed(feed).where(F.col("sale_date").isNull()).select("txn_id", "raw_date", "source_file", "ingested_at")
+
+
+def is_on_time(grace_days: int = 2) -> Column:
+    """Whether a row arrived within `grace_days` after its sale day ended."""
+    return F.col("ingested_at") <= F.to_timestamp_ntz(F.date_add("ds", grace_days + 1))
 
 
-def daily_aggregates(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(*DAY_KEYS).agg(
+def daily_aggregates(rows: DataFrame) -> DataFrame:
+    """Running totals per series and day, each transaction counted once."""
+    return rows.dropDuplicates(["txn_id"]).groupBy(*DAY_KEYS).agg(
         F.coalesce(F.sum("transaction_amount"), F.lit(0.0)).alias("y"),
         F.count(F.lit(1)).alias("n_sales"))
 
 
-def on_time_aggregates(sales: DataFrame, grace_days: int = 2) -> DataFrame:
-    """Per day: totals of sales that arrived within `grace_days` after the day ended."""
-    deadline = F.to_timestamp_ntz(F.date_add("ds", grace_days + 1))
-    on_time = F.col("ingested_at") <= deadline
-    return sales.groupBy(*DAY_KEYS).agg(
-        F.coalesce(F.sum(F.when(on_time, F.col("transaction_amount"))), F.lit(0.0)).alias("y_on_time"),
-        F.count_if(on_time).alias("n_on_time"),
-        F.count_if(~on_time).alias("n_late"))
-
-
-def _upsert(table: str, keys: list[str]):
-    """foreachBatch function: merge a batch of changed rows into the versioned table."""
-    state = {"current": None}
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{table}/v={batch_id:012d}"
-        changed = batch
-        previous = state["current"]
-        if previous is not None:
-            old = spark.read.parquet(previous)
-            cond = [old[k].eqNullSafe(changed[k]) for k in keys]
-            merged = old.join(changed.select(*keys), cond, "left_anti").unionByName(changed)
-        else:
-            merged = changed
-        merged.write.mode("overwrite").parquet(target)
-        state["current"] = target
-
-    return merge, state
-
-
-def run_to_table(stream: DataFrame, table: str, checkpoint: str, keys=DAY_KEYS) -> str:
-    """Run the aggregation over everything available now; return the latest version folder."""
-    merge, state = _upsert(table, keys)
-    query = (stream.writeStream.outputMode("update").foreachBatch(merge)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def maintain_days(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Bring the table of daily totals up to date with everything available now."""
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    spark = stream.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:  # a query keeps the settings it started with
+        query = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
-    return state["current"]
+
+
+def read_days(spark: SparkSession, table: str) -> DataFrame:
+    """The latest totals of every series and day."""
+    days = spark.read.parquet(table)
+    values = [c for c in days.columns if c not in [*DAY_KEYS, "batch"]]
+    latest = days.groupBy(*DAY_KEYS).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+    return latest.select(*DAY_KEYS, "latest.*")
+
+
+def set_aside(rows: DataFrame, folder: str, checkpoint: str) -> None:
+    """Append rows of the stream to a side table, each once even after a restart."""
+    (rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())

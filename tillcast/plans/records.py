@@ -145,28 +145,22 @@ def ledger_series_overview(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------- feed summaries
 def series_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Per series: gaps, longest gap, missing amounts, refunds, re-sent copies and late arrivals."""
-    sales = prep.sales(spark, base)
     late = F.col("first_ingested_at") > F.to_timestamp_ntz(F.date_add("sale_date", 3))
-    per_series = sales.groupBy(*K).agg(
-        F.count(F.lit(1)).alias("n_sales"),
-        F.sum(F.col("n_copies") - 1).alias("n_copies"),
-        F.count_if(F.col("transaction_amount").isNull()).alias("n_null_amount"),
-        F.count_if(F.col("transaction_amount") < 0).alias("n_refund"),
-        F.count_if(late).alias("n_late"),
-    )
-    daily = S.daily_totals(sales)
-    from pyspark.sql import Window
-    w = Window.partitionBy(*K).orderBy("ds")
-    gaps = daily.select(*K, "ds", (F.date_diff(F.lead("ds").over(w), "ds") - 1).alias("gap"))
-    gap_stats = gaps.groupBy(*K).agg(
+    counts = {
+        "n_sales": F.count(F.lit(1)),
+        "n_copies": F.sum(F.col("n_copies") - 1),
+        "n_null_amount": F.count_if(F.col("transaction_amount").isNull()),
+        "n_refund": F.count_if(F.col("transaction_amount") < 0),
+        "n_late": F.count_if(late),
+    }
+    daily = prep.sales(spark, base).groupBy(*K, F.col("sale_date").alias("ds")).agg(
+        *[count.alias(name) for name, count in counts.items()])
+    gap = F.date_diff(F.lead("ds").over(R.series_window()), "ds") - 1
+    return daily.withColumn("gap", gap).groupBy(*K).agg(
         F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"),
         F.coalesce(F.sum("gap"), F.lit(0)).cast("int").alias("n_gap_days"),
         F.coalesce(F.max("gap"), F.lit(0)).cast("int").alias("longest_gap"),
-    )
-    cond = [gap_stats[k].eqNullSafe(per_series[k]) for k in K]
-    return gap_stats.join(per_series, cond).select(
-        *[gap_stats[k] for k in K], "first_ds", "last_ds", "n_gap_days", "longest_gap", "n_sales",
-        "n_copies", "n_null_amount", "n_refund", "n_late")
+        *[F.sum(name).alias(name) for name in counts])
 
 
 def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:

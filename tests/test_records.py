@@ -2,6 +2,9 @@
 
 import datetime as dt
 import math
+import os
+import subprocess
+import sys
 import tempfile
 
 from tillcast.sources import ledger as L
@@ -150,3 +153,15 @@ def test_streams_go_on_after_a_stop(spark):
     assert totals == {"2024-01-02": (7.0, 2), "2024-01-05": (1.0, 1), "2024-02-19": (4.0, 1)}
     assert [r.txn_id for r in spark.read.parquet(f"{root}/quarantine").collect()] == [3]
     assert {r.txn_id for r in spark.read.parquet(f"{root}/late").collect()} == {1, 4}
+
+
+def test_jobs_ship_the_package_to_workers(data_root, tmp_path):
+    """A session started elsewhere, whose workers can't import the package by themselves, runs Python steps."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (f"import sys; sys.path.insert(0, {root!r})\n"
+              "from pyspark.sql import SparkSession\n"
+              "from tillcast.plans import records\n"
+              "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+              f"assert len(records.parse_param_summaries(spark, {data_root + '/sf0.001'!r}).collect()) > 0\n")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, check=True, timeout=120)

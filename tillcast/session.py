@@ -18,7 +18,7 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile``, the standard way to ship a pure-Python library with a job.
     """
     sc = spark.sparkContext
-    key = id(sc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))

@@ -147,6 +147,13 @@ def test_terms_that_reveal_an_entity_are_taken_out(spark):
     assert all([s.value for s in x if s.value == "zorblax"] for x in spans)
 
 
+def test_terms_in_copied_texts_are_taken_out(spark):
+    # a made-up nickname beside a made-up address, each text four times
+    near = [f"{a} {b} zorblax mail zed@example.com {a}" for a, b in zip(WORDS[:4], WORDS[3:7], strict=True)]
+    rows = disclosure.sanitise(docs(spark, [*near * 4, *made_up(1500, 8)])).where("doc_id < 16").collect()
+    assert len(rows) == 16 and not any("zorblax" in r.text for r in rows)
+
+
 def test_leaks_verbatim_and_with_other_values(spark):
     items = spark.createDataFrame([(1, "If John has 12 apples and eats 3 apples of them, how many apples has John today?"), (2, "too short"), (3, None),
                                    (4, "exactly seven words stand in this item")], "item_id long, text string")

@@ -30,7 +30,7 @@ TERM = r"[\p{L}][\p{L}\p{N}_-]{2,}"
 
 #: Terms on either side of a mention that count as its context, within so many characters.
 NEAR, REACH, CHUNK = 5, 160, 1024
-#: A term reveals an entity if both meet in this many different contexts, the term tells at least
+#: A term reveals an entity if both meet in this many texts and different contexts, the term tells at least
 #: this many bits about it, and at most so many bits of uncertainty remain.
 LEAST_CONTEXTS, LEAST_BITS, REMOVE_BITS, GENERALISE_BITS = 3, 6.0, 0.5, 1.0
 
@@ -118,13 +118,18 @@ def _context(chunks: Column, span: Column) -> Column:
 def revealing_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     """Columns ``entity``, ``term`` and ``action`` (remove or generalise) for terms that give an entity away.
 
-    ``texts`` has id and text, ``mentions`` has id, entity and context.  Contexts that are equal
-    count once, so copies of a text don't add evidence.
+    ``texts`` has id and text, ``mentions`` has row (a number for each text), entity and context.
+    All texts count towards how much a term tells, copies too.  Contexts that are equal count once
+    as evidence, so copies of a text don't add any.
     """
-    mentions = mentions.groupBy("entity", "context").agg(F.min("id").alias("id")).groupBy("entity", "id").agg(F.first("context").alias("context"))
-    known = keep(mentions.groupBy("entity").agg(F.count("*").alias("entity_texts")).where(F.col("entity_texts") >= LEAST_CONTEXTS))
-    near = (keep(mentions).join(known, "entity").select("entity", "entity_texts", F.explode(F.array_distinct("context")).alias("term"))
-            .groupBy("entity", "entity_texts", "term").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS))
+    mentions = mentions.groupBy("entity", "row").agg(F.first("context").alias("context"))
+    mentions = mentions.withColumn("context_key", F.xxhash64("context"))
+    counts = F.count_distinct("row"), F.count_distinct("context_key").alias("contexts")
+    known = small(keep(mentions.groupBy("entity").agg(counts[0].alias("entity_texts"), counts[1])
+                       .where(F.least("entity_texts", "contexts") >= LEAST_CONTEXTS).drop("contexts")))
+    near = (mentions.join(known, "entity").select("entity", "entity_texts", "row", "context_key", F.explode(F.array_distinct("context")).alias("term"))
+            .groupBy("entity", "entity_texts", "term").agg(counts[0].alias("together"), counts[1])
+            .where(F.least("together", "contexts") >= LEAST_CONTEXTS))
     terms = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
              .groupBy(F.xxhash64("term").alias("term_key")).agg(F.count("*").alias("term_texts")))
     total = F.lit(float(max(1, texts.count())))
@@ -140,9 +145,9 @@ def text_disclosures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     mentions = (add_personal_data(texts, "text")
                 .withColumn("chunks", F.when(F.size("base") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))))
-                .select("id", F.transform("base", lambda s: F.struct(_entity(s).alias("entity"), _context(F.col("chunks"), s).alias("context"))).alias("m")))
+                .select("id", F.monotonically_increasing_id().alias("row"), F.transform("base", lambda s: F.struct(_entity(s).alias("entity"), _context(F.col("chunks"), s).alias("context"))).alias("m")))
     # written before it is unfolded: a filter on the spans would otherwise be computed anew below each step
-    mentions = keep(keep(mentions).select("id", F.explode("m").alias("m")).select("id", "m.entity", "m.context"))
+    mentions = keep(keep(mentions).select("id", "row", F.explode("m").alias("m")).select("id", "row", "m.entity", "m.context"))
     revealing = keep(revealing_terms(texts, mentions))
     by_text = mentions.select("id", "entity").distinct().join(revealing, "entity").groupBy("id", "term").agg(F.max("action").alias("action"))
     return (by_text.groupBy(F.col("id").alias("_id"))

@@ -154,6 +154,13 @@ def test_terms_in_copied_texts_are_taken_out(spark):
     assert len(rows) == 16 and not any("zorblax" in r.text for r in rows)
 
 
+def test_all_mentions_of_a_text_count(spark):
+    # a made-up nickname beside a made-up address; the first text quotes all others
+    near = [f"{a} {b} zorblax mail zed@example.com {a}" for a, b in zip(WORDS[:3], WORDS[3:6], strict=True)]
+    rows = disclosure.sanitise(docs(spark, [" ".join(near), *near, *made_up(600, 8)])).where("doc_id < 4").collect()
+    assert len(rows) == 4 and not any("zorblax" in r.text for r in rows)
+
+
 def test_leaks_verbatim_and_with_other_values(spark):
     items = spark.createDataFrame([(1, "If John has 12 apples and eats 3 apples of them, how many apples has John today?"), (2, "too short"), (3, None),
                                    (4, "exactly seven words stand in this item")], "item_id long, text string")

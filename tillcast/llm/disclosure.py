@@ -122,7 +122,6 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     All texts count towards how much a term tells, copies too.  Contexts that are equal count once
     as evidence, so copies of a text don't add any.
     """
-    mentions = mentions.groupBy("entity", "row").agg(F.first("context").alias("context"))
     mentions = mentions.withColumn("context_key", F.xxhash64("context"))
     counts = F.count_distinct("row"), F.count_distinct("context_key").alias("contexts")
     known = small(keep(mentions.groupBy("entity").agg(counts[0].alias("entity_texts"), counts[1])

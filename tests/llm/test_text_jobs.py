@@ -161,6 +161,13 @@ def test_all_mentions_of_a_text_count(spark):
     assert len(rows) == 4 and not any("zorblax" in r.text for r in rows)
 
 
+def test_revealing_terms_go_from_texts_without_the_entity(spark):
+    # a made-up nickname beside a made-up address, and once alone
+    near = [f"{a} {b} zorblax mail zed@example.com {a}" for a, b in zip(WORDS[:4], WORDS[3:7], strict=True)]
+    rows = disclosure.sanitise(docs(spark, ["oak Zorblax elm", *near, *made_up(600, 8)])).where("doc_id < 5").collect()
+    assert len(rows) == 5 and not any("zorblax" in r.text.lower() for r in rows)
+
+
 def test_leaks_verbatim_and_with_other_values(spark):
     items = spark.createDataFrame([(1, "If John has 12 apples and eats 3 apples of them, how many apples has John today?"), (2, "too short"), (3, None),
                                    (4, "exactly seven words stand in this item")], "item_id long, text string")

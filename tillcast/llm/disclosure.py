@@ -115,6 +115,11 @@ def _context(chunks: Column, span: Column) -> Column:
     return F.concat(F.slice(left, F.greatest(F.size(left) - NEAR + 1, F.lit(1)), F.lit(NEAR)), F.slice(right, 1, NEAR))
 
 
+def _terms() -> Column:
+    """A row for each different term of ``text``."""
+    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))))
+
+
 def revealing_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     """Columns ``entity``, ``term`` and ``action`` (remove or generalise) for terms that give an entity away.
 
@@ -129,7 +134,7 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     near = (mentions.join(known, "entity").select("entity", "entity_texts", "row", "context_key", F.explode(F.array_distinct("context")).alias("term"))
             .groupBy("entity", "entity_texts", "term").agg(counts[0].alias("together"), counts[1])
             .where(F.least("together", "contexts") >= LEAST_CONTEXTS))
-    terms = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    terms = (texts.select(_terms().alias("term"))
              .groupBy(F.xxhash64("term").alias("term_key")).agg(F.count("*").alias("term_texts")))
     total = F.lit(float(max(1, texts.count())))
     told = F.log2(F.col("together") * total / (F.col("entity_texts") * F.col("term_texts")))
@@ -140,15 +145,15 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def text_disclosures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per id the revealing terms of the entities that its text mentions, as arrays ``_remove`` and ``_generalise``."""
+    """Per id the revealing terms in its text, as arrays ``_remove`` and ``_generalise``, whether or not the entity is there too."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     mentions = (add_personal_data(texts, "text")
                 .withColumn("chunks", F.when(F.size("base") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))))
-                .select("id", F.monotonically_increasing_id().alias("row"), F.transform("base", lambda s: F.struct(_entity(s).alias("entity"), _context(F.col("chunks"), s).alias("context"))).alias("m")))
+                .select(F.monotonically_increasing_id().alias("row"), F.transform("base", lambda s: F.struct(_entity(s).alias("entity"), _context(F.col("chunks"), s).alias("context"))).alias("m")))
     # written before it is unfolded: a filter on the spans would otherwise be computed anew below each step
-    mentions = keep(keep(mentions).select("id", "row", F.explode("m").alias("m")).select("id", "row", "m.entity", "m.context"))
-    revealing = keep(revealing_terms(texts, mentions))
-    by_text = mentions.select("id", "entity").distinct().join(revealing, "entity").groupBy("id", "term").agg(F.max("action").alias("action"))
+    mentions = keep(keep(mentions).select("row", F.explode("m").alias("m")).select("row", "m.entity", "m.context"))
+    revealing = small(keep(revealing_terms(texts, mentions).groupBy("term").agg(F.max("action").alias("action"))))
+    by_text = texts.select("id", _terms().alias("term")).join(revealing, "term").select("id", "term", "action").distinct()
     return (by_text.groupBy(F.col("id").alias("_id"))
             .agg(*[F.array_sort(F.collect_list(F.when(F.col("action") == c, F.col("term")))).alias(f"_{c}") for c in ("remove", "generalise")]))
 
@@ -157,7 +162,7 @@ def _with_revealing_terms(docs: DataFrame, id_col: str, text_col: str) -> DataFr
     """Id, text, all columns as ``row``, where no name of theirs can clash, and each text's revealing terms."""
     revealed = small(keep(text_disclosures(docs, id_col, text_col)))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*docs.columns).alias("row"))
-    return rows.join(revealed, F.col("id") == F.col("_id"), "left")
+    return rows.join(revealed, F.col("id").eqNullSafe(F.col("_id")), "left")
 
 
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

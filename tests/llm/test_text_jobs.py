@@ -217,6 +217,18 @@ def test_license_notices(spark):
     assert not any(v for k, v in rows.items() if k not in (0, 4, 5))
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    gpl = """you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation"""
+    texts = [bsd, f"oak elm\nfir yew\n{gpl}\noak\n\nelm", bsd.replace("\n", "\n\n"), *made_up(50)]
+    rows = {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in license_scan.scan_licenses(docs(spark, texts)).collect()}
+    assert rows[0] == [(0, "BSD")] and rows[1] == [(2, "GPL")] and not any(v for k, v in rows.items() if k > 1)
+
+
 def test_url_verdicts(spark):
     want = {"http://A.Example.NET/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"), "http://a.net/x?y#z": ("a.net", "/x", "net/", "block"),
             "http://net": ("net", "", None, "allow"), "https://casino.org/a": ("casino.org", "/a", None, "block"), "https://casinos.org/a": ("casinos.org", "/a", None, "allow"),

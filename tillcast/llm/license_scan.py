@@ -118,7 +118,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   overlap: float = LEAST_OVERLAP) -> DataFrame:
     """Per row of ``docs``: id and ``notices``, structs of paragraph (from 0), family, probability and overlap.
 
-    Paragraphs end at line feeds; all of every text are judged.  Null and empty texts have no
+    Paragraphs end at line feeds; all of every text are judged.  A notice wrapped over several lines
+    is found in the run of lines that holds most of it, and has the number of the first.  Null and empty texts have no
     notices.  The unknown class learns from at most ``MOST_PARAGRAPHS`` paragraphs, the first of the
     texts whose ids have the lowest hashes.  Equal texts get equal results.
     """
@@ -135,6 +136,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         place = np.full(1 << _SLOT_BITS, -1)
         place[model.slots] = np.arange(len(model.slots))
         pairs = [[_word_pairs(notice) for notice in NOTICES.get(family, [])] for family in model.families]
+        wrapped = _Wrapped(model, place, pairs, least, overlap)
         kind = pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("overlap", pa.float64())]))
         for batch in batches:
             for part in W.text_slices(batch, "text"):
@@ -152,11 +154,81 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                         text = int(np.searchsorted(starts, some[i], "right")) - 1
                         notices[text].append({"paragraph": int(some[i] - starts[text]), "family": model.families[best[i]],
                                               "probability": float(chances[i, best[i]]), "overlap": share})
+                for text in wrapped.texts(part.column("text")):
+                    lines = paragraphs[int(starts[text]):int(starts[text + 1])].to_pylist()
+                    notices[text] = sorted(notices[text] + wrapped.notices(lines, {n["paragraph"] for n in notices[text]}), key=lambda n: n["paragraph"])
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(notices, kind)], names=["id", "notices"])
 
     return texts.mapInArrow(scan, f"id {texts.schema['id'].dataType.simpleString()}, notices array<struct<paragraph: int, family: string, "
                                   "probability: double, overlap: double>>").withColumnRenamed("id", id_col)
 
 
+class _Wrapped:
+    """Finds notices that are wrapped over adjacent lines.  ``pairs`` has the word pairs of each notice by family."""
+
+    def __init__(self, model: NoticeClassifier, place: np.ndarray, pairs: list[list[set[int]]], least: float, overlap: float):
+        self.model, self.place, self.pairs, self.least, self.overlap = model, place, pairs, least, overlap
+        every = [notice for family in pairs for notice in family]
+        self.known = np.array(sorted(set().union(*every)), np.uint64)
+        self.holds = np.array([[int(k) in notice for notice in every] for k in self.known], float)
+        self.needed = overlap * self.holds.sum(axis=0)
+        self.maybe = np.zeros(1 << 16, bool)
+        self.maybe[(self.known >> np.uint64(48)).astype(np.int64)] = True
+        self.longest = max(len(notice) for notice in every) + 1
+
+    def _found(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which word pairs are known, and their numbers."""
+        some = np.flatnonzero(self.maybe[(runs >> np.uint64(48)).astype(np.int64)])
+        number = np.minimum(np.searchsorted(self.known, runs[some]), len(self.known) - 1)
+        same = self.known[number] == runs[some]
+        return some[same], number[same]
+
+    def texts(self, texts: pa.Array) -> list[int]:
+        """The texts of several lines that hold enough of a notice's word pairs anywhere."""
+        runs, owner = W.grams(*W.hash_words(texts, W.NOT_IN_TERMS), 2)
+        some, number = self._found(runs)
+        both = np.unique(owner[some] * len(self.known) + number)
+        text, first = np.unique(both // len(self.known), return_index=True)
+        if not len(text):
+            return []
+        enough = np.concatenate([(np.add.reduceat(self.holds[both[a:b] % len(self.known)], first[i:i + 1000] - a) >= self.needed).any(axis=1)
+                                 for i in range(0, len(text), 1000)
+                                 for a, b in [(first[i], first[i + 1000] if i + 1000 < len(first) else len(both))]])
+        return [int(t) for t in text[enough] if "\n" in texts[int(t)].as_py()]
+
+    def notices(self, lines: list[str], taken: set[int]) -> list[dict]:
+        """Notices in runs of lines without a blank line or one of ``taken`` between them, best first, none overlapping."""
+        hashes, offsets = W.hash_words(pa.array(lines), W.NOT_IN_TERMS)
+        some, number = self._found(W.chain(hashes, 2))
+        block = np.cumsum([i in taken or not line.strip() for i, line in enumerate(lines)])
+        full = [i for i in np.flatnonzero(np.diff(offsets)).tolist() if i not in taken]
+        runs = []
+        for at, a in enumerate(full):
+            for b in full[at + 1:]:
+                if block[b] != block[a] or offsets[b] - offsets[a + 1] > self.longest:
+                    break
+                low, high = np.searchsorted(some, (offsets[a], offsets[b + 1] - 1))
+                if high - low >= self.needed.min() and (self.holds[np.unique(number[low:high])].sum(axis=0) >= self.needed).any():
+                    runs.append((a, b))
+        if not runs:
+            return []
+        rows, columns = paragraph_slots(pa.array([" ".join(lines[a:b + 1]) for a, b in runs]), self.place)
+        chances = self.model.probabilities(rows, columns, len(runs))
+        found = []
+        for (a, b), chance in zip(runs, chances, strict=True):
+            best = int(chance.argmax())
+            if self.pairs[best] and chance[best] >= self.least:
+                own = set(W.chain(hashes[offsets[a]:offsets[b + 1]], 2).tolist())
+                share = max(len(own & notice) / len(notice) for notice in self.pairs[best])
+                if share >= self.overlap:
+                    found.append((-share, b - a, a, best, float(chance[best])))
+        out, used = [], set()
+        for share, more, a, best, chance in sorted(found):
+            if used.isdisjoint(range(a, a + more + 1)):
+                used.update(range(a, a + more + 1))
+                out.append({"paragraph": a, "family": self.model.families[best], "probability": chance, "overlap": -share})
+        return out
+
+
 def _word_pairs(text: str) -> set[int]:
     return set(W.chain(W.hash_words(pa.array([text]), W.NOT_IN_TERMS)[0], 2).tolist())

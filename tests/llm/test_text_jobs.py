@@ -181,6 +181,15 @@ def test_leaks_verbatim_and_with_other_values(spark):
     assert [r.contaminated for r in decontamination.find_leaks(other, same).orderBy("doc_id").collect()] == [False, True]
 
 
+def test_leaks_with_other_names_that_begin_sentences(spark):
+    items = spark.createDataFrame([(1, "Tom has 5 apples. Tom buys 3 apples. Tom eats 2 apples. How many apples are left?"),
+                                   (2, "Tom sold 5 pears to his aunt")], "item_id long, text string")
+    texts = ["Anna has 6 apples. Anna buys 4 apples. Anna eats 1 apples. How many apples are left?", "So it was. Anna sold 7 pears to his aunt",
+             "Anna has 6 apples. Ben buys 4 apples. Anna eats 1 apples.", *made_up(20)]
+    got = {r.doc_id: r["items"] for r in decontamination.find_leaks(docs(spark, texts), items).where("contaminated").collect()}
+    assert got == {0: [1], 1: [2]}
+
+
 def test_toxicity_learns_pairs_of_terms(spark):
     # made-up words: "grum" is harmful only next to "folk"
     rng = random.Random(6)

@@ -31,13 +31,14 @@ meter meters metre metres kilometer kilometers kilometre kilometres gram grams k
 _DIGIT, _ENDER = np.zeros(256, bool), np.zeros(256, bool)
 _DIGIT[48:58] = True
 _ENDER[[ord(c) for c in ".!?:;|\n\r"]] = True
-_NUMBER, _NAME, _UNIT = 1, 2, 3
+_NUMBER, _NAME, _UNIT, _OPENING = 1, 2, 3, 4
 
 
 def template_terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, kind (0 for plain terms) and text number of each term of all texts.
 
-    A number starts with a digit.  A name starts with a capital and doesn't begin a sentence.
+    A number starts with a digit.  A name starts with a capital; one that begins a sentence may be
+    a name or not, so it has a kind of its own.
     """
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     raw = np.frombuffer(b"\n" + b"\n".join(parts) + b"\n", np.uint8)
@@ -50,16 +51,17 @@ def template_terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
     opens = ended[start] > ended[np.concatenate(([0], end[:-1]))] if len(start) else np.empty(0, bool)
     one, two = raw[start], raw[np.minimum(start + 1, len(raw) - 1)]
     capital = ((one >= 65) & (one <= 90)) | ((one == 0xC3) & (two >= 0x80) & (two <= 0x9E))
-    kinds = np.where(digit[start], _NUMBER, np.where(capital & ~opens, _NAME, 0))
+    kinds = np.where(digit[start], _NUMBER, np.where(capital, np.where(opens, _OPENING, _NAME), 0))
     units = W.hash_words(pa.array([" ".join(UNITS)]))[0]
     after_number = np.concatenate(([False], kinds[:-1] == _NUMBER)) if len(kinds) else np.empty(0, bool)
-    kinds[after_number & (kinds == 0) & np.isin(values, units)] = _UNIT
+    kinds[after_number & np.isin(kinds, (0, _OPENING)) & np.isin(values, units)] = _UNIT
     return values, kinds, owner
 
 
-def _readings(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """With names as slots, and with names as plain terms, which also matches other capitals."""
-    return kinds, np.where(kinds == _NAME, 0, kinds)
+def _readings(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """With names as slots, with names as plain terms, which also matches other capitals, and with all capitals as names."""
+    some = np.where(kinds == _OPENING, 0, kinds)
+    return some, np.where(some == _NAME, 0, some), np.where(kinds == _OPENING, _NAME, kinds)
 
 
 def template_windows(values: np.ndarray, kinds: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

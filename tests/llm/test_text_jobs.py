@@ -190,6 +190,13 @@ def test_leaks_with_other_names_that_begin_sentences(spark):
     assert got == {0: [1], 1: [2]}
 
 
+def test_leaks_of_mostly_numbers_are_found_verbatim(spark):
+    items = spark.createDataFrame([(1, "3 6 9 12 15 18 21 24 27 30 33 and so on"), (2, "17 + 25 * 3 - 48 / 6 = 84")], "item_id long, text string")
+    texts = ["so 3 6 9 12 15 18 21 24 27 30 33", "4 8 12 16 20 24 28 32 36 40 44 and", "is 17 + 25 * 3 - 48 / 6 = 84 right", "is 18 + 25 * 3 - 48 / 6 = 85 right"]
+    got = {r.doc_id: r["items"] for r in decontamination.find_leaks(docs(spark, texts), items).where("contaminated").collect()}
+    assert got == {0: [1], 2: [2]}
+
+
 def test_toxicity_learns_pairs_of_terms(spark):
     # made-up words: "grum" is harmful only next to "folk"
     rng = random.Random(6)

@@ -1,7 +1,7 @@
 """Find texts that hold benchmark passages, also with other numbers, names or units.
 
 Terms become templates: numbers, names and units turn into typed placeholders.  Windows of
-templates are joined by hash.  A match counts if its slots agree too: values that are equal
+templates are joined by hash, and windows of mostly numbers by their actual values.  A match counts if its slots agree too: values that are equal
 within the benchmark's window are equal in the text's, and different ones differ.
 """
 
@@ -65,13 +65,24 @@ def _readings(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def template_windows(values: np.ndarray, kinds: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First term and template hash of each window of ``size`` terms of one text, half of them plain or more."""
+    """First term and template hash of each window of ``size`` terms of one text.
+
+    Templates of which less than half is plain would match too much, so such windows are hashed by
+    their actual values.  Those with names are left to the reading that has names as plain terms.
+    """
     templates = np.where(kinds > 0, W.mix(kinds.astype(np.uint64)), values)
     keys = W.chain(templates, size)
     if not len(keys):
         return np.empty(0, np.int64), keys
     plain = np.concatenate(([0], np.cumsum(kinds == 0)))
-    at = np.flatnonzero((owner[:len(keys)] == owner[size - 1:]) & (2 * (plain[size:] - plain[:-size]) >= size))
+    named = np.concatenate(([0], np.cumsum(kinds == _NAME)))
+    few = 2 * (plain[size:] - plain[:-size]) < size
+    at = np.flatnonzero((owner[:len(keys)] == owner[size - 1:]) & ~(few & (named[size:] > named[:-size])))
+    few = at[few[at]]
+    actual = np.zeros(len(few), np.uint64)
+    for i in range(size):
+        actual = W.mix(actual + values[few + i])
+    keys[few] = actual
     return at, W.mix(keys[at] + np.uint64(size))
 
 

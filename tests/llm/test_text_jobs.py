@@ -197,6 +197,12 @@ def test_leaks_of_mostly_numbers_are_found_verbatim(spark):
     assert got == {0: [1], 2: [2]}
 
 
+def test_leaks_name_all_items_with_a_window(spark):
+    items = spark.createDataFrame([(i, f"a train with {i + 20} wagons leaves the old town at noon for the coast") for i in (3, 7)], "item_id long, text string")
+    found = decontamination.find_leaks(docs(spark, ["a train with 27 wagons leaves the old town at noon"]), items).collect()
+    assert [(r["items"], r.windows) for r in found] == [([3, 7], 2)]
+
+
 def test_toxicity_learns_pairs_of_terms(spark):
     # made-up words: "grum" is harmful only next to "folk"
     rng = random.Random(6)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import words as W
-from tillcast.llm.tables import keep, without_ids
+from tillcast.llm.tables import keep, small, without_ids
 from tillcast.session import ship_package
 
 #: Terms in a window; a shorter benchmark item of at least SHORTEST terms is one window.
@@ -120,8 +120,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Per row of ``docs``: its id, ``contaminated``, ``items`` (benchmark ids found, sorted) and ``windows`` matched.
 
     Null and empty texts hold nothing; benchmark items under six terms are too short to tell
-    and are passed over; of items with the same window the smallest id is named.  Rows that
-    repeat an id share what is found in any of them, and rows without an id are never matched.
+    and are passed over; all items with a window that is found are named.  Rows that repeat
+    an id share what is found in any of them, and rows without an id are never matched.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -144,8 +144,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                                 names=["item", "size", "template", "exact"])
 
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    windows = keep(items.mapInArrow(index, "item long, size int, template long, exact long")
-                   .groupBy("exact", "template", "size").agg(F.min("item").alias("item")))
+    held = keep(items.mapInArrow(index, "item long, size int, template long, exact long").distinct())
+    windows = keep(held.select("exact", "template", "size").distinct())
     scans = max(1, -(-windows.count() // most_windows))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = None
@@ -153,20 +153,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         own = windows.where(F.pmod("exact", F.lit(scans)) == scan).toArrow()
         more = _match(texts, {c: own.column(c).to_numpy() for c in own.column_names})
         found = more if found is None else found.union(more)
-    found = keep(found.where("id IS NOT NULL").groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("items"), F.sum("windows").alias("windows")))
+    found = keep(found.where("id IS NOT NULL"))
+    named = found.join(small(held.select("exact", "item").distinct()), "exact").select("id", "item", F.lit(0).alias("windows"))
+    found = keep(named.union(found.select("id", F.lit(None).cast("long"), "windows")).groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("items"), F.sum("windows").alias("windows")))
     return (texts.select("id").join(found, "id", "left")
             .select(F.col("id").alias(id_col), F.col("items").isNotNull().alias("contaminated"),
                     F.coalesce("items", F.array().cast("array<long>")).alias("items"), F.coalesce("windows", F.lit(0)).alias("windows")))
 
 
 def _match(texts: DataFrame, index: dict[str, np.ndarray]) -> DataFrame:
+    """The windows of ``index`` that each text holds, by their hash ``exact``, and at how many places."""
     order = np.argsort(index["exact"].view(np.uint64))
-    exact, item = index["exact"].view(np.uint64)[order], index["item"][order]
+    exact = index["exact"].view(np.uint64)[order]
     sizes = {int(s): np.unique(index["template"][index["size"] == s].view(np.uint64)) for s in np.unique(index["size"])}
-    shared = texts.sparkSession.sparkContext.broadcast((exact, item, sizes))
+    shared = texts.sparkSession.sparkContext.broadcast((exact, sizes))
 
     def match(batches):
-        exact, item, sizes = shared.value
+        exact, sizes = shared.value
         maybe = {}
         for size, known in sizes.items():
             maybe[size] = np.zeros(1 << 22, bool)
@@ -185,13 +188,16 @@ def _match(texts: DataFrame, index: dict[str, np.ndarray]) -> DataFrame:
                             full = with_slots(keys, at, values, read, size)
                             place = np.minimum(np.searchsorted(exact, full), len(exact) - 1)
                             same = exact[place] == full
-                            hits.append(np.stack([rows[owner[at[same]]], item[place[same]], at[same]], axis=1))
+                            hits.append(np.stack([rows[owner[at[same]]], at[same], place[same]], axis=1))
                     if hits and len(hits := np.concatenate(hits)):
-                        hits, many = np.unique(np.unique(hits, axis=0)[:, :2], axis=0, return_counts=True)
-                        yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(hits[:, 0])), pa.array(hits[:, 1]), pa.array(many)],
-                                                         names=["id", "item", "windows"])
-
-    return texts.mapInArrow(match, f"id {texts.schema['id'].dataType.simpleString()}, item long, windows long")
+                        hits = np.unique(hits, axis=0)
+                        new = np.concatenate(([True], (hits[1:, :2] != hits[:-1, :2]).any(axis=1)))  # each place counts once
+                        hits, back = np.unique(hits[:, ::2], axis=0, return_inverse=True)
+                        many = np.bincount(back.ravel(), new, len(hits)).astype(np.int64)
+                        yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(hits[:, 0])), pa.array(exact[hits[:, 1]].view(np.int64)), pa.array(many)],
+                                                         names=["id", "exact", "windows"])
+
+    return texts.mapInArrow(match, f"id {texts.schema['id'].dataType.simpleString()}, exact long, windows long")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

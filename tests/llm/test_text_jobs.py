@@ -231,6 +231,14 @@ def test_samples_and_scores_favour_the_target(spark):
     assert np.mean([scores[i].score for i in range(200, 300)]) + 0.5 < np.mean([scores[i].score for i in range(300, 400)])
 
 
+def test_rare_words_count_in_a_large_corpus(spark):
+    # eight million common words, and two made-up words that occur five times each, one of them in target texts
+    common = spark.range(100, 200).select(F.col("id").alias("doc_id"), F.expr("repeat('oak elm ', 40000)").alias("text"))
+    rare = spark.createDataFrame([(i, "oak zorb elm" if i < 5 else "oak quix elm") for i in range(10)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in cross_entropy.score_texts(common.union(rare), spark.range(4)).where("doc_id < 10").collect()}
+    assert scores[4] < scores[5] - 0.1
+
+
 def test_license_notices(spark):
     texts = ["oak elm\nReleased under the MIT License.\nfir", "He studied at MIT for years under the general public.", None, "",
              "x y z Licensed under the Apache License, Version 2.0. more words here", "Licensed under CC BY-NC 4.0.\n\nLicensed under CC BY 4.0.", *made_up(50)]

@@ -1,9 +1,10 @@
 """Score texts by how much better a target language model predicts them than a background one.
 
-Both models are word bigram models over one vocabulary, the corpus's more frequent words, and
+Both models are word bigram models over one vocabulary, the words that the corpus repeats, and
 fall back on single words.  The score is the mean difference of their losses per word: the
-lower, the closer a text is to the target.  Bigrams travel in packed blocks to where they are
-counted over the whole corpus; only the sums for each text travel back.
+lower, the closer a text is to the target.  Slices of texts ask for the counts they need, first
+of their words, then of their bigrams.  Each question goes to the bucket of its hash, where the
+whole corpus is counted, so no machine ever holds the vocabulary.
 """
 
 from __future__ import annotations
@@ -15,24 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import words as W
-from tillcast.llm.similar_texts import _pack, _unpack
 from tillcast.llm.tables import keep, partitions, small
 from tillcast.session import ship_package
 
-#: A word of the vocabulary makes up at least this share of all words, which bounds their number.
-LEAST_SHARE, LEAST_COUNT = 1 / (1 << 20), 3
+#: A word of the vocabulary occurs at least this often; all others count as one word.
+LEAST_COUNT = 3
 #: Words of evidence that the single-word model counts for in the bigram model.
 BACKOFF = 20.0
 
-_ID_BITS = 21  # word numbers, with two more for other words and the start of a text
-_TARGET = np.uint64(1 << 47)
+#: Stand for the hashes of all other words and of the start of a text.
+_OTHER, _START = 1, 2
+_HEADER = pa.struct([(c, pa.binary()) for c in ("ids", "null", "n", "target", "order", "words", "counts")])
+_HEADER_SQL = f"struct<{', '.join(f'`{f.name}`: binary' for f in _HEADER)}>"
 
 
-def vocabulary(texts: DataFrame) -> dict[str, np.ndarray]:
-    """Sorted hashes of the vocabulary and, per word, its count in all texts and in target texts.
-
-    Two more counts follow: of all other words, and of texts, which stand for their starts.
-    """
+def corpus_totals(texts: DataFrame) -> dict[str, np.ndarray]:
+    """Totals over all texts and over target texts: ``words``, ``other`` words, and ``texts``; and the ``vocabulary``'s size."""
     def count(batches):
         for batch in batches:
             for part in W.text_slices(batch, "text"):
@@ -45,19 +44,12 @@ def vocabulary(texts: DataFrame) -> dict[str, np.ndarray]:
                     pa.array(np.append(np.bincount(place, minlength=len(words)), part.num_rows)), pa.array(np.append(wanted, target.sum()))],
                     names=["word", "start", "all", "target"])
 
-    counted = keep(texts.mapInArrow(count, "word long, start boolean, all long, target long").groupBy("word", "start")
-                   .agg(F.sum("all").alias("all"), F.sum("target").alias("target")))
-    sums = {r.start: r for r in counted.groupBy("start").agg(F.sum("all").alias("all"), F.sum("target").alias("target")).collect()}
-    words = sums.get(False)
-    least = max(LEAST_COUNT, LEAST_SHARE * (words["all"] if words else 0))
-    known = counted.where(~F.col("start") & (F.col("all") >= least)).toArrow()
-    hashes = known.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    out = {"words": hashes[order]}
-    for name in ("all", "target"):
-        counts = known.column(name).to_numpy()[order]
-        out[name] = np.append(counts, [(words[name] if words else 0) - counts.sum(), sums[True][name] if True in sums else 0]).astype(float)
-    return out
+    counted = (texts.mapInArrow(count, "word long, start boolean, all long, target long").groupBy("word", "start")
+               .agg(F.sum("all").alias("all"), F.sum("target").alias("target")))
+    which = {"words": ~F.col("start"), "other": ~F.col("start") & (F.col("all") < LEAST_COUNT), "texts": F.col("start")}
+    row = counted.agg(F.count_if(~F.col("start") & (F.col("all") >= LEAST_COUNT)).alias("vocabulary"),
+                      *[F.coalesce(F.sum(F.when(rows, F.col(c))), F.lit(0)).alias(f"{name}_{c}") for name, rows in which.items() for c in ("all", "target")]).first()
+    return {name: np.array([row[f"{name}_all"], row[f"{name}_target"]], float) for name in which} | {"vocabulary": np.array(row.vocabulary)}
 
 
 def score_texts(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -71,104 +63,117 @@ def score_texts(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id",
     wanted = small(keep(target_ids.toDF("_target").where("_target IS NOT NULL").distinct()))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = texts.join(wanted, texts.id == wanted["_target"], "left").select("id", "text", F.col("_target").isNotNull().alias("target"))
-    shared = spark.sparkContext.broadcast(vocabulary(texts))
-    buckets = 2 * partitions(spark)
-
-    def ask(batches):
-        """A row per slice of texts and bucket of bigrams.
+    totals, buckets = corpus_totals(texts), 2 * partitions(spark)
 
-        A bigram that many texts of a slice hold is asked for once, as ``often``; its counts per
-        text wait in the header, so that very common bigrams don't flood their bucket.
-        """
-        words, number = shared.value["words"], 0
+    def ask_words(batches):
+        number = 0
         for batch in batches:
             for part in W.text_slices(batch, "text"):
                 block = (TaskContext.get().partitionId() << 32) + number
                 number += 1
                 hashes, offsets = W.hash_words(part.column("text"))
-                n = np.diff(offsets)
-                owner = np.repeat(np.arange(len(n)), n)
-                place = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
-                ids = np.where(words[place] == hashes, place, len(words)) if len(words) else np.zeros(len(hashes), np.int64)
-                before = np.concatenate(([0], ids[:-1])) if len(ids) else ids
-                before[offsets[:-1][n > 0]] = len(words) + 1
-                pairs = (before.astype(np.uint64) << np.uint64(_ID_BITS)) | ids.astype(np.uint64)
-                order = np.argsort(pairs, kind="stable")
-                pairs, owner = pairs[order], owner[order]
-                edge = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1], [True]))) if len(pairs) else np.zeros(1, int)
-                common = np.repeat(np.diff(edge) >= max(32, len(n) // 8), np.diff(edge))
-                target = part.column("target").to_numpy(zero_copy_only=False).astype(bool)
-                often, place, many = np.unique(pairs[common], return_inverse=True, return_counts=True)
-                often_target = np.bincount(place[target[owner[common]]], minlength=len(often))
+                n, target = np.diff(offsets), part.column("target").to_numpy(zero_copy_only=False).astype(bool)
+                words, order = np.unique(hashes, return_inverse=True)
                 header = {"ids": part.column("id").fill_null(0).to_numpy().tobytes(), "null": np.asarray(part.column("id").is_null()).tobytes(),
-                          "n": n.tobytes(), "pairs": pairs[common].tobytes(), "owner": owner[common].astype(np.uint16).tobytes()}
-                pairs, owner = pairs[~common], owner[~common]
-                bucket, often_bucket = (W.mix(x) % np.uint64(buckets) for x in (pairs, often))
-                order = np.lexsort((owner, bucket))
-                pairs, owner = (pairs | np.where(target[owner], _TARGET, np.uint64(0)))[order], owner[order]
-                cut = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                rows = [k for k in range(buckets) if cut[k + 1] > cut[k] or k == block % buckets or (often_bucket == k).any()]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(rows, pa.int32()), pa.array([block] * len(rows), pa.int64()),
-                    pa.array([np.bincount(owner[cut[k]:cut[k + 1]], minlength=len(n)).astype(np.uint32).tobytes() for k in rows], pa.binary()),
-                    pa.array([_pack(pairs[cut[k]:cut[k + 1]]) for k in rows], pa.binary()),
-                    pa.array([np.stack([often, many.astype(np.uint64), often_target.astype(np.uint64)])[:, often_bucket == k].tobytes() for k in rows], pa.binary()),
-                    pa.array([header if k == block % buckets else None for k in rows], _HEADER)],
-                    names=["bucket", "block", "per_text", "pairs", "often", "header"])
-
-    def answer(table):
-        """Count a bucket's bigrams over all texts; send back each text's sum of loss differences."""
-        model = shared.value
-        rows = list(zip(*(table.column(c).to_pylist() for c in ("per_text", "pairs", "often")), strict=True))
-        owners = [np.frombuffer(r[0], np.uint32) for r in rows]
-        starts = np.concatenate(([0], np.cumsum([len(o) for o in owners])))
-        owner = np.repeat(np.arange(starts[-1]), np.concatenate(owners))
-        pairs = np.concatenate([_unpack(r[1]) for r in rows])
-        often = np.concatenate([np.frombuffer(r[2], np.uint64).reshape(3, -1) for r in rows], axis=1)
-        target, pairs = (pairs & _TARGET) > 0, pairs & ~_TARGET
-        known, place = np.unique(np.concatenate([pairs, often[0]]), return_inverse=True)
-        own, often_place = place[:len(pairs)], place[len(pairs):]
-        counts = np.stack([np.bincount(own, minlength=len(known)) + np.bincount(often_place, often[1].astype(float), len(known)),
-                           np.bincount(own[target], minlength=len(known)) + np.bincount(often_place, often[2].astype(float), len(known))])
-        # a text's repeats of a bigram are neighbours once sorted by text and bigram
-        key = owner * np.int64(len(known)) + own
-        _, back, repeats = np.unique(key, return_inverse=True, return_counts=True)
-        repeats = repeats[back]
-        loss = _difference(model, pairs, counts[0][own] - repeats, counts[1][own] - np.where(target, repeats, 0))
-        sums = np.bincount(owner, loss, starts[-1]).astype(np.float32)
-        answers = np.stack([often[0].view(np.float64), _difference(model, often[0], counts[0][often_place], counts[1][often_place])])
-        widths = np.concatenate(([0], np.cumsum([len(r[2]) // 24 for r in rows])))
-        return pa.table({"block": table.column("block"), "sums": pa.array([sums[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary()),
-                         "often": pa.array([answers[:, a:b].tobytes() for a, b in zip(widths, widths[1:])], pa.binary()), "header": table.column("header")})
-
-    def gather(table):
-        head = next(x for x in table.column("header").to_pylist() if x)
-        n = np.frombuffer(head["n"], np.int64)
-        total = np.sum([np.frombuffer(x, np.float32) for x in table.column("sums").to_pylist()], axis=0, dtype=float)
-        often = np.concatenate([np.frombuffer(x, np.float64).reshape(2, -1) for x in table.column("often").to_pylist()], axis=1)
-        pairs, owner = np.frombuffer(head["pairs"], np.uint64), np.frombuffer(head["owner"], np.uint16)
-        if len(pairs):
-            known = np.ascontiguousarray(often[0]).view(np.uint64)
-            order = np.argsort(known)
-            total = total + np.bincount(owner, often[1][order][np.searchsorted(known[order], pairs)], len(n))
+                          "n": n.tobytes(), "target": target.tobytes(), "order": _pack(order)}
+                yield from _questions(block, words, order, np.repeat(target, n), header, buckets).to_batches()
+
+    def ask_bigrams(table):
+        head, counts, words = _answers(table)
+        known = counts[0] >= LEAST_COUNT
+        number = np.where(known, np.cumsum(known) - 1, known.sum())
+        head |= {"words": _pack(words[known]), "counts": _pack(counts[:, known]), "order": _pack(number[_unpack(head["order"])[0]])}
+        keys, place = np.unique(_bigrams(head)[2], return_inverse=True)
+        target = np.repeat(np.frombuffer(head["target"], bool), np.frombuffer(head["n"], np.int64))
+        return _questions(table.column("block")[0].as_py(), keys, place, target, head, buckets)
+
+    def score(table):
+        head, seen, _ = _answers(table)
+        counts, n = _unpack(head["counts"], 2), np.frombuffer(head["n"], np.int64)
+        before, word, bigrams = _bigrams(head)
+        keys, place = np.unique(bigrams, return_inverse=True)
+        owner = np.repeat(np.arange(len(n)), n)
+        _, back, repeats = np.unique(owner * np.int64(len(keys)) + place, return_inverse=True, return_counts=True)
+        own = repeats[back]
+        losses = []
+        for i, mine in enumerate((own, np.where(np.frombuffer(head["target"], bool)[owner], own, 0))):
+            known = np.append(counts[i], [totals["other"][i], totals["texts"][i]])
+            single = (known[word] + 1) / (totals["words"][i] + totals["vocabulary"] + 2)
+            pair = np.maximum(seen[i][place] - mine, 0)
+            losses.append(-np.log((pair + BACKOFF * single) / (np.maximum(known[before], pair) + BACKOFF)))
+        total = np.bincount(owner, losses[1] - losses[0], len(n))
         return pa.table({"id": pa.array(np.frombuffer(head["ids"], np.int64), mask=np.frombuffer(head["null"], bool)),
                          "n_words": pa.array(n), "score": pa.array(total / np.maximum(n, 1))})
 
-    header = "struct<ids: binary, null: binary, n: binary, pairs: binary, owner: binary>"
-    return (texts.mapInArrow(ask, f"bucket int, block long, per_text binary, pairs binary, often binary, header {header}")
-            .groupBy("bucket").applyInArrow(answer, f"block long, sums binary, often binary, header {header}")
-            .groupBy("block").applyInArrow(gather, "id long, n_words long, score double").withColumnRenamed("id", id_col))
+    questions = f"bucket int, block long, keys binary, counts binary, header {_HEADER_SQL}"
+    return (texts.mapInArrow(ask_words, questions).groupBy("bucket").applyInArrow(_add_up, questions)
+            .groupBy("block").applyInArrow(ask_bigrams, questions).groupBy("bucket").applyInArrow(lambda table: _without_keys(_add_up(table)), questions)
+            .groupBy("block").applyInArrow(score, "id long, n_words long, score double").withColumnRenamed("id", id_col))
 
 
-_HEADER = pa.struct([(c, pa.binary()) for c in ("ids", "null", "n", "pairs", "owner")])
+def _questions(block: int, keys: np.ndarray, place: np.ndarray, target: np.ndarray, header: dict[str, bytes], buckets: int) -> pa.Table:
+    """A row per bucket with the slice's own counts of the bucket's keys; one row also carries the header.
 
-
-def _difference(model: dict[str, np.ndarray], pairs: np.ndarray, seen: np.ndarray, seen_target: np.ndarray) -> np.ndarray:
-    """Target loss less background loss of each bigram, given how often each model has seen it."""
-    before, word = (pairs >> np.uint64(_ID_BITS)).astype(np.int64), (pairs & np.uint64((1 << _ID_BITS) - 1)).astype(np.int64)
-
-    def log_chance(counts: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        single = (counts[word] + 1) / (counts[:-1].sum() + len(counts))
-        return np.log((np.maximum(pair, 0) + BACKOFF * single) / (np.maximum(counts[before], pair) + BACKOFF))
-
-    return log_chance(model["all"], seen) - log_chance(model["target"], seen_target)
+    ``keys`` are sorted hashes and buckets are ranges of them, so answers in the order of buckets fit the keys.
+    """
+    counts = np.stack([np.bincount(place, minlength=len(keys)), np.bincount(place[target], minlength=len(keys))])
+    cut = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
+    short = (keys >> np.uint64(16)).astype(np.int64)  # 48 bits, sent as gaps
+    rows = [k for k in range(buckets) if cut[k + 1] > cut[k] or k == block % buckets]
+    return pa.table([pa.array(rows, pa.int32()), pa.array([block] * len(rows), pa.int64()),
+                     pa.array([_pack(np.diff(short[cut[k]:cut[k + 1]], prepend=0)) for k in rows], pa.binary()),
+                     pa.array([_pack(counts[:, cut[k]:cut[k + 1]]) for k in rows], pa.binary()),
+                     pa.array([header if k == block % buckets else None for k in rows], _HEADER)],
+                    names=["bucket", "block", "keys", "counts", "header"])
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Add up a bucket's counts over all slices, and answer each slice with the sums for its keys."""
+    keys = [np.cumsum(_unpack(k)[0]) for k in table.column("keys").to_pylist()]
+    ends = np.cumsum([0, *map(len, keys)])
+    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.concatenate([_unpack(c, 2) for c in table.column("counts").to_pylist()], axis=1)
+    sums = np.stack([np.bincount(place, c, len(known)).astype(np.int64) for c in counts])
+    return pa.table({"bucket": table.column("bucket"), "block": table.column("block"), "keys": table.column("keys"),
+                     "counts": pa.array([_pack(sums[:, place[a:b]]) for a, b in zip(ends, ends[1:])], pa.binary()),
+                     "header": table.column("header")})
+
+
+def _without_keys(table: pa.Table) -> pa.Table:
+    """Answers for slices that don't need their keys again."""
+    return table.set_column(2, "keys", pa.nulls(len(table), pa.binary()))
+
+
+def _answers(table: pa.Table) -> tuple[dict[str, bytes], np.ndarray, np.ndarray]:
+    """A slice's header, the corpus's counts of its keys in all texts and in target texts, and the keys if they came back."""
+    table = table.sort_by("bucket")
+    counts = np.concatenate([_unpack(c, 2) for c in table.column("counts").to_pylist()], axis=1)
+    keys = [np.cumsum(_unpack(k)[0]) for k in table.column("keys").to_pylist() if k]
+    return next(h for h in table.column("header").to_pylist() if h), counts, np.concatenate(keys) if keys else np.empty(0, np.int64)
+
+
+def _bigrams(head: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of a slice the number of the word before, its own number, and the hash of both.
+
+    Two numbers follow those of the slice's words: for other words, and for the start of a text.
+    """
+    words, n = _unpack(head["words"])[0].view(np.uint64), np.frombuffer(head["n"], np.int64)
+    word = _unpack(head["order"])[0]
+    before = np.concatenate(([0], word[:-1])) if len(word) else word.copy()
+    before[(np.cumsum(n) - n)[n > 0]] = len(words) + 1
+    hashes = np.append(words, np.array([_OTHER, _START], np.uint64))
+    return before, word, W.mix(W.mix(hashes[before]) + hashes[word])
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte, lowest bytes first, without the bytes that are zero in all; this compresses well."""
+    planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + planes[:width].tobytes()
+
+
+def _unpack(data: bytes, rows: int = 1) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1) if len(data) > 1 else np.empty((data[0], 0), np.uint8)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :data[0]] = planes.T
+    return out.view("<i8").reshape(rows, -1)

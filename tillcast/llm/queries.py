@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import similar_texts as texts
-from tillcast.llm import cross_entropy, decontamination, disclosure, importance_sampling, license_scan, source_mixing, toxicity, url_filter, vector_links
+from tillcast.llm import (cross_entropy, decontamination, disclosure, importance_sampling, inner_products, license_scan, source_mixing, toxicity,
+                          url_filter, vector_links)
 from tillcast.llm.tables import read
 
 
@@ -79,3 +80,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     found = license_scan.scan_licenses(read(spark, folder, "documents"))
     return found.select("doc_id", F.array_join(F.array_sort(F.array_distinct("notices.family")), ",").alias("families"),
                         F.size("notices").alias("n_notices"), F.array_min("notices.probability").alias("least_probability"))
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the highest inner products for every hundredth one."""
+    rows = read(spark, folder, "embeddings")
+    return inner_products.top_products(rows, rows.where("vec_id % 100 = 0"), k=10, scale=1024)

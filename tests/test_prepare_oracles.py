@@ -35,7 +35,8 @@ def test_matches_sql_on_odd_rows(spark, data_root, name):
 
 RECORD_JOBS = ["read_score_log", "score_log_cleanup", "best_model_per_series", "model_comparison",
                "append_score_log", "write_forecast_files", "series_quality_report", "run_catalog",
-               "hyperparameter_effects"]
+               "hyperparameter_effects", "saved_forecast_accuracy", "compare_with_trailing", "forecast_overlay",
+               "forecast_blind_spots", "forecast_track_record"]
 
 
 @pytest.mark.parametrize("name", RECORD_JOBS)

@@ -10,6 +10,7 @@ import tempfile
 from tillcast.sources import ledger as L
 from tillcast.sources import params as PS
 from tillcast.sources import score_log as SL
+from tillcast.sources.forecast_files import read_run_folders
 from tillcast.sources.sales_table import apply_batches, read_sales
 from tillcast.sources.tables import CSV_OPTIONS, FEED_SCHEMA, scan_transactions
 
@@ -133,6 +134,48 @@ def test_sales_table_absorbs_repeated_batches(spark):
     assert (got[1].category, got[1].first_ingested_at, got[1].last_ingested_at) == ("deli", TS, later)
 
 
+def test_runs_are_appended_one_by_one(spark):
+    path = tempfile.mkdtemp(prefix="log-test-") + "/log"
+    log = _log(spark)
+    SL.append_by_run(log, path)
+    SL.append_by_run(log.where("run_id = 2"), path)  # a later append keeps all earlier rows
+    assert SL.read_log(spark, path).groupBy("run_id").count().orderBy("run_id").collect() == [(1, 3), (2, 6)]
+
+
+def test_scheduled_runs_add_up_and_restart(spark, tmp_path):
+    from tillcast.plans import forecasts
+    root, start = str(tmp_path / "runs"), dt.date(2024, 1, 1)
+    # A made-up feed: one store sells daily, another only twice; the second run gets one more batch.
+    rows = [(i, f"{start + dt.timedelta(days=i)}", float(i % 7), 1, "deli", None, None, "a", TS) for i in range(40)]
+    rows += [(100, "2024-01-05", 3.0, 2, None, None, None, "a", TS), (101, "2024-01-06", 3.0, 2, None, None, None, "a", TS),
+             (102, "junk", 3.0, 2, None, None, None, "a", TS)]
+    more = [(200, "2024-02-10", 1.0, 1, "deli", None, None, "b", TS)]
+    for name, part in (("one", rows), ("two", rows + more)):
+        _feed(spark, part).write.parquet(f"{tmp_path}/{name}/food_transactions.parquet")
+    first = {r.store_id: r for r in forecasts.run_forecasts(spark, f"{tmp_path}/one", root, 1).collect()}
+    assert (first[1].n_train, first[1].n_test, first[1].status) == (33, 7, "ok") and first[1].mae < 1e-9
+    assert (first[2].n_train, first[2].n_test, first[2].status, first[2].mae) == (0, 2, "no training days", None)
+    for _ in range(2):  # the second call repeats the run
+        second = {r.store_id: r for r in forecasts.run_forecasts(spark, f"{tmp_path}/two", root, 2).collect()}
+        assert second[1].n_train == 34
+        assert sorted((r.run_id, r.store_id) for r in SL.read_log(spark, f"{root}/scores").collect()) == [(1, 1), (2, 1)]
+        assert {r.run_id for r in PS.read_param_documents(spark, f"{root}/params").collect()} == {1, 2}
+        assert read_run_folders(spark, f"{root}/forecasts").groupBy("run_id").count().orderBy("run_id").collect() == [(1, 7), (2, 7)]
+    assert spark.read.parquet(f"{root}/sales").groupBy("load").count().orderBy("load").collect() == [(1, 42), (2, 1)]
+    assert spark.read.parquet(f"{root}/quarantine").where("run_id = 2").select("txn_id").collect() == [(102,)]
+
+
+def test_a_new_plan_replaces_the_last(spark, tmp_path):
+    from tillcast.plans import forecasts
+    start = dt.date(2024, 1, 1)
+    for name, y in (("one", 1.0), ("two", 5.0)):
+        rows = [(i, f"{start + dt.timedelta(days=i)}", y, 1, None, None, None, "a", TS) for i in range(14)]
+        _feed(spark, rows).write.parquet(f"{tmp_path}/{name}/food_transactions.parquet")
+        plan = forecasts.level_forecast(spark, f"{tmp_path}/{name}", f"{tmp_path}/plans")
+        assert plan.count() == 28 and {round(r.yhat, 9) for r in plan.collect()} == {y}
+        assert sorted(forecasts.latest_plan(spark, f"{tmp_path}/plans").collect()) == sorted(plan.collect())
+
+
 def test_streams_go_on_after_a_stop(spark):
     from tillcast.plans import streams
     root, folder = (tempfile.mkdtemp(prefix="stream-test-") for _ in range(2))
@@ -155,6 +198,36 @@ def test_streams_go_on_after_a_stop(spark):
     assert {r.txn_id for r in spark.read.parquet(f"{root}/late").collect()} == {1, 4}
 
 
+def test_days_close_once_and_refresh_forecasts(spark, tmp_path):
+    from tillcast.plans import streams
+    feed, root, start = f"{tmp_path}/feed", f"{tmp_path}/root", dt.datetime(2024, 1, 1)
+
+    def deliver(name, days, store=1, late=0):
+        # Made-up sales at noon, each sent twice; those of store 2 stop early.
+        rows = [(1000 * store + d + late, f"{start + dt.timedelta(days=d):%Y-%m-%d}", float(d % 7), store, None, None, None, name,
+                 start + dt.timedelta(days=d + late, hours=12)) for d in days]
+        _feed(spark, rows + rows).write.parquet(f"{feed}/food_transactions_{name}.parquet")
+
+    def closed():
+        rows = spark.read.parquet(f"{root}/closed").collect()
+        assert len({(r.store_id, r.ds) for r in rows}) == len(rows)  # no day comes twice
+        assert all(r.y == (r.ds - start.date()).days % 7 and r.n_sales == 1 for r in rows)
+        return {store: max((r.ds - start.date()).days for r in rows if r.store_id == store) for store in {r.store_id for r in rows}}
+
+    deliver("a", range(20))
+    deliver("b", range(10), store=2)
+    first = streams.refresh_forecasts(spark, feed, root).collect()
+    assert closed() == {1: 15, 2: 9} and len(first) == 14
+    streams.refresh_forecasts(spark, feed, root)  # nothing new
+    deliver("c", range(20, 30))
+    deliver("d", [3], late=20)  # too late for a closed day
+    week = {(r.store_id, r.step): r for r in streams.refresh_forecasts(spark, feed, root).collect()}
+    assert closed() == {1: 25, 2: 9} and len(week) == 14
+    for step in range(1, 8):
+        assert week[1, step].ds == start.date() + dt.timedelta(days=25 + step) and abs(week[1, step].yhat - (25 + step) % 7) < 1e-9
+        assert week[2, step].closed_ds == start.date() + dt.timedelta(days=9)
+
+
 def test_jobs_ship_the_package_to_workers(data_root, tmp_path):
     """A session started elsewhere, whose workers can't import the package by themselves, runs Python steps."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))

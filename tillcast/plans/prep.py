@@ -32,8 +32,8 @@ def business_daily(spark: SparkSession, base: str) -> DataFrame:
     return S.add_up(daily(spark, base), keys=[])
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a job's table to a fresh folder of the shared checkpoint folder and read it back."""
-    path = work_dir(df.sparkSession, name)
+def saved(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write a job's table to a new folder, `path` or one of the shared checkpoint folder, and read it back."""
+    path = path or work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,6 +16,7 @@ from tillcast.operators import sales as S
 from tillcast.operators import orders as O
 from tillcast.operators import series as R
 from tillcast.operators import splits as SP
+from tillcast.operators.matching import last_before, same
 from tillcast.plans import prep
 from tillcast.session import work_dir
 from tillcast.sources import forecast_files as FF
@@ -44,9 +45,9 @@ def model_comparison(spark: SparkSession, base: str) -> DataFrame:
 
 
 def append_score_log(spark: SparkSession, base: str) -> DataFrame:
-    """Append every run's rows to a fresh log folder (one sub-folder per run), then read it back."""
+    """Append the runs one after another to a fresh log folder, then read it back."""
     path = work_dir(spark, "score-log")
-    SL.append_scores(read_table(spark, base, "score_log"), path)
+    SL.append_by_run(read_table(spark, base, "score_log"), path)
     return SL.read_log(spark, path)
 
 
@@ -79,6 +80,35 @@ def forecast_overlay(spark: SparkSession, base: str) -> DataFrame:
     return FF.forecast_overlay(_latest(spark, base), _actuals(spark, base))
 
 
+def _written(spark, base):
+    """When each run's latest write was made, and the first day it forecasts, per series."""
+    saved = FF.latest_writes(read_table(spark, base, "saved_forecasts"), ("written_at",))
+    return saved.groupBy(*FF.RUN_KEYS).agg(F.max("written_at").alias("written_at"), F.min("ds").alias("first_ds"))
+
+
+def forecast_blind_spots(spark: SparkSession, base: str) -> DataFrame:
+    """Per saved forecast, the sales of earlier days that had not arrived when it was written."""
+    return FF.unseen_sales(_written(spark, base), prep.sales(spark, base))
+
+
+def forecast_track_record(spark: SparkSession, base: str) -> DataFrame:
+    """Per saved forecast, the last parameters and score on record for its model when it was written, and its error."""
+    params = PS.parse_param_summaries(read_table(spark, base, "param_summaries")).where("valid").select("run_id").distinct()
+    times = read_table(spark, base, "param_summaries").select("run_id", SL.normalize_label("model").alias("model"), "written_at")
+    documents = times.join(params, "run_id").select("model", F.col("written_at").alias("params_written_at"), F.col("run_id").alias("params_run_id"))
+    log = read_score_log(spark, base)
+    models = log.select("run_id", "model").union(times.select("run_id", "model")).groupBy("run_id").agg(F.min("model").alias("model"))
+    scores = log.where("mae IS NOT NULL").select("model", *K, F.col("logged_at").alias("score_logged_at"), F.col("run_id").alias("score_run_id"),
+                                                 F.col("mae").alias("score_mae"))
+    errors = saved_forecast_accuracy(spark, base).select(*[F.col(c).alias(f"_{c}") for c in FF.RUN_KEYS], "mae")
+    runs = _written(spark, base).join(models, "run_id", "left").join(errors, same(FF.RUN_KEYS, [f"_{c}" for c in FF.RUN_KEYS]), "left").select(
+        *FF.RUN_KEYS, "written_at", "model", "mae")
+    found = last_before(runs, "written_at", documents, "params_written_at", ["model"], ["params_run_id"], "params")
+    found = last_before(found, "written_at", scores, "score_logged_at", ["model", *K], ["score_run_id", "score_mae"], "score")
+    return found.select(*FF.RUN_KEYS, "written_at", "model", "params.params_run_id", "params.params_written_at", "score.score_run_id",
+                        "score.score_logged_at", "score.score_mae", "mae")
+
+
 # --------------------------------------------------------------- parameters
 def parse_param_summaries(spark: SparkSession, base: str) -> DataFrame:
     return PS.parse_param_summaries(read_table(spark, base, "param_summaries"))

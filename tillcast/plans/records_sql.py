@@ -86,3 +86,64 @@ FROM latest l JOIN params p ON l.run_id = p.run_id
 JOIN sizes s ON l.store_id IS NOT DISTINCT FROM s.store_id AND l.category IS NOT DISTINCT FROM s.category
 WHERE isfinite(mae) AND mean_y > 0 AND value IS NOT NULL
 GROUP BY ALL"""
+
+
+_LATEST_FORECASTS = f"""latest_rows AS (
+  SELECT run_id, store_id, category, ds, CAST(transaction_amount AS DOUBLE) AS yhat, written_at
+  FROM saved_forecasts s WHERE written_at = (SELECT max(written_at) FROM saved_forecasts t WHERE t.run_id = s.run_id)),
+business AS (SELECT min(ds) AS a, max(ds) AS b FROM daily),
+actuals AS (
+  SELECT store_id, category, ds, y FROM dense
+  UNION ALL SELECT NULL, NULL, d.ds, coalesce((SELECT sum(y) FROM daily WHERE daily.ds = d.ds), 0)
+  FROM (SELECT CAST(unnest(generate_series(CAST(a AS TIMESTAMP), CAST(b AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS ds FROM business) d)"""
+
+_ERRORS = """count(y) AS n, avg(abs(y - yhat)) AS mae,
+  CASE WHEN count(*) FILTER (WHERE y = 0 AND yhat = 0) = 0 THEN
+    100 * median(CASE WHEN y <> 0 THEN abs(y - yhat) / abs(y) WHEN y = 0 THEN CAST('Infinity' AS DOUBLE) END) END AS mdape"""
+
+SAVED_FORECAST_ACCURACY_SQL = f"""WITH {SALES_CTE}, {_LATEST_FORECASTS}
+SELECT run_id, store_id, category, CAST(n_forecast AS INTEGER) AS n_forecast, CAST(n AS INTEGER) AS n_actual, mae, mdape
+FROM (SELECT run_id, f.store_id, f.category, count(*) AS n_forecast, {_ERRORS}
+  FROM latest_rows f LEFT JOIN actuals a ON a.store_id IS NOT DISTINCT FROM f.store_id
+    AND a.category IS NOT DISTINCT FROM f.category AND a.ds = f.ds GROUP BY ALL)"""
+
+COMPARE_WITH_TRAILING_SQL = f"""WITH {SALES_CTE}, {_LATEST_FORECASTS},
+f AS (SELECT *, count(*) OVER (PARTITION BY run_id, store_id, category) AS h FROM latest_rows)
+SELECT run_id, store_id, category, CAST(n AS INTEGER) AS n_pairs, mae AS mae_trailing, mdape AS mdape_trailing
+FROM (SELECT run_id, f.store_id, f.category, {_ERRORS}
+  FROM f LEFT JOIN actuals a ON a.store_id IS NOT DISTINCT FROM f.store_id
+    AND a.category IS NOT DISTINCT FROM f.category AND a.ds = f.ds - CAST(h AS INTEGER) GROUP BY ALL)"""
+
+FORECAST_OVERLAY_SQL = f"""WITH {SALES_CTE}, {_LATEST_FORECASTS},
+firsts AS (SELECT run_id, store_id, category, min(ds) AS f FROM latest_rows GROUP BY ALL)
+SELECT run_id, store_id, category, ds, 'forecast' AS segment, yhat AS value FROM latest_rows
+UNION ALL SELECT run_id, f.store_id, f.category, f.ds, 'actual', y FROM latest_rows f
+  JOIN actuals a ON a.store_id IS NOT DISTINCT FROM f.store_id AND a.category IS NOT DISTINCT FROM f.category AND a.ds = f.ds
+UNION ALL SELECT run_id, f.store_id, f.category, a.ds, 'history', y FROM firsts f
+  JOIN actuals a ON a.store_id IS NOT DISTINCT FROM f.store_id AND a.category IS NOT DISTINCT FROM f.category
+    AND a.ds >= f.f - 30 AND a.ds < f.f"""
+
+FORECAST_BLIND_SPOTS_SQL = f"""WITH {SALES_CTE}, {_LATEST_FORECASTS},
+f AS (SELECT run_id, store_id, category, max(written_at) AS written_at, min(ds) AS first_ds FROM latest_rows GROUP BY ALL)
+SELECT run_id, f.store_id, f.category, written_at, first_ds, count(s.txn_id) AS n_unseen,
+  coalesce(sum(s.transaction_amount), 0) AS amount_unseen, count(DISTINCT s.sale_date) AS n_days, min(s.sale_date) AS oldest_ds
+FROM f LEFT JOIN sales s ON s.sale_date < first_ds AND s.ingested_at > written_at
+  AND ((f.store_id IS NULL AND f.category IS NULL)
+       OR (s.store_id IS NOT DISTINCT FROM f.store_id AND s.category IS NOT DISTINCT FROM f.category))
+GROUP BY ALL"""
+
+FORECAST_TRACK_RECORD_SQL = f"""WITH {SALES_CTE}, {_RUNS}, errors AS ({SAVED_FORECAST_ACCURACY_SQL}),
+models AS (SELECT run_id, min(model) AS model FROM (SELECT run_id, model FROM clean UNION ALL SELECT run_id, model FROM docs) GROUP BY run_id),
+f AS (SELECT e.run_id, e.store_id, e.category, e.mae, m.model,
+        (SELECT max(written_at) FROM saved_forecasts s WHERE s.run_id = e.run_id) AS written_at
+      FROM errors e LEFT JOIN models m USING (run_id)),
+documents AS (SELECT DISTINCT p.run_id, p.written_at AS made, d.model FROM param_summaries p JOIN docs d USING (run_id) WHERE doc IS NOT NULL),
+p AS (SELECT f.run_id, f.store_id, f.category, max({{'a': made, 'b': d.run_id}}) AS p
+      FROM f JOIN documents d ON d.model = f.model AND made <= f.written_at GROUP BY ALL),
+s AS (SELECT f.run_id, f.store_id, f.category, max({{'a': logged_at, 'b': c.run_id, 'c': c.mae}}) AS s
+      FROM f JOIN clean c ON c.model = f.model AND logged_at <= f.written_at AND c.mae IS NOT NULL
+        AND c.store_id IS NOT DISTINCT FROM f.store_id AND c.category IS NOT DISTINCT FROM f.category GROUP BY ALL)
+SELECT f.run_id, f.store_id, f.category, f.written_at, f.model, p.p.b AS params_run_id, p.p.a AS params_written_at,
+  s.s.b AS score_run_id, s.s.a AS score_logged_at, s.s.c AS score_mae, f.mae
+FROM f LEFT JOIN p ON p.run_id = f.run_id AND p.store_id IS NOT DISTINCT FROM f.store_id AND p.category IS NOT DISTINCT FROM f.category
+LEFT JOIN s ON s.run_id = f.run_id AND s.store_id IS NOT DISTINCT FROM f.store_id AND s.category IS NOT DISTINCT FROM f.category"""

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast import SERIES_KEYS as K
+from tillcast.operators.matching import same
+from tillcast.operators.series import dense_series
+from tillcast.operators.smoothing import smoothing_next
 from tillcast.session import ship_package, work_dir
 from tillcast.streaming import daily as SD
 
@@ -32,12 +35,14 @@ def maintain_on_time_totals(spark: SparkSession, base: str, root: str) -> DataFr
 
     Rows that arrive later go to `root`/late.  A sale counts as on time if any copy of it was, so
     its first arrival decides, in whatever order a batch holds the copies.  A day's on-time totals
-    are final once the feed has passed those two days.
+    are final once the feed has passed those two days; it is then added to `root`/closed, once.
     """
     every = maintain_daily_totals(spark, base, root).withColumnRenamed("n_sales", "n_all")
     rows = SD.dated_rows(SD.read_feed_stream(spark, base))
     SD.set_aside(rows.where(~SD.is_on_time()), f"{root}/late", f"{root}/checkpoints/late")
     SD.maintain_days(SD.daily_aggregates(rows.where(SD.is_on_time())), f"{root}/on_time", f"{root}/checkpoints/on_time")
+    whole = SD.dated_rows(SD.read_feed_stream(spark, base, files_per_batch=None))
+    SD.follow_closed_days(SD.closed_days(whole), f"{root}/closed", f"{root}/checkpoints/closed")
     on_time = SD.read_days(spark, f"{root}/on_time").select(
         *SD.DAY_KEYS, F.col("y").alias("y_on_time"), F.col("n_sales").alias("n_on_time"))
     days = every.select(*SD.DAY_KEYS, "n_all").unionByName(on_time, allowMissingColumns=True)
@@ -51,6 +56,35 @@ def streaming_on_time_totals(spark: SparkSession, base: str) -> DataFrame:
     return maintain_on_time_totals(spark, base, work_dir(spark, "stream-on-time"))
 
 
+def refresh_forecasts(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Take in what is new in the feed and forecast the week after its last closed day for every series with one.
+
+    A series is refitted on all its closed days whenever one more of them closes; others keep their
+    forecast.  `root` holds the closed days, all forecasts and the checkpoint; call again with the same
+    one to go on.  Returns the latest forecast of each series: closed_ds, ds, step and yhat.
+    """
+    ship_package(spark)
+
+    def refit(closed: DataFrame, batch_id: int) -> None:
+        days = spark.read.parquet(f"{root}/closed").where(F.col("batch") <= batch_id)
+        touched = closed.select(*[F.col(k).alias(f"_{k}") for k in K]).distinct()
+        series = days.join(touched, same(K, [f"_{k}" for k in K]), "left_semi").select(*K, "ds", "y")
+        week = smoothing_next(dense_series(series))
+        week.select(*K, F.date_sub("ds", F.col("step")).alias("closed_ds"), "ds", "step", "yhat").write.mode("overwrite").parquet(
+            f"{root}/forecasts/batch={batch_id}")
+
+    rows = SD.dated_rows(SD.read_feed_stream(spark, base, files_per_batch=None))
+    SD.follow_closed_days(SD.closed_days(rows), f"{root}/closed", f"{root}/checkpoints/closed", refit)
+    forecasts = spark.read.parquet(f"{root}/forecasts")
+    latest = forecasts.groupBy(*K).agg(F.max("batch").alias("last"), F.collect_list(F.struct("batch", "closed_ds", "ds", "step", "yhat")).alias("all"))
+    return latest.select(*K, F.explode(F.filter("all", lambda f: f["batch"] == F.col("last"))).alias("f")).select(
+        *K, "f.closed_ds", "f.ds", "f.step", "f.yhat")
+
+
+def streaming_forecast_refresh(spark: SparkSession, base: str) -> DataFrame:
+    return refresh_forecasts(spark, base, work_dir(spark, "stream-forecasts"))
+
+
 def streaming_rolling_week_totals(spark: SparkSession, base: str) -> DataFrame:
     """Trailing seven-day totals on every day of each series, from the streamed daily totals."""
     daily = streaming_daily_totals(spark, base)

@@ -11,8 +11,11 @@ The ids seen so far grow with the feed, so the state lives in RocksDB, on disk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast import SERIES_KEYS
 from tillcast.operators.sales import prepare_feed
@@ -24,11 +27,14 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def read_feed_stream(spark: SparkSession, folder: str, name: str = "food_transactions",
-                     files_per_batch: int = 1) -> DataFrame:
-    """Stream the feed's parquet files (`name`.parquet and any later parts) from `folder`."""
+                     files_per_batch: int | None = 1) -> DataFrame:
+    """Stream the feed's parquet files (`name`.parquet and any later parts) from `folder`.
+
+    A batch holds `files_per_batch` files, or with None all that are there.
+    """
     pattern = f"{folder.rstrip('/')}/{name}*.parque[t]*"
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .option("basePath", folder).parquet(pattern))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(FEED_SCHEMA).options(**limit, basePath=folder).parquet(pattern)
 
 
 def dated_rows(feed: DataFrame) -> DataFrame:
@@ -58,12 +64,47 @@ def maintain_days(stream: DataFrame, table: str, checkpoint: str) -> None:
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    spark = stream.sparkSession
+    _run(stream.writeStream.outputMode("update").foreachBatch(write_batch), stream.sparkSession, checkpoint)
+
+
+def closed_days(rows: DataFrame, grace_days: int = 2) -> DataFrame:
+    """Totals per series and day of the sales that arrived in time, each day once, when it is closed.
+
+    A day closes when the feed holds sales of a day more than `grace_days` later; the last days of a
+    feed stay open.  A closed day takes no more sales, so a batch must hold none that arrived before
+    those of earlier batches.  Read all files there are in one batch, as their order is not kept.  `closes` is the moment until which sales counted.  Ids of closed days are
+    forgotten, so the state holds a few days however long the feed runs.  Sales dated after they
+    arrived are left out, as one mistyped year would close everything.
+    """
+    on_time = rows.where(is_on_time(grace_days) & (F.to_date("ingested_at") >= F.col("ds")))
+    timed = on_time.withColumn("closes", F.date_add("ds", grace_days + 1).cast("timestamp"))
+    counted = timed.withWatermark("closes", f"{grace_days + 2} days").dropDuplicatesWithinWatermark(["txn_id"])
+    return counted.groupBy(*SERIES_KEYS, "closes").agg(
+        F.coalesce(F.sum("transaction_amount"), F.lit(0.0)).alias("y"), F.count(F.lit(1)).alias("n_sales")).select(
+        *SERIES_KEYS, F.date_sub(F.to_date("closes"), grace_days + 1).alias("ds"), "y", "n_sales")
+
+
+def follow_closed_days(stream: DataFrame, table: str, checkpoint: str,
+                       then: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Add newly closed days to a table, a folder per micro-batch, and call `then` with them and the batch's number.
+
+    A batch repeated after a restart has the same number and days, so `then` should replace what it wrote under it.
+    """
+    def write_batch(closed: DataFrame, batch_id: int) -> None:
+        path = f"{table}/batch={batch_id}"
+        closed.write.mode("overwrite").parquet(path)
+        if then:
+            then(closed.sparkSession.read.schema(closed.schema).parquet(path), batch_id)
+
+    _run(stream.writeStream.outputMode("append").foreachBatch(write_batch), stream.sparkSession, checkpoint)
+
+
+def _run(writer: DataStreamWriter, spark: SparkSession, checkpoint: str) -> None:
+    """Run a stream over everything available now, with its state on disk."""
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ROCKSDB)
     try:  # a query keeps the settings it started with
-        query = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
-                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
         spark.conf.set(STATE_STORE, before)
     query.awaitTermination()

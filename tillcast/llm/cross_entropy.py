@@ -4,7 +4,8 @@ Both models are word bigram models over one vocabulary, the words that the corpu
 fall back on single words.  The score is the mean difference of their losses per word: the
 lower, the closer a text is to the target.  Slices of texts ask for the counts they need, first
 of their words, then of their bigrams.  Each question goes to the bucket of its hash, where the
-whole corpus is counted, so no machine ever holds the vocabulary.
+whole corpus is counted, so no machine ever holds the vocabulary.  An answer tells what the other
+slices hold, which is nothing for most bigrams and so takes little room.
 """
 
 from __future__ import annotations
@@ -24,51 +25,32 @@ LEAST_COUNT = 3
 #: Words of evidence that the single-word model counts for in the bigram model.
 BACKOFF = 20.0
 
+#: Bytes of text in a slice.  Larger ones ask fewer questions and take more memory.
+SLICE = 8 << 20
+
 #: Stand for the hashes of all other words and of the start of a text.
 _OTHER, _START = 1, 2
-_HEADER = pa.struct([(c, pa.binary()) for c in ("ids", "null", "n", "target", "order", "words", "counts")])
+_HEADER = pa.struct([(c, pa.binary()) for c in ("ids", "null", "n", "target", "order", "words", "counts", "totals")])
 _HEADER_SQL = f"struct<{', '.join(f'`{f.name}`: binary' for f in _HEADER)}>"
 
 
-def corpus_totals(texts: DataFrame) -> dict[str, np.ndarray]:
-    """Totals over all texts and over target texts: ``words``, ``other`` words, and ``texts``; and the ``vocabulary``'s size."""
-    def count(batches):
-        for batch in batches:
-            for part in W.text_slices(batch, "text"):
-                hashes, offsets = W.hash_words(part.column("text"))
-                target = part.column("target").to_numpy(zero_copy_only=False).astype(bool)
-                words, place = np.unique(hashes, return_inverse=True)
-                wanted = np.bincount(place[np.repeat(target, np.diff(offsets))], minlength=len(words))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.append(words.view(np.int64), 0)), pa.array(np.append(np.zeros(len(words), bool), True)),
-                    pa.array(np.append(np.bincount(place, minlength=len(words)), part.num_rows)), pa.array(np.append(wanted, target.sum()))],
-                    names=["word", "start", "all", "target"])
-
-    counted = (texts.mapInArrow(count, "word long, start boolean, all long, target long").groupBy("word", "start")
-               .agg(F.sum("all").alias("all"), F.sum("target").alias("target")))
-    which = {"words": ~F.col("start"), "other": ~F.col("start") & (F.col("all") < LEAST_COUNT), "texts": F.col("start")}
-    row = counted.agg(F.count_if(~F.col("start") & (F.col("all") >= LEAST_COUNT)).alias("vocabulary"),
-                      *[F.coalesce(F.sum(F.when(rows, F.col(c))), F.lit(0)).alias(f"{name}_{c}") for name, rows in which.items() for c in ("all", "target")]).first()
-    return {name: np.array([row[f"{name}_all"], row[f"{name}_target"]], float) for name in which} | {"vocabulary": np.array(row.vocabulary)}
-
-
 def score_texts(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: id, ``n_words`` and ``score``, the target loss less the background loss per word.
 
     ``target_ids`` has one column with the ids of the target texts; the background is all texts.  A
-    text's own bigrams don't count as evidence for it.  Texts without words, nulls included, score 0.
+    text's own words and bigrams don't count as evidence for it.  Texts without words, nulls included, score 0.
     """
     spark = docs.sparkSession
     ship_package(spark)
     wanted = small(keep(target_ids.toDF("_target").where("_target IS NOT NULL").distinct()))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = texts.join(wanted, texts.id == wanted["_target"], "left").select("id", "text", F.col("_target").isNotNull().alias("target"))
-    totals, buckets = corpus_totals(texts), 2 * partitions(spark)
+    buckets = 2 * partitions(spark)
 
     def ask_words(batches):
         number = 0
         for batch in batches:
-            for part in W.text_slices(batch, "text"):
+            for part in W.text_slices(batch, "text", SLICE):
                 block = (TaskContext.get().partitionId() << 32) + number
                 number += 1
                 hashes, offsets = W.hash_words(part.column("text"))
@@ -76,67 +58,101 @@ def score_texts(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id",
                 words, order = np.unique(hashes, return_inverse=True)
                 header = {"ids": part.column("id").fill_null(0).to_numpy().tobytes(), "null": np.asarray(part.column("id").is_null()).tobytes(),
                           "n": n.tobytes(), "target": target.tobytes(), "order": _pack(order)}
-                yield from _questions(block, words, order, np.repeat(target, n), header, buckets).to_batches()
+                texts = np.array([part.num_rows, target.sum()], np.int64).tobytes()
+                yield from _questions(block, words, order, np.repeat(target, n), header, buckets, texts).to_batches()
 
     def ask_bigrams(table):
         head, counts, words = _answers(table)
+        order = _unpack(head["order"])[0]
+        target = np.repeat(np.frombuffer(head["target"], bool), np.frombuffer(head["n"], np.int64))
+        counts += _count(order, target, len(words))
+        totals = np.stack([np.frombuffer(t, np.int64) for t in table.column("totals").to_pylist()])
         known = counts[0] >= LEAST_COUNT
         number = np.where(known, np.cumsum(known) - 1, known.sum())
-        head |= {"words": _pack(words[known]), "counts": _pack(counts[:, known]), "order": _pack(number[_unpack(head["order"])[0]])}
+        head |= {"words": _pack(words[known]), "counts": _pack(counts[:, known]), "order": _pack(number[order]),
+                 "totals": np.append(totals[:, :5].sum(axis=0), totals[0, 5:]).tobytes()}
         keys, place = np.unique(_bigrams(head)[2], return_inverse=True)
-        target = np.repeat(np.frombuffer(head["target"], bool), np.frombuffer(head["n"], np.int64))
         return _questions(table.column("block")[0].as_py(), keys, place, target, head, buckets)
 
     def score(table):
         head, seen, _ = _answers(table)
         counts, n = _unpack(head["counts"], 2), np.frombuffer(head["n"], np.int64)
+        totals = np.frombuffer(head["totals"], np.int64)
+        words, other, vocabulary, texts = totals[:2], totals[2:4], totals[4], totals[5:]
         before, word, bigrams = _bigrams(head)
         keys, place = np.unique(bigrams, return_inverse=True)
-        owner = np.repeat(np.arange(len(n)), n)
-        _, back, repeats = np.unique(owner * np.int64(len(keys)) + place, return_inverse=True, return_counts=True)
-        own = repeats[back]
+        owner, size = np.repeat(np.arange(len(n)), n), counts.shape[1] + 2
+        member = np.frombuffer(head["target"], bool)[owner]
+        seen += _count(place, member, len(keys))
+        own_pair = _repeats(owner * np.int64(len(keys)) + place)
+        own_word = _repeats(owner * np.int64(size) + word)
+        follows = before < size - 1  # the word before is the previous one, unless the text starts here
+        own_before = np.where(follows, np.roll(own_word, 1), 1)
         losses = []
-        for i, mine in enumerate((own, np.where(np.frombuffer(head["target"], bool)[owner], own, 0))):
-            known = np.append(counts[i], [totals["other"][i], totals["texts"][i]])
-            single = (known[word] + 1) / (totals["words"][i] + totals["vocabulary"] + 2)
-            pair = np.maximum(seen[i][place] - mine, 0)
-            losses.append(-np.log((pair + BACKOFF * single) / (np.maximum(known[before], pair) + BACKOFF)))
+        for i, mine in enumerate((np.ones(len(owner), np.int64), member.astype(np.int64))):
+            known = np.append(counts[i], [other[i], texts[i]])
+            single = (known[word] - mine * own_word + 1) / (words[i] - mine * n[owner] + vocabulary + 2)
+            pair = seen[i][place] - mine * own_pair
+            losses.append(-np.log((pair + BACKOFF * single) / (np.maximum(known[before] - mine * own_before, pair) + BACKOFF)))
         total = np.bincount(owner, losses[1] - losses[0], len(n))
         return pa.table({"id": pa.array(np.frombuffer(head["ids"], np.int64), mask=np.frombuffer(head["null"], bool)),
                          "n_words": pa.array(n), "score": pa.array(total / np.maximum(n, 1))})
 
-    questions = f"bucket int, block long, keys binary, counts binary, header {_HEADER_SQL}"
+    questions = f"bucket int, block long, keys binary, counts binary, totals binary, header {_HEADER_SQL}"
     return (texts.mapInArrow(ask_words, questions).groupBy("bucket").applyInArrow(_add_up, questions)
             .groupBy("block").applyInArrow(ask_bigrams, questions).groupBy("bucket").applyInArrow(lambda table: _without_keys(_add_up(table)), questions)
             .groupBy("block").applyInArrow(score, "id long, n_words long, score double").withColumnRenamed("id", id_col))
 
 
-def _questions(block: int, keys: np.ndarray, place: np.ndarray, target: np.ndarray, header: dict[str, bytes], buckets: int) -> pa.Table:
+def _count(place: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
+    """How often each of ``size`` keys occurs in a slice, in all texts and in target texts."""
+    return np.stack([np.bincount(place, minlength=size), np.bincount(place[target], minlength=size)])
+
+
+def _repeats(codes: np.ndarray) -> np.ndarray:
+    """For each code, how often it occurs."""
+    _, place, times = np.unique(codes, return_inverse=True, return_counts=True)
+    return times[place]
+
+
+def _questions(block: int, keys: np.ndarray, place: np.ndarray, target: np.ndarray, header: dict[str, bytes], buckets: int,
+               texts: bytes | None = None) -> pa.Table:
     """A row per bucket with the slice's own counts of the bucket's keys; one row also carries the header.
 
     ``keys`` are sorted hashes and buckets are ranges of them, so answers in the order of buckets fit the keys.
+    With ``texts``, the slice's numbers of texts and target texts, every bucket is asked for its totals too.
     """
-    counts = np.stack([np.bincount(place, minlength=len(keys)), np.bincount(place[target], minlength=len(keys))])
+    counts = _count(place, target, len(keys))
     cut = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
     short = (keys >> np.uint64(16)).astype(np.int64)  # 48 bits, sent as gaps
-    rows = [k for k in range(buckets) if cut[k + 1] > cut[k] or k == block % buckets]
+    rows = [k for k in range(buckets) if texts or cut[k + 1] > cut[k] or k == block % buckets]
     return pa.table([pa.array(rows, pa.int32()), pa.array([block] * len(rows), pa.int64()),
                      pa.array([_pack(np.diff(short[cut[k]:cut[k + 1]], prepend=0)) for k in rows], pa.binary()),
-                     pa.array([_pack(counts[:, cut[k]:cut[k + 1]]) for k in rows], pa.binary()),
+                     pa.array([_pack(counts[:, cut[k]:cut[k + 1]]) for k in rows], pa.binary()), pa.array([texts] * len(rows), pa.binary()),
                      pa.array([header if k == block % buckets else None for k in rows], _HEADER)],
-                    names=["bucket", "block", "keys", "counts", "header"])
+                    names=["bucket", "block", "keys", "counts", "totals", "header"])
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """Add up a bucket's counts over all slices, and answer each slice with the sums for its keys."""
+    """Add up a bucket's counts over all slices, and answer each slice with what the others hold of its keys.
+
+    Where slices sent their numbers of texts, the answers hold totals, each for all texts and target
+    texts: the bucket's words, those outside the vocabulary, the vocabulary's size, and all texts.
+    """
     keys = [np.cumsum(_unpack(k)[0]) for k in table.column("keys").to_pylist()]
     ends = np.cumsum([0, *map(len, keys)])
     known, place = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.concatenate([_unpack(c, 2) for c in table.column("counts").to_pylist()], axis=1)
     sums = np.stack([np.bincount(place, c, len(known)).astype(np.int64) for c in counts])
+    texts, totals = table.column("totals"), None
+    if not texts.null_count:
+        rare = sums[0] < LEAST_COUNT
+        totals = np.concatenate([sums.sum(axis=1), sums[:, rare].sum(axis=1), [(~rare).sum()],
+                                 np.sum([np.frombuffer(t, np.int64) for t in texts.to_pylist()], axis=0)]).astype(np.int64).tobytes()
+    others = sums[:, place] - counts
     return pa.table({"bucket": table.column("bucket"), "block": table.column("block"), "keys": table.column("keys"),
-                     "counts": pa.array([_pack(sums[:, place[a:b]]) for a, b in zip(ends, ends[1:])], pa.binary()),
-                     "header": table.column("header")})
+                     "counts": pa.array([_pack(others[:, a:b]) for a, b in zip(ends, ends[1:])], pa.binary()),
+                     "totals": pa.array([totals] * len(table), pa.binary()), "header": table.column("header")})
 
 
 def _without_keys(table: pa.Table) -> pa.Table:
@@ -145,7 +161,7 @@ def _without_keys(table: pa.Table) -> pa.Table:
 
 
 def _answers(table: pa.Table) -> tuple[dict[str, bytes], np.ndarray, np.ndarray]:
-    """A slice's header, the corpus's counts of its keys in all texts and in target texts, and the keys if they came back."""
+    """A slice's header, the other slices' counts of its keys in all texts and in target texts, and the keys if they came back."""
     table = table.sort_by("bucket")
     counts = np.concatenate([_unpack(c, 2) for c in table.column("counts").to_pylist()], axis=1)
     keys = [np.cumsum(_unpack(k)[0]) for k in table.column("keys").to_pylist() if k]

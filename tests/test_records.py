@@ -86,6 +86,15 @@ def test_ledger_lines(spark):
     assert bad == {6: "bad_amount", 7: "bad_date", 8: "field_count", 10: "field_count"}
 
 
+def test_ledger_quotes(spark):
+    # Made-up ledger lines with unpaired, empty and very many quotes.
+    lines = ["date,transaction_amount", '3/1/2023,"1,234.50"', '"3/1/2023","5"', '3/1/2023,""', '3/1/2023,5"', '3/1/2023,"1,2',
+             "3/1/2023," + '"' * 40_000 + "7", "3/1/2023," + '"x,"' * 40_000]
+    df = spark.createDataFrame([("f.csv", i, t) for i, t in enumerate(lines)], "file_name STRING, line_no INT, line STRING")
+    assert {r.line_no: r.transaction_amount for r in L.parse_ledger_lines(df).collect()} == {1: 1234.5, 2: 5, 3: None, 6: 7}
+    assert {r.line_no: r.reason for r in L.ledger_quarantine(df).collect()} == {4: "field_count", 5: "bad_date", 7: "bad_amount"}
+
+
 def test_odd_param_documents(spark):
     # Made-up documents: text after the object, NaN inside and as a text, numbers and texts like numbers.
     docs = ['{"a": 1} {"b"', '{"missing": "NaN", "notes": "holds x: NaN, y", "rate": 0.0001, "size": "1.50"}',

@@ -36,6 +36,15 @@ def type_feed(feed: DataFrame) -> DataFrame:
     )
 
 
+def dated(rows: DataFrame) -> DataFrame:
+    """The typed rows that have a sale date.
+
+    A plain filter would be moved below the parse and repeat it, without sharing its steps; exploding
+    a list without nulls parses every date once.
+    """
+    return rows.withColumn("sale_date", F.explode(F.array_compact(F.array("sale_date"))))
+
+
 def prepare_feed(feed: DataFrame) -> DataFrame:
     """Type each delivered row and clean its category."""
     return type_feed(feed).withColumn("category", clean_category("category"))
@@ -61,7 +70,7 @@ def clean_sales(feed: DataFrame) -> DataFrame:
     Columns: txn_id, sale_date, transaction_amount, store_id, category, channel,
     first_ingested_at, last_ingested_at, n_copies.
     """
-    rows = type_feed(feed).where(F.col("sale_date").isNotNull())
+    rows = dated(type_feed(feed))
     return collapse_copies(rows).withColumn("category", clean_category("category"))
 
 
@@ -108,7 +117,7 @@ def feed_daily_totals(feed: DataFrame) -> DataFrame:
     Sales are summed by category as keyed; only those few totals have their categories cleaned
     and are summed again, so no single sale passes through Python.
     """
-    sales = type_feed(feed).where(F.col("sale_date").isNotNull()).select(
+    sales = dated(type_feed(feed)).select(
         "txn_id", "sale_date", "transaction_amount", *SERIES_KEYS).distinct()
     return add_up(daily_totals(sales).withColumn("category", clean_category("category")))
 
@@ -181,6 +190,6 @@ def approx_distinct_sales(feed: DataFrame, log2_kept: int = 16) -> DataFrame:
     A theta sketch keeps up to 2**log2_kept hashes of transaction ids per group.  Smaller groups
     are counted exactly, larger ones with a standard error of about 0.4%.  Copies hash alike.
     """
-    return (feed.where(F.col("sale_date").isNotNull())
+    return (dated(feed)
             .groupBy("store_id", F.trunc("sale_date", "month").alias("month"))
             .agg(F.theta_sketch_estimate(F.theta_sketch_agg("txn_id", log2_kept)).alias("approx_sales")))

@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import parse_mixed_dates
 
-# Split on commas that are followed by an even number of double quotes.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: Marks commas between fields; ledgers hold no such character.
+BREAK = "\x1f"
 NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
 def _fields(text):
-    return F.transform(F.split(text, FIELD_SPLIT, -1), lambda x: F.regexp_replace(x, '"', ""))
+    """The text's fields without their quotes.
+
+    Pieces between quotes are outside and inside a quoted part in turn; only commas outside part
+    fields.  If the quotes don't pair up, the last one opens no quoted part, so pieces are counted from the end.
+    """
+    backwards = F.reverse(F.split(text, '"', -1))
+    marked = F.transform(backwards, lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", BREAK)).otherwise(piece))
+    return F.split(F.array_join(F.reverse(marked), ""), BREAK, -1)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

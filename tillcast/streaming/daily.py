@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast import SERIES_KEYS
-from tillcast.operators.sales import prepare_feed
+from tillcast.operators.sales import dated, prepare_feed
 from tillcast.sources.tables import FEED_SCHEMA
 
 DAY_KEYS = [*SERIES_KEYS, "ds"]
@@ -39,7 +39,7 @@ def read_feed_stream(spark: SparkSession, folder: str, name: str = "food_transac
 
 def dated_rows(feed: DataFrame) -> DataFrame:
     """Cleaned feed rows with a valid sale date `ds`."""
-    return prepare_feed(feed).where(F.col("sale_date").isNotNull()).withColumn("ds", F.col("sale_date"))
+    return dated(prepare_feed(feed)).withColumn("ds", F.col("sale_date"))
 
 
 def undated_rows(feed: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ LEAST_COUNT = 3
 BACKOFF = 20.0
 
 #: Bytes of text in a slice.  Larger ones ask fewer questions and take more memory.
-SLICE = 8 << 20
+SLICE = 16 << 20
 
 #: Stand for the hashes of all other words and of the start of a text.
 _OTHER, _START = 1, 2
@@ -68,8 +68,10 @@ def score_texts(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id",
         counts += _count(order, target, len(words))
         totals = np.stack([np.frombuffer(t, np.int64) for t in table.column("totals").to_pylist()])
         known = counts[0] >= LEAST_COUNT
-        number = np.where(known, np.cumsum(known) - 1, known.sum())
-        head |= {"words": _pack(words[known]), "counts": _pack(counts[:, known]), "order": _pack(number[order]),
+        common = np.flatnonzero(known)[np.argsort(-np.bincount(order, minlength=len(words))[known], kind="stable")]
+        number = np.full(len(words), len(common))
+        number[common] = np.arange(len(common))  # small numbers for frequent words take little room
+        head |= {"words": _pack(words[common]), "counts": _pack(counts[:, common]), "order": _pack(number[order]),
                  "totals": np.append(totals[:, :5].sum(axis=0), totals[0, 5:]).tobytes()}
         keys, place = np.unique(_bigrams(head)[2], return_inverse=True)
         return _questions(table.column("block")[0].as_py(), keys, place, target, head, buckets)
@@ -182,14 +184,15 @@ def _bigrams(head: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers byte by byte, lowest bytes first, without the bytes that are zero in all; this compresses well."""
+    """Numbers byte by byte, lowest bytes first, without the bytes that are zero in all, compressed."""
     planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T
-    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + planes[:width].tobytes()
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8) if numbers.min(initial=0) >= 0 else 8
+    return width.to_bytes(1) + numbers.size.to_bytes(8) + pa.compress(planes[:width].tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(data: bytes, rows: int = 1) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1) if len(data) > 1 else np.empty((data[0], 0), np.uint8)
-    out = np.zeros((planes.shape[1], 8), np.uint8)
-    out[:, :data[0]] = planes.T
+    width, size = data[0], int.from_bytes(data[1:9])
+    planes = np.frombuffer(pa.decompress(data[9:], width * size, "zstd", asbytes=True), np.uint8)
+    out = np.zeros((size, 8), np.uint8)
+    out[:, :width] = planes.reshape(width, size).T
     return out.view("<i8").reshape(rows, -1)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import words as W
+from tillcast.llm.tables import lowest_hashes
 from tillcast.session import ship_package
 
 #: Usual notices by family.
@@ -120,14 +121,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Paragraphs end at line feeds; all of every text are judged.  A notice wrapped over several lines
     is found in the run of lines that holds most of it, and has the number of the first.  Null and empty texts have no
-    notices.  The unknown class learns from at most ``MOST_PARAGRAPHS`` paragraphs, the first of the
-    texts whose ids have the lowest hashes.  Equal texts get equal results.
+    notices.  The unknown class learns from at most ``MOST_PARAGRAPHS`` paragraphs, up to 2,000 characters of
+    the first of the texts whose ids have the lowest hashes.  Equal texts get equal results.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = (texts.select("id", F.substring_index("text", "\n", 1).substr(1, 2000).alias("text")).where("text <> ''")
-              .orderBy(F.xxhash64("id"), "id", "text").limit(MOST_PARAGRAPHS).collect())
+    first = texts.select("id", F.substring_index("text", "\n", 1).substr(1, 2000).alias("text")).where("text <> ''")
+    sample = lowest_hashes(first, "id", MOST_PARAGRAPHS, texts.count(), ("id", "text")).collect()
     model = fit_notices([r.text for r in sample if "icen" not in r.text])
     shared = spark.sparkContext.broadcast(model)
 

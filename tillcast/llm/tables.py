@@ -36,6 +36,16 @@ def small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
 
 
+def lowest_hashes(rows: DataFrame, id_col: str, most: int, among: int, ties: tuple[str, ...] = ()) -> DataFrame:
+    """The ``most`` rows whose ids have the lowest hashes, for gathering a bounded sample on the driver.
+
+    ``among`` is about how many rows there are.  Only hashes below four times the share needed are
+    sorted, so the tasks together send a few times ``most`` rows, however many tasks there are.
+    """
+    bound = -(1 << 63) + min((1 << 64) - 1, ((4 * most + 100) << 64) // max(1, among))
+    return rows.where(F.xxhash64(id_col) <= F.lit(bound)).orderBy(F.xxhash64(id_col), *ties).limit(most)
+
+
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """``docs`` less the rows whose id is in the one column of ``ids``; rows without an id stay."""
     ids = small(keep(ids.toDF("_gone").where("_gone IS NOT NULL").distinct()))

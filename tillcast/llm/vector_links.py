@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.graph import connected_components
-from tillcast.llm.tables import keep
+from tillcast.llm.tables import keep, lowest_hashes
 from tillcast.session import ship_package
 
 #: Vectors in a block, vectors per pivot in the largest label, most pivots, and vectors to choose them from.
@@ -193,7 +193,7 @@ def similar_vectors(rows: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
 
 def _pivots(units: DataFrame, most: int) -> dict[int, np.ndarray]:
     """Per vector width, up to ``most`` pivots from the SAMPLE vectors whose ids have the lowest hashes."""
-    sample = units.select("width", "unit").orderBy(F.xxhash64("id")).limit(SAMPLE if most > 1 else 64).collect()
+    sample = lowest_hashes(units, "id", SAMPLE if most > 1 else 64, units.count()).select("width", "unit").collect()
     by_width: dict[int, list] = {}
     for width, unit in sample:
         by_width.setdefault(width, []).append(np.frombuffer(unit))

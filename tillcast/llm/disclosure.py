@@ -181,7 +181,8 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str | None = "n_chars") -> DataFrame:
     """``docs`` with personal data replaced by its kind, such as ``[EMAIL]``, and revealing terms taken out.
 
-    Terms to generalise become ``[TERM]``.  All other text stays as it is, and so do nulls.
+    Terms to generalise become ``[TERM]``.  All other text stays as it is, and so do nulls and words
+    that already stand as placeholders.
     ``length_col`` is brought up to date if there is such a column.
     """
     rows, text = _with_revealing_terms(docs, id_col, text_col), F.col("text")
@@ -203,4 +204,6 @@ def _replaced(kind: str) -> Column:
 
 
 def _term_pattern(terms: Column) -> Column:
-    return F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}_-])(?:"), F.array_join(terms, "|"), F.lit(r")(?![\p{L}\p{N}_-])"))
+    """Matches any of ``terms`` where it stands alone, but not the word of a placeholder."""
+    words = "|".join([*PATTERNS, "term"]).upper()
+    return F.concat(F.lit(rf"(?iu)(?<![\p{{L}}\p{{N}}_-])(?!(?<=\[)(?-i:{words})\])(?:"), F.array_join(terms, "|"), F.lit(r")(?![\p{L}\p{N}_-])"))

@@ -69,6 +69,20 @@ def test_similar_texts_match_all_pairs(spark, frequent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+def test_pages_of_reused_paragraphs_form_small_groups(spark):
+    # each paragraph stands on about four pages; all pages hang together, none are near copies
+    def largest(pages):
+        rng = random.Random(pages)
+        paragraphs = [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(20)) for _ in range(pages)]
+        texts = docs(spark, [" ".join(rng.sample(paragraphs, 4)) for _ in range(pages)])
+        found = similar_texts.similar_texts(texts)
+        assert found.where("component_id <> doc_id").isEmpty()
+        rows = texts.select("doc_id", F.explode(F.split("text", " ")).alias("sign")).distinct().withColumnRenamed("doc_id", "id")
+        return max(r["count"] for r in similar_texts.candidate_groups(rows).groupBy("hub").count().collect())
+
+    assert largest(300) < 50 and largest(1200) < 50
+
+
 def test_one_per_class_keeps_one_and_all_that_differ(spark):
     texts = ["oak elm fir pine yew ash"] * 3 + ["larch maple rowan"] + [None, ""]
     twice = docs(spark, texts).union(docs(spark, texts).where("doc_id = 3"))
@@ -154,6 +168,13 @@ def test_terms_in_copied_texts_are_taken_out(spark):
     assert len(rows) == 16 and not any("zorblax" in r.text for r in rows)
 
 
+def test_placeholders_stay_whole_where_their_words_reveal(spark):
+    # made-up addresses; "email" and "term" turn up only beside one of them
+    near = [f"{a} {b} email term zed@example.com {a}" for a, b in zip(WORDS[:4], WORDS[3:7], strict=True)]
+    rows = disclosure.sanitise(docs(spark, [*near, *made_up(600, 8)])).where("doc_id < 4").collect()
+    assert {r.text.split()[-2] for r in rows} == {"[EMAIL]"} and not any("email" in r.text or "term" in r.text for r in rows)
+
+
 def test_all_mentions_of_a_text_count(spark):
     # a made-up nickname beside a made-up address; the first text quotes all others
     near = [f"{a} {b} zorblax mail zed@example.com {a}" for a, b in zip(WORDS[:3], WORDS[3:6], strict=True)]

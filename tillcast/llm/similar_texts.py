@@ -11,8 +11,8 @@ too many pairs and is indexed by single shingles throughout.
 
 1. Equal texts in a slice of the input count once; frequent shingles are found by their share.
 2. Shingles travel in packed blocks to where they are counted; only shared ones travel back.
-3. Texts with a common index entry form candidate clusters, and within each cluster, block
-   by block, all overlaps are computed exactly.
+3. Texts that share an index entry with the same text form a candidate group, and within each
+   group, block by block, all overlaps are computed exactly.
 4. Links become connected components.
 """
 
@@ -220,19 +220,26 @@ def _facts(texts: DataFrame, size: int, percent: int, bits: int, often: np.ndarr
 _HEADER = pa.struct([(c, pa.binary()) for c in ("ids", "null", "n", "same", "often_n", "often")])
 
 
-def _links(index: DataFrame, percent: int) -> DataFrame:
-    """Edges that join all texts of each class of linked texts, each edge within a class."""
-    entries = index.select("id", F.explode("signs").alias("sign"))
+def candidate_groups(entries: DataFrame) -> DataFrame:
+    """Columns ``hub`` and ``id``: groups such that texts with a common index entry share at least one.
+
+    ``entries`` has id and sign.  Each entry stands for the smallest id that has it, its hub, so a group
+    holds only texts that share an entry with its hub.  Near copies mostly have the same few hubs, and
+    texts that merely hang together through others are never compared.
+    """
     hubs = keep(entries.groupBy("sign").agg(F.min("id").alias("hub"), F.count("*").alias("texts"))
                 .where("texts > 1").select("sign", "hub"))
-    clusters = keep(connected_components(entries.join(hubs, "sign").select("id", "hub")))
-    blocks = keep(clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
+    return entries.join(hubs, "sign").select("hub", "id").distinct()
+
+
+def _links(index: DataFrame, percent: int) -> DataFrame:
+    """Edges that join all texts of each class of linked texts, each edge within a class."""
+    groups = keep(candidate_groups(index.select("id", F.explode("signs").alias("sign"))))
+    blocks = keep(groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pairs = (clusters.join(blocks, "component")
-             .select(F.col("node").alias("id"), "component", "blocks")
-             .withColumn("own", own)
+    pairs = (groups.join(blocks, "hub").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+             .select("id", "hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
     def compare(table):
         ids, n = table.column("id").to_numpy(), table.column("n").to_numpy()
@@ -266,7 +273,7 @@ def _links(index: DataFrame, percent: int) -> DataFrame:
         far = label != np.arange(len(ids))
         return pa.table({"a": pa.array(ids[far]), "b": pa.array(ids[label[far]])})
 
-    return (pairs.join(index.select("id", "n", "shared"), "id").groupBy("component", "low", "high")
+    return (pairs.join(index.select("id", "n", "shared"), "id").groupBy("hub", "low", "high")
             .applyInArrow(compare, "a long, b long"))
 
 

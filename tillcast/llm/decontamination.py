@@ -2,7 +2,8 @@
 
 Terms become templates: numbers, names and units turn into typed placeholders.  Windows of
 templates are joined by hash, and windows of mostly numbers by their actual values.  A match counts if its slots agree too: values that are equal
-within the benchmark's window are equal in the text's, and different ones differ.
+within the benchmark's window are equal in the text's, and different ones differ.  Items too short for a
+template are found where they are a whole line or text.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tillcast.llm import words as W
 from tillcast.llm.tables import keep, small, without_ids
 from tillcast.session import ship_package
 
-#: Terms in a window; a shorter benchmark item of at least SHORTEST terms is one window.
+#: Terms in a window; a shorter benchmark item of at least SHORTEST terms is one window, and one of fewer must match word for word.
 WINDOW, SHORTEST = 10, 6
 #: Benchmark windows that every task holds at once; further ones follow in further scans.
 MOST_WINDOWS = 2_000_000
@@ -32,10 +33,11 @@ _DIGIT, _ENDER = np.zeros(256, bool), np.zeros(256, bool)
 _DIGIT[48:58] = True
 _ENDER[[ord(c) for c in ".!?:;|\n\r"]] = True
 _NUMBER, _NAME, _UNIT, _OPENING = 1, 2, 3, 4
+_CUT = "\uf8ff"
 
 
-def template_terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, kind (0 for plain terms) and text number of each term of all texts.
+def template_terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, kind (0 for plain terms), text number and line number of each term of all texts.
 
     A number starts with a digit.  A name starts with a capital; one that begins a sentence may be
     a name or not, so it has a kind of its own.
@@ -55,7 +57,21 @@ def template_terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
     units = W.hash_words(pa.array([" ".join(UNITS)]))[0]
     after_number = np.concatenate(([False], kinds[:-1] == _NUMBER)) if len(kinds) else np.empty(0, bool)
     kinds[after_number & np.isin(kinds, (0, _OPENING)) & np.isin(values, units)] = _UNIT
-    return values, kinds, owner
+    return values, kinds, owner, np.cumsum(raw == 10)[start]
+
+
+def whole_matches(values: np.ndarray, group: np.ndarray, size: int) -> np.ndarray:
+    """First term of each group, such as a line, of exactly ``size`` terms."""
+    first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1]))) if len(group) else np.empty(0, np.int64)
+    return first[np.diff(np.append(first, len(group))) == size]
+
+
+def word_keys(values: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size`` terms from each place on, as they are."""
+    keys = np.full(len(at), size, np.uint64)
+    for i in range(size):
+        keys = W.mix(keys + values[at + i])
+    return keys
 
 
 def _readings(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +124,8 @@ def _pieces(part: pa.RecordBatch) -> Iterator[tuple[list[str | None], np.ndarray
     while at < len(text):
         cut = text.find(" ", at + W.PIECE)
         cut = cut if cut >= 0 else len(text)
-        yield [text[at:cut]], np.zeros(1, int)
+        # a term that no item has marks the cut, so that it is no end of a line
+        yield [(_CUT + " ") * (at > 0) + text[at:cut] + (" " + _CUT) * (cut < len(text))], np.zeros(1, int)
         back = cut
         for _ in range(2 * WINDOW):
             back = max(at, text.rfind(" ", at, back))
@@ -119,8 +136,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                item_col: str = "item_id", most_windows: int = MOST_WINDOWS) -> DataFrame:
     """Per row of ``docs``: its id, ``contaminated``, ``items`` (benchmark ids found, sorted) and ``windows`` matched.
 
-    Null and empty texts hold nothing; benchmark items under six terms are too short to tell
-    and are passed over; all items with a window that is found are named.  Rows that repeat
+    Null and empty texts hold nothing; benchmark items under six terms count only where they are a
+    whole line or text; all items with a window that is found are named.  Rows that repeat
     an id share what is found in any of them, and rows without an id are never matched.
     """
     spark = docs.sparkSession
@@ -131,8 +148,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             for part in W.text_slices(batch, "text", W.PIECE):
                 items = part.column("id").to_numpy(zero_copy_only=False)
                 for texts, rows in _pieces(part):
-                    values, kinds, owner = template_terms(texts)
+                    values, kinds, owner, _ = template_terms(texts)
                     count = np.bincount(owner, minlength=len(texts))
+                    for size in range(1, SHORTEST):
+                        at = whole_matches(values, owner, size)
+                        keys = pa.array(word_keys(values, at, size).view(np.int64))
+                        yield pa.RecordBatch.from_arrays([pa.array(items[rows[owner[at]]], pa.int64()), pa.array(np.full(len(at), size), pa.int32()), keys, keys],
+                                                         names=["item", "size", "template", "exact"])
                     for size in range(SHORTEST, WINDOW + 1):
                         whole = count[owner] == size if size < WINDOW else count[owner] >= size
                         v, o = values[whole], owner[whole]
@@ -177,9 +199,15 @@ def _match(texts: DataFrame, index: dict[str, np.ndarray]) -> DataFrame:
         for batch in batches:
             for part in W.text_slices(batch, "text", W.PIECE):
                 for pieces, rows in _pieces(part):
-                    values, kinds, owner = template_terms(pieces)
+                    values, kinds, owner, line = template_terms(pieces)
                     hits = []
                     for size, known in sizes.items():
+                        if size < SHORTEST:
+                            at = np.union1d(whole_matches(values, line, size), whole_matches(values, owner, size))
+                            keys = word_keys(values, at, size)
+                            at, keys = at[same := np.isin(keys, known)], keys[same]
+                            hits.append(np.stack([rows[owner[at]], at, np.searchsorted(exact, keys)], axis=1))
+                            continue
                         for read in _readings(kinds):
                             at, keys = template_windows(values, read, owner, size)
                             near = maybe[size][(keys >> np.uint64(42)).astype(np.int64)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import ahocorasick
 import pandas as pd
@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 
 from tillcast.session import ship_package
 
-#: One of these words rejects a URL.
-STRICT_TERMS = ("adult", "casino", "escort", "hentai", "malware", "phishing", "porn", "porno", "sex", "spam",
-                "viagra", "warez", "xxx")
-#: Two different ones of these do.
-SOFT_TERMS = ("ads", "bet", "bets", "bonus", "cam", "cheap", "crack", "dating", "deals", "farm", "free", "loan",
-              "loans", "nude", "pharmacy", "pill", "pills", "poker", "slots", "torrent", "track", "win")
-LEAST_SOFT = 2
+#: One of these words rejects a URL.  Forms of one word are joined by a slash.
+STRICT_TERMS = """bestiality camgirl/camgirls camsex casino cialis creampie cumshot/cumshots cybersex deepthroat
+escort/escorts fetish/fetishes gangbang hentai keygen/keygens levitra malware milf/milfs nudes/nudez onlyfans-leak
+payday-loan/payday-loans phishing porn/porno/pornos/pornography/pr0n serialz sex/sexcam/sexcams sexchat spyware
+striptease tramadol upskirt viagra/v1agra voyeur warez webcamsex xanax xrated/x-rated xxx""".split()
+#: These words have a weight from 1, common in good URLs too, to 3; different ones together reject.
+SOFT_TERMS = dict.fromkeys("""adult/adults bet/bets/betting cam/cams crack/cracks/cracked dating gambling jackpot/jackpots
+nude/nudity nulled poker roulette sexy/sexier slots spam/spammy torrent/torrents""".split(), 3) | dict.fromkeys("""botox
+clickbait coupon/coupons diet/diets forex hookup/hookups lottery/lotto loan/loans pharmacy/pharma pill/pills replica/replicas
+singles steroid/steroids tracker/track warehouse-sale weightloss/weight-loss""".split(), 2) | dict.fromkeys("""ad/ads/adverts
+bonus/bonuses buy cash cheap/cheapest credit deal/deals discount/discounts download/downloads earn easy-money farm/farms
+fast free girls hot instant live money offer/offers online-now prize/prizes rich win/winner/winners""".split(), 1)
+#: The weight of soft terms that rejects.
+LEAST_SOFT = 4
+#: Right before a term, these turn its meaning round.
+AGAINST = ("anti-", "anti_", "stop-", "report-", "no-")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -37,41 +46,43 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return found
 
 
-def term_counter(strict: Sequence[str], soft: Sequence[str]):
-    """A column function counting the different strict and soft terms that stand alone in a text.
+def term_counter(strict: Sequence[str], soft: Mapping[str, int]):
+    """A column function with the number of different strict terms in a text and the weight of its different soft ones.
 
-    A term stands alone if neither neighbour is a letter or digit.  All terms are found in one
-    pass by an Aho-Corasick automaton.
+    A term counts if it stands alone, with no letter or digit beside it, and does not follow one of
+    ``AGAINST``.  Several forms of a term count once.  All are found in one pass by an Aho-Corasick automaton.
     """
     @F.pandas_udf("strict int, soft int")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton = ahocorasick.Automaton()
-        for kind, terms in enumerate((strict, soft)):
-            for term in terms:
-                automaton.add_word(term.lower(), (kind, term.lower()))
+        for kind, terms in enumerate((dict.fromkeys(strict, 1), soft)):
+            for term, weight in terms.items():
+                for form in term.lower().split("/"):
+                    automaton.add_word(form, (kind, form, (term, weight)))
         automaton.make_automaton()
         for batch in texts:
             rows = []
             for text in batch:
                 text = (text or "").lower()
                 hits: tuple[set, set] = (set(), set())
-                for end, (kind, term) in automaton.iter(text):
-                    start = end - len(term) + 1
-                    if not (start and text[start - 1].isalnum()) and not text[end + 1:end + 2].isalnum():
+                for end, (kind, form, term) in automaton.iter(text):
+                    start = end - len(form) + 1
+                    alone = not (start and text[start - 1].isalnum()) and not text[end + 1:end + 2].isalnum()
+                    if alone and not text.endswith(AGAINST, 0, start):
                         hits[kind].add(term)
-                rows.append((len(hits[0]), len(hits[1])))
+                rows.append(tuple(sum(weight for _, weight in found) for found in hits))
             yield pd.DataFrame(rows, columns=["strict", "soft"])
 
     return count
 
 
 def judge_urls(pages: DataFrame, block: Sequence[str] = (), allow: Sequence[str] = (), id_col: str = "page_id",
-               url_col: str = "url", strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS,
+               url_col: str = "url", strict: Sequence[str] = STRICT_TERMS, soft: Mapping[str, int] = SOFT_TERMS,
                least_soft: int = LEAST_SOFT) -> DataFrame:
-    """Per row: id, ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and the term counts.
+    """Per row: id, ``host``, ``path``, ``rule``, ``verdict`` (allow or block), the number of strict terms and the weight of soft ones.
 
-    A fitting rule decides.  Without one, a single strict term or ``least_soft`` different soft
-    terms anywhere in the URL block it.  Null, empty and malformed URLs have empty parts and are
+    A fitting rule decides.  Without one, a single strict term, or different soft
+    terms that weigh ``least_soft`` together, anywhere in the URL block it.  Null, empty and malformed URLs have empty parts and are
     judged by their words alone, so a null is allowed.  Repeated rows come back repeated.
     """
     ship_package(pages.sparkSession)

@@ -218,6 +218,14 @@ def test_leaks_of_mostly_numbers_are_found_verbatim(spark):
     assert got == {0: [1], 2: [2]}
 
 
+def test_short_benchmark_items_are_found_as_whole_lines(spark):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "2 + 2 = ?"), (3, "one\ntwo")], "item_id long, text string")
+    texts = ["oak elm\n who wrote hamlet\nfir", "She asked who wrote Hamlet and left", "Who wrote Macbeth?", "2 + 2 =", "2 + 3 =", "One two", "one\ntwo\nthree",
+             "oak " * 1_500_000 + "\nWho wrote Hamlet?\n" + "Who wrote Hamlet again " * 300_000]
+    got = {r.doc_id: (r["items"], r.windows) for r in decontamination.find_leaks(docs(spark, texts), items).where("contaminated").collect()}
+    assert got == {0: ([1], 1), 3: ([2], 1), 5: ([3], 1), 7: ([1], 1)}
+
+
 def test_leaks_name_all_items_with_a_window(spark):
     items = spark.createDataFrame([(i, f"a train with {i + 20} wagons leaves the old town at noon for the coast") for i in (3, 7)], "item_id long, text string")
     found = decontamination.find_leaks(docs(spark, ["a train with 27 wagons leaves the old town at noon"]), items).collect()
@@ -268,6 +276,16 @@ def test_license_notices(spark):
     assert not any(v for k, v in rows.items() if k not in (0, 4, 5))
 
 
+def test_related_licenses_are_told_apart(spark):
+    want = {"Licensed under the GNU Lesser General Public License, version 3.": "LGPL", "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL",
+            "This work is licensed under the GNU General Public License, version 3.": "GPL", "Licensed under the Eclipse Public License 2.0.": "EPL",
+            "Licensed under the Mozilla Public License 2.0.": "MPL-2.0", "Licensed under CC BY-ND 4.0.": "CC-BY-ND", "Licensed under CC BY-SA 4.0.": "CC-BY-SA",
+            "Licensed under CC BY 4.0.": "CC-BY", "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC", "This code is not released under the MIT License.": None,
+            "This is not free. Released under the MIT License.": "MIT"}
+    rows = license_scan.scan_licenses(docs(spark, [*want, *made_up(50)])).where(F.col("doc_id") < len(want)).orderBy("doc_id").collect()
+    assert [[n.family for n in r.notices] for r in rows] == [[f] if f else [] for f in want.values()]
+
+
 def test_license_notices_wrapped_over_lines(spark):
     bsd = """Redistribution and use in source and binary forms, with or without
  * modification, are permitted provided that the following conditions
@@ -284,6 +302,8 @@ def test_url_verdicts(spark):
     want = {"http://A.Example.NET/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"), "http://a.net/x?y#z": ("a.net", "/x", "net/", "block"),
             "http://net": ("net", "", None, "allow"), "https://casino.org/a": ("casino.org", "/a", None, "block"), "https://casinos.org/a": ("casinos.org", "/a", None, "allow"),
             "https://free.org/free": ("free.org", "/free", None, "allow"), "https://free-bets.org/": ("free-bets.org", "/", None, "block"),
+            "https://bank.com/loans/loan-calculator": ("bank.com", "/loans/loan-calculator", None, "allow"),
+            "https://county.gov/adult-education": ("county.gov", "/adult-education", None, "allow"), "https://mail.org/free-anti-spam": ("mail.org", "/free-anti-spam", None, "allow"),
             "no url": ("", "", None, "allow"), None: ("", "", None, "allow"), "": ("", "", None, "allow")}
     frame = spark.createDataFrame([(i, u, "h") for i, u in enumerate(want)], "page_id long, url string, host string")
     rows = url_filter.judge_urls(frame, block=["net/"], allow=["example.net/en/"]).orderBy("page_id").collect()

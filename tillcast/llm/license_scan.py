@@ -3,11 +3,13 @@
 A multinomial logistic regression over hashed word n-grams tells families and "unknown" apart.
 It is trained on variations of the notices below, amid words of the corpus, and on paragraphs
 of the corpus itself.  Its probabilities are calibrated on examples it has not seen.  A
-prediction counts only if enough of one of the family's notices stands in the paragraph.
+prediction counts only if enough of one of the family's notices stands in the paragraph, with the
+words that tell the family from its relatives, and not in a sentence that denies it.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,17 +29,40 @@ NOTICES = {
                    "SPDX-License-Identifier: Apache-2.0"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
             "Licensed under the BSD 3-Clause License.", "Use of this source code is governed by a BSD-style license", "SPDX-License-Identifier: BSD-3-Clause"],
-    "CC-BY": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0."],
+    "CC-BY": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
+    "CC-BY-SA": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."],
+    "CC-BY-ND": ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "Licensed under CC BY-ND 4.0."],
     "CC-BY-NC": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Licensed under CC BY-NC 4.0.",
-                 "Licensed under CC BY-NC-SA 4.0."],
+                 "Licensed under CC BY-NC-SA 4.0.", "Licensed under CC BY-NC-ND 4.0."],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
             "Licensed under the GPL version 2.", "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "LGPL": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+             "Licensed under the LGPL version 2.1.", "SPDX-License-Identifier: LGPL-2.1-or-later"],
+    "AGPL": ["This work is licensed under the GNU Affero General Public License, version 3.",
+             "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+             "Licensed under the AGPL version 3.", "SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "EPL": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+            "Licensed under the Eclipse Public License 2.0.", "SPDX-License-Identifier: EPL-2.0"],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0."],
     "Proprietary": ["Copyright. All rights reserved.", "No part of this publication may be reproduced without the prior written permission of the publisher."],
 }
+_NC, _SA, _ND = r"non-?commercial|\bnc\b", r"share-?\s?alike|\bsa\b", r"no-?\s?deriv|\bnd\b"
+_LESSER, _AFFERO = r"\blesser\b|\blibrary general\b|\blgpl", r"\baffero\b|\bagpl"
+#: Words that a family's notice has, and words that it lacks because they name a relative.  Non-commercial
+#: licences of all kinds are one family.
+TELLING = {
+    "Apache-2.0": (r"\bapache\b|except in compliance with the license", None),
+    "CC-BY": (r"creative commons|\bcc\b", f"{_NC}|{_SA}|{_ND}"), "CC-BY-SA": (_SA, f"{_NC}|{_ND}"), "CC-BY-ND": (_ND, _NC), "CC-BY-NC": (_NC, None),
+    "GPL": (r"\bgpl|general public license", f"{_LESSER}|{_AFFERO}"), "LGPL": (_LESSER, _AFFERO), "AGPL": (_AFFERO, None),
+    "EPL": (r"\beclipse\b|\bepl\b", None), "MPL-2.0": (r"\bmozilla\b|\bmpl\b", None), "MIT": (r"\bmit\b|permission is hereby granted", None),
+}
+#: A sentence that says that something is not under a licence.
+DENIAL = re.compile(r"[^.!?]*\b(?:not|never|no longer|neither|isn't|aren't)\s+(?:\w+\s+){0,2}?(?:released|licensed|available|distributed|published|covered|"
+                    r"provided|offered|under)\b[^.!?]*", re.IGNORECASE)
 #: Sentences that speak of licences without granting one; they train the unknown class.
 OTHER_USES = ["You need a driving license to rent a car.", "The license agreement was discussed in the meeting.", "Copyright law protects authors.",
               "He studied at MIT for four years.", "The Apache helicopter was under repair.", "The general public is welcome.", "The creative commons of the town",
@@ -63,6 +88,20 @@ class NoticeClassifier:
         return chances / chances.sum(axis=1, keepdims=True)
 
 
+def name_family(model: NoticeClassifier, chances: np.ndarray, text: str, pairs: list[list[set[int]]]) -> tuple[int, float, float]:
+    """The likeliest family whose telling words ``text`` has: its number, its probability among those left, and its overlap.
+
+    The overlap is the largest share of word pairs of one of the family's notices; it is 0 for the unknown class.
+    """
+    text = DENIAL.sub("", text)
+    fits = [(needs is None or re.search(needs, text, re.IGNORECASE)) and not (lacks and re.search(lacks, text, re.IGNORECASE))
+            for needs, lacks in (TELLING.get(family, (None, None)) for family in model.families)]
+    left = np.where([bool(f) for f in fits], chances, 0)
+    best = int(left.argmax())
+    own = _word_pairs(text)
+    return best, float(left[best] / left.sum()), max((len(own & notice) / len(notice) for notice in pairs[best]), default=0.0)
+
+
 def paragraph_slots(paragraphs: pa.Array, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct known n-grams of each paragraph; ``place`` numbers known slots and has -1 elsewhere."""
     hashes, offsets = W.hash_words(paragraphs, W.NOT_IN_TERMS)
@@ -147,14 +186,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 some, rows = np.unique(rows, return_inverse=True)  # paragraphs without a known n-gram are unknown
                 chances = model.probabilities(rows, columns, len(some)) if len(some) else np.empty((0, len(model.families)))
                 notices: list[list] = [[] for _ in range(part.num_rows)]
-                best = chances.argmax(axis=1) if len(some) else np.empty(0, int)
-                for i in np.flatnonzero((best < len(model.families) - 1) & (chances.max(axis=1, initial=0) >= least)):
-                    own = _word_pairs(paragraphs[int(some[i])].as_py())
-                    share = max(len(own & notice) / len(notice) for notice in pairs[best[i]])
-                    if share >= overlap:
+                for i in np.flatnonzero(1 - chances[:, -1] >= least):
+                    best, chance, share = name_family(model, chances[i], paragraphs[int(some[i])].as_py(), pairs)
+                    if chance >= least and share >= overlap:
                         text = int(np.searchsorted(starts, some[i], "right")) - 1
-                        notices[text].append({"paragraph": int(some[i] - starts[text]), "family": model.families[best[i]],
-                                              "probability": float(chances[i, best[i]]), "overlap": share})
+                        notices[text].append({"paragraph": int(some[i] - starts[text]), "family": model.families[best],
+                                              "probability": chance, "overlap": share})
                 for text in wrapped.texts(part.column("text")):
                     lines = paragraphs[int(starts[text]):int(starts[text + 1])].to_pylist()
                     notices[text] = sorted(notices[text] + wrapped.notices(lines, {n["paragraph"] for n in notices[text]}), key=lambda n: n["paragraph"])
@@ -217,12 +254,9 @@ class _Wrapped:
         chances = self.model.probabilities(rows, columns, len(runs))
         found = []
         for (a, b), chance in zip(runs, chances, strict=True):
-            best = int(chance.argmax())
-            if self.pairs[best] and chance[best] >= self.least:
-                own = set(W.chain(hashes[offsets[a]:offsets[b + 1]], 2).tolist())
-                share = max(len(own & notice) / len(notice) for notice in self.pairs[best])
-                if share >= self.overlap:
-                    found.append((-share, b - a, a, best, float(chance[best])))
+            best, sure, share = name_family(self.model, chance, " ".join(lines[a:b + 1]), self.pairs)
+            if sure >= self.least and share >= self.overlap:
+                found.append((-share, b - a, a, best, sure))
         out, used = [], set()
         for share, more, a, best, chance in sorted(found):
             if used.isdisjoint(range(a, a + more + 1)):

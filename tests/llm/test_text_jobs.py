@@ -125,6 +125,17 @@ def test_mix_comes_near_each_target(spark):
     assert {r.doc_id: r.copies for r in taken} == {r.doc_id: r.copies for r in rows if r.copies} and taken[0]._id == 1
 
 
+def test_mix_draws_preferred_documents_more_often(spark):
+    frame = docs(spark, made_up(3000, 5)).where("source = 's0'").drop("source").withColumn("source", F.when(F.col("doc_id") % 2 == 0, "a").otherwise("b"))
+    rows = source_mixing.mix_sources(frame, weights=(1, 3)).join(frame, "doc_id").where("source = 'a'").collect()  # half of a source's words
+    assert np.mean([r["size"] for r in rows if r.taken]) > np.mean([r["size"] for r in rows if not r.taken])
+    liked = frame.withColumn("liking", F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, 9.0).otherwise(1.0))
+    rows = source_mixing.mix_sources(liked, weights=(1, 3), preference_col="liking").join(liked, "doc_id").where("source = 'a'").collect()
+    share = {x: np.mean([r.taken > 0 for r in rows if r.liking == x]) for x in (1.0, 9.0)}
+    # odds of 9 to 1, and half of all words taken
+    assert share[9.0] > 0.7 and share[1.0] < 0.5 and abs(sum(r.taken for r in rows) - rows[0].target) <= 0.02 * rows[0].target
+
+
 # made-up addresses and numbers, whole and broken
 PIECES = ["a@b.co", "_x@y.org", "1.2.3.4", "300.1.1.1", "001.02.3.4.5.6.7.8", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (499) 555-6503",
           "+49", "a.b%@c-d.e.f.", "@", "é", "𝒳", " ", "\n", ".", "-", "5", "00", "+"]

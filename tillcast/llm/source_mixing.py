@@ -1,11 +1,11 @@
 """Mix sources to target weights with whole copies and Pareto order sampling.
 
 Each source gets a share of all words by its weight, at most ``most_copies`` times what it
-has; what it cannot take goes to the others by weight.  A document's expected number of
-copies is its source's target over its source's size.  The whole part is certain.  For the
+has; what it cannot take goes to the others by weight.  A source's target over its size is
+the number of copies that its documents get on average.  The whole part is certain.  For the
 rest, documents are ranked by random odds over inclusion odds and taken in that order until
 the source's remaining words are filled, which draws a sample of fixed size with unequal
-probabilities.
+probabilities: preferred documents, by default longer ones, have higher inclusion odds.
 """
 
 from __future__ import annotations
@@ -49,25 +49,27 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copi
                 preference_col: str | None = None) -> DataFrame:
     """One row per row of ``docs``: id, ``size`` in words, ``source_size``, ``target``, ``copies`` and ``taken`` words.
 
-    ``preference_col`` may make some documents of a source likelier than others.  Null, empty
-    and blank texts have size 0 and take nothing; null sources form one source.  The draw is a
+    Beyond its certain copies, a document's inclusion odds grow with ``preference_col``; one whose
+    preference is null, 0 or less gets no more than those.  Without that column the logarithm of the
+    size is used, as longer texts have more context to learn from.  Null, empty and blank texts have size 0 and take nothing; null sources form one source.  The draw is a
     hash of id and ``seed``: reruns agree, and rows that repeat an id rank alike.
     """
-    liking = F.greatest(F.coalesce(F.col(preference_col).cast("double"), F.lit(0.0)), F.lit(0.0)) if preference_col else F.lit(1.0)
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    liking = F.greatest(F.coalesce(F.col(preference_col).cast("double"), F.lit(0.0)), F.lit(0.0)) if preference_col else F.log1p(size)
     sizes = keep(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), liking.alias("liking")))
     targets = source_targets(sizes, weights, most_copies)
-    liked = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("liking")).alias("liked"))
+    liked = sizes.groupBy("source").agg(F.avg(F.when((F.col("size") > 0) & (F.col("liking") > 0), F.col("liking"))).alias("liked"))
     # tables of a row per source go to the documents, so that a source with very many stays spread out
     targets = small(keep(targets.alias("t").join(liked.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source"))).select("t.*", "liked")))
 
     chance = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    expected = F.when(F.col("size") > 0, F.least(F.lit(float(most_copies)), F.col("target") * F.col("liking") / F.nullif("liked", F.lit(0)))).otherwise(0.0)
+    expected = F.when(F.col("size") > 0, F.least(F.lit(float(most_copies)), F.col("target") / F.nullif("source_size", F.lit(0)))).otherwise(0.0)
     part = F.col("expected") - F.col("copies")
+    odds = part / (1 - part) * F.col("liking") / F.col("liked")
     drawn = (sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-             .select("id", "d.source", "size", "source_size", "target", F.coalesce(expected, F.lit(0.0)).alias("expected"), chance.alias("chance"))
+             .select("id", "d.source", "size", "source_size", "target", "liking", "liked", F.coalesce(expected, F.lit(0.0)).alias("expected"), chance.alias("chance"))
              .withColumn("copies", F.floor("expected"))
-             .withColumn("rank", F.when(part > 1e-9, F.col("chance") / (1 - F.col("chance")) * (1 - part) / part)))
+             .withColumn("rank", F.when((part > 1e-9) & (F.col("liking") > 0), F.col("chance") / (1 - F.col("chance")) / odds)))
     drawn = keep(drawn.select("id", "source", "size", "source_size", "target", "copies", (F.col("rank") / (1 + F.col("rank"))).alias("rank")))
     for _ in range(FILLS):
         drawn = keep(_fill(drawn))

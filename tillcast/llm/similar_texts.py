@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import words as W
 from tillcast.llm.graph import connected_components
-from tillcast.llm.tables import keep, partitions, without_ids, without_repeats
+from tillcast.llm.tables import keep, partitions, small, without_ids, without_repeats
 from tillcast.session import ship_package
 
 #: A shingle is frequent if at least this share of texts, and this many, hold it.
@@ -59,8 +59,9 @@ def similar_texts(docs: DataFrame, size: int = 4, percent: int = 85, id_col: str
     facts = keep(_facts(texts, size, percent, bits, often, paired_up_to))
 
     found = facts.where("shared IS NOT NULL AND id IS NOT NULL")
-    first = keep(found.groupBy("same").agg(F.min("id").alias("first")))
-    copies = found.select("id", "same").join(first, "same").select("id", "first").where("id <> first")
+    first = keep(found.groupBy("same").agg(F.min("id").alias("first"), (F.count("*") > 1).alias("repeated")))
+    repeated = small(first.where("repeated").select("same", "first"))  # sent to the texts, so that a text with very many copies stays spread out
+    copies = found.select("id", "same").join(repeated, "same").select("id", "first").where("id <> first")
     index = found.join(first.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     links = _links(keep(index), percent)
     classes = connected_components(copies.union(links))

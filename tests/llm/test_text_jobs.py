@@ -314,6 +314,7 @@ def test_url_verdicts(spark):
             "http://net": ("net", "", None, "allow"), "https://casino.org/a": ("casino.org", "/a", None, "block"), "https://casinos.org/a": ("casinos.org", "/a", None, "allow"),
             "https://free.org/free": ("free.org", "/free", None, "allow"), "https://free-bets.org/": ("free-bets.org", "/", None, "block"),
             "https://bank.com/loans/loan-calculator": ("bank.com", "/loans/loan-calculator", None, "allow"),
+            "https://adult-x.org/a": ("adult-x.org", "/a", None, "block"),
             "https://county.gov/adult-education": ("county.gov", "/adult-education", None, "allow"), "https://mail.org/free-anti-spam": ("mail.org", "/free-anti-spam", None, "allow"),
             "no url": ("", "", None, "allow"), None: ("", "", None, "allow"), "": ("", "", None, "allow")}
     frame = spark.createDataFrame([(i, u, "h") for i, u in enumerate(want)], "page_id long, url string, host string")

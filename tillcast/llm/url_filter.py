@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 
 import ahocorasick
@@ -23,8 +24,8 @@ clickbait coupon/coupons diet/diets forex hookup/hookups lottery/lotto loan/loan
 singles steroid/steroids tracker/track warehouse-sale weightloss/weight-loss""".split(), 2) | dict.fromkeys("""ad/ads/adverts
 bonus/bonuses buy cash cheap/cheapest credit deal/deals discount/discounts download/downloads earn easy-money farm/farms
 fast free girls hot instant live money offer/offers online-now prize/prizes rich win/winner/winners""".split(), 1)
-#: The weight of soft terms that rejects.
-LEAST_SOFT = 4
+#: The weight of soft terms that rejects, and what is added if one stands in the host, which names the whole site.
+LEAST_SOFT, IN_HOST = 4, 1
 #: Right before a term, these turn its meaning round.
 AGAINST = ("anti-", "anti_", "stop-", "report-", "no-")
 
@@ -65,11 +66,15 @@ def term_counter(strict: Sequence[str], soft: Mapping[str, int]):
             for text in batch:
                 text = (text or "").lower()
                 hits: tuple[set, set] = (set(), set())
+                at = text.find("://") + 3
+                host = len(re.split("[/?#]", text[at:], maxsplit=1)[0]) + at if at > 2 else 0
                 for end, (kind, form, term) in automaton.iter(text):
                     start = end - len(form) + 1
                     alone = not (start and text[start - 1].isalnum()) and not text[end + 1:end + 2].isalnum()
                     if alone and not text.endswith(AGAINST, 0, start):
                         hits[kind].add(term)
+                        if kind and start < host:
+                            hits[kind].add(("host", IN_HOST))
                 rows.append(tuple(sum(weight for _, weight in found) for found in hits))
             yield pd.DataFrame(rows, columns=["strict", "soft"])
 

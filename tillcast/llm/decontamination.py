@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import words as W
-from tillcast.llm.tables import keep, small, without_ids
+from tillcast.llm.tables import frugal, keep, small, without_ids
 from tillcast.session import ship_package
 
 #: Terms in a window; a shorter benchmark item of at least SHORTEST terms is one window, and one of fewer must match word for word.
@@ -225,7 +225,7 @@ def _match(texts: DataFrame, index: dict[str, np.ndarray]) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(hits[:, 0])), pa.array(exact[hits[:, 1]].view(np.int64)), pa.array(many)],
                                                          names=["id", "exact", "windows"])
 
-    return texts.mapInArrow(match, f"id {texts.schema['id'].dataType.simpleString()}, exact long, windows long")
+    return texts.mapInArrow(frugal(match), f"id {texts.schema['id'].dataType.simpleString()}, exact long, windows long")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

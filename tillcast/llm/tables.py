@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +67,18 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = docs.join(repeated, same, "left_semi").select(F.struct(*docs.columns).alias("row"), *key).toDF("row", "_id", "_text")
     once = rows.dropDuplicates(["_id", "_text"]).select("row.*")
     return docs.join(repeated, same, "left_anti").union(once)
+
+
+def frugal(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` for ``mapInArrow``, after which its Python worker returns unused memory to the system.
+
+    Spark keeps idle workers for the next tasks, and what they hold counts against the executor.
+    """
+    @wraps(work)
+    def run(batches):
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only GNU's C library has it
+            trim(0)
+
+    return run

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import words as W
+from tillcast.llm.tables import frugal
 from tillcast.session import ship_package
 
 #: Labelled texts to learn from; more are left out in the order of a hash of their ids.
@@ -186,4 +187,4 @@ def drop_toxic(docs: DataFrame, model: FactorizationMachine, text_col: str = "te
                 rows, terms = text_terms(part.column(text_col), known)
                 yield part.filter(pa.array(model.scores(rows, place[terms], part.num_rows) < at_least))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.mapInArrow(frugal(clean), docs.schema)

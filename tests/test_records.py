@@ -7,6 +7,8 @@ import subprocess
 import sys
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tillcast.sources import ledger as L
 from tillcast.sources import params as PS
 from tillcast.sources import score_log as SL
@@ -151,6 +153,22 @@ def test_runs_are_appended_one_by_one(spark):
     assert SL.read_log(spark, path).groupBy("run_id").count().orderBy("run_id").collect() == [(1, 3), (2, 6)]
 
 
+def test_appending_many_runs_takes_few_jobs(spark):
+    path = tempfile.mkdtemp(prefix="log-test-") + "/log"
+    # Made-up scores of 60 runs, two each; later run ids were logged first.
+    log = spark.range(120).select((F.col("id") % 60).alias("run_id"), F.lit("ARIMA").alias("model"), F.col("id").cast("double").alias("mae"),
+                                  F.lit(7).cast("long").alias("store_id"), F.lit("deli").alias("category"),
+                                  (F.lit(TS) - F.make_dt_interval(F.col("id") % 60)).cast("timestamp_ntz").alias("logged_at"))
+    spark.sparkContext.setJobGroup("append-many", "")
+    try:
+        SL.append_by_run(log, path)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("append-many")) < 20
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(SL.read_log(spark, path).collect()) == sorted(log.select(*SL.LOG_COLUMNS).collect())
+    assert sorted(os.listdir(path)) == sorted(f"run_id={i}" for i in range(60))
+
+
 def test_scheduled_runs_add_up_and_restart(spark, tmp_path):
     from tillcast.plans import forecasts
     root, start = str(tmp_path / "runs"), dt.date(2024, 1, 1)

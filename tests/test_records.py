@@ -225,6 +225,15 @@ def test_streams_go_on_after_a_stop(spark):
     assert {r.txn_id for r in spark.read.parquet(f"{root}/late").collect()} == {1, 4}
 
 
+def test_small_deliveries_share_a_stream_batch(spark, tmp_path):
+    from tillcast.plans import streams
+    for i in range(4):  # made-up deliveries of one sale each
+        _feed(spark, [(i, "1/2/2024", 1.0, 7, "deli", None, None, f"{i}", TS)]).write.parquet(f"{tmp_path}/feed/food_transactions_{i}.parquet")
+    days = streams.maintain_daily_totals(spark, f"{tmp_path}/feed", f"{tmp_path}/root").collect()
+    assert [(r.y, r.n_sales) for r in days] == [(4.0, 4)]
+    assert spark.read.parquet(f"{tmp_path}/root/days").select("batch").distinct().count() == 1
+
+
 def test_days_close_once_and_refresh_forecasts(spark, tmp_path):
     from tillcast.plans import streams
     feed, root, start = f"{tmp_path}/feed", f"{tmp_path}/root", dt.datetime(2024, 1, 1)

@@ -41,7 +41,7 @@ def maintain_on_time_totals(spark: SparkSession, base: str, root: str) -> DataFr
     rows = SD.dated_rows(SD.read_feed_stream(spark, base))
     SD.set_aside(rows.where(~SD.is_on_time()), f"{root}/late", f"{root}/checkpoints/late")
     SD.maintain_days(SD.daily_aggregates(rows.where(SD.is_on_time())), f"{root}/on_time", f"{root}/checkpoints/on_time")
-    whole = SD.dated_rows(SD.read_feed_stream(spark, base, files_per_batch=None))
+    whole = SD.dated_rows(SD.read_feed_stream(spark, base, batch_bytes=None))
     SD.follow_closed_days(SD.closed_days(whole), f"{root}/closed", f"{root}/checkpoints/closed")
     on_time = SD.read_days(spark, f"{root}/on_time").select(
         *SD.DAY_KEYS, F.col("y").alias("y_on_time"), F.col("n_sales").alias("n_on_time"))
@@ -73,7 +73,7 @@ def refresh_forecasts(spark: SparkSession, base: str, root: str) -> DataFrame:
         week.select(*K, F.date_sub("ds", F.col("step")).alias("closed_ds"), "ds", "step", "yhat").write.mode("overwrite").parquet(
             f"{root}/forecasts/batch={batch_id}")
 
-    rows = SD.dated_rows(SD.read_feed_stream(spark, base, files_per_batch=None))
+    rows = SD.dated_rows(SD.read_feed_stream(spark, base, batch_bytes=None))
     SD.follow_closed_days(SD.closed_days(rows), f"{root}/closed", f"{root}/checkpoints/closed", refit)
     forecasts = spark.read.parquet(f"{root}/forecasts")
     latest = forecasts.groupBy(*K).agg(F.max("batch").alias("last"), F.collect_list(F.struct("batch", "closed_ds", "ds", "step", "yhat")).alias("all"))

@@ -27,13 +27,14 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def read_feed_stream(spark: SparkSession, folder: str, name: str = "food_transactions",
-                     files_per_batch: int | None = 1) -> DataFrame:
+                     batch_bytes: int | None = 2**30) -> DataFrame:
     """Stream the feed's parquet files (`name`.parquet and any later parts) from `folder`.
 
-    A batch holds `files_per_batch` files, or with None all that are there.
+    A batch holds files of about `batch_bytes` in all, or with None all that are there.  Each batch
+    costs some time however small, so a feed in many small files is not read file by file.
     """
     pattern = f"{folder.rstrip('/')}/{name}*.parque[t]*"
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     return spark.readStream.schema(FEED_SCHEMA).options(**limit, basePath=folder).parquet(pattern)
 
 

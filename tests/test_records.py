@@ -7,6 +7,7 @@ import subprocess
 import sys
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillcast.sources import ledger as L
@@ -225,6 +226,22 @@ def test_streams_go_on_after_a_stop(spark):
     assert {r.txn_id for r in spark.read.parquet(f"{root}/late").collect()} == {1, 4}
 
 
+@pytest.mark.parametrize("job", ["streaming_on_time_totals", "streaming_rolling_week_totals", "streaming_forecast_refresh"])
+def test_one_stream_reads_the_feed_once(spark, tmp_path, monkeypatch, job):
+    from pyspark.sql.streaming import DataStreamWriter
+    from tillcast.plans import streams
+    # A made-up feed of one sale a day, every other day.
+    rows = [(i, f"2024-01-{i:02}", 1.0, 7, "deli", None, None, "a", dt.datetime(2024, 1, i, 12)) for i in range(1, 30, 2)]
+    _feed(spark, rows).write.parquet(f"{tmp_path}/food_transactions.parquet")
+    started, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda self, *a, **b: started.append(1) or start(self, *a, **b))
+    got = getattr(streams, job)(spark, str(tmp_path)).collect()
+    assert len(started) == 1
+    assert len(got) == {"streaming_on_time_totals": 15, "streaming_rolling_week_totals": 29, "streaming_forecast_refresh": 7}[job]
+    if job == "streaming_rolling_week_totals":
+        assert {(r.ds.day, r.y7, r.n_days7) for r in got} >= {(1, 1.0, 1), (2, 1.0, 1), (7, 4.0, 4), (8, 3.0, 3), (29, 4.0, 4)}
+
+
 def test_small_deliveries_share_a_stream_batch(spark, tmp_path):
     from tillcast.plans import streams
     for i in range(4):  # made-up deliveries of one sale each

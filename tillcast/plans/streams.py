@@ -14,16 +14,14 @@ from tillcast.streaming import daily as SD
 
 
 def maintain_daily_totals(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """Take in what is new in the feed folder `base`; `root` holds tables and checkpoints.
+    """Take in what is new in the feed folder `base`; `root` holds tables and the checkpoint.
 
     Call it again with the same `root` to go on after a stop or when files have arrived.  Rows
     without a valid date go to `root`/quarantine.
     """
     ship_package(spark)
-    feed = SD.read_feed_stream(spark, base)
-    SD.set_aside(SD.undated_rows(feed), f"{root}/quarantine", f"{root}/checkpoints/quarantine")
-    SD.maintain_days(SD.daily_aggregates(SD.dated_rows(feed)), f"{root}/days", f"{root}/checkpoints/days")
-    return SD.read_days(spark, f"{root}/days")
+    SD.take_in(SD.read_feed_stream(spark, base), root)
+    return SD.read_days(spark, root).select(*SD.DAY_KEYS, "y", "n_sales")
 
 
 def streaming_daily_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -37,19 +35,11 @@ def maintain_on_time_totals(spark: SparkSession, base: str, root: str) -> DataFr
     its first arrival decides, in whatever order a batch holds the copies.  A day's on-time totals
     are final once the feed has passed those two days; it is then added to `root`/closed, once.
     """
-    every = maintain_daily_totals(spark, base, root).withColumnRenamed("n_sales", "n_all")
-    rows = SD.dated_rows(SD.read_feed_stream(spark, base))
-    SD.set_aside(rows.where(~SD.is_on_time()), f"{root}/late", f"{root}/checkpoints/late")
-    SD.maintain_days(SD.daily_aggregates(rows.where(SD.is_on_time())), f"{root}/on_time", f"{root}/checkpoints/on_time")
-    whole = SD.dated_rows(SD.read_feed_stream(spark, base, batch_bytes=None))
-    SD.follow_closed_days(SD.closed_days(whole), f"{root}/closed", f"{root}/checkpoints/closed")
-    on_time = SD.read_days(spark, f"{root}/on_time").select(
-        *SD.DAY_KEYS, F.col("y").alias("y_on_time"), F.col("n_sales").alias("n_on_time"))
-    days = every.select(*SD.DAY_KEYS, "n_all").unionByName(on_time, allowMissingColumns=True)
-    total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in ("n_all", "y_on_time", "n_on_time")}
-    return days.groupBy(*SD.DAY_KEYS).agg(
-        total["y_on_time"].alias("y_on_time"), total["n_on_time"].alias("n_on_time"),
-        (total["n_all"] - total["n_on_time"]).alias("n_late"))
+    ship_package(spark)
+    SD.take_in(SD.read_feed_stream(spark, base), root)
+    return SD.read_days(spark, root).select(
+        *SD.DAY_KEYS, "y_on_time", F.col("n_sales_on_time").alias("n_on_time"),
+        (F.col("n_sales") - F.col("n_sales_on_time")).alias("n_late"))
 
 
 def streaming_on_time_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -73,8 +63,7 @@ def refresh_forecasts(spark: SparkSession, base: str, root: str) -> DataFrame:
         week.select(*K, F.date_sub("ds", F.col("step")).alias("closed_ds"), "ds", "step", "yhat").write.mode("overwrite").parquet(
             f"{root}/forecasts/batch={batch_id}")
 
-    rows = SD.dated_rows(SD.read_feed_stream(spark, base, batch_bytes=None))
-    SD.follow_closed_days(SD.closed_days(rows), f"{root}/closed", f"{root}/checkpoints/closed", refit)
+    SD.take_in(SD.read_feed_stream(spark, base), root, refit)
     forecasts = spark.read.parquet(f"{root}/forecasts")
     latest = forecasts.groupBy(*K).agg(F.max("batch").alias("last"), F.collect_list(F.struct("batch", "closed_ds", "ds", "step", "yhat")).alias("all"))
     return latest.select(*K, F.explode(F.filter("all", lambda f: f["batch"] == F.col("last"))).alias("f")).select(

@@ -1,12 +1,10 @@
 """Daily totals maintained from the till feed read as a stream.
 
-Each job cleans the feed like the batch ingest, drops re-sent copies by ``txn_id`` however far
-apart they arrive, and keeps a running total per series and sale day.  Every micro-batch writes
-the new totals of the days it touched to a folder named by its batch id, and never rewrites
-others.  The latest row of a day counts.  A batch repeated after a restart replaces its own
-folder, so nothing is lost or counted twice, and nothing but the checkpoint has to be remembered.
-
-The ids seen so far grow with the feed, so the state lives in RocksDB, on disk.
+Each run takes in all new files as one micro-batch.  It keeps their rows, by month of sale, and from
+the kept rows works out anew the days that it touched, each transaction counted once however far
+apart its copies arrive.  Months without new sales are not read.  Every table has a folder per
+micro-batch, named by its number, and the latest row of a day counts.  A batch repeated after a
+restart replaces its own folders, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -15,111 +13,96 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast import SERIES_KEYS
-from tillcast.operators.sales import dated, prepare_feed
+from tillcast.functions.text import clean_category
+from tillcast.operators.sales import dated, type_feed
 from tillcast.sources.tables import FEED_SCHEMA
 
 DAY_KEYS = [*SERIES_KEYS, "ds"]
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+GRACE_DAYS = 2
 
-def read_feed_stream(spark: SparkSession, folder: str, name: str = "food_transactions",
-                     batch_bytes: int | None = 2**30) -> DataFrame:
-    """Stream the feed's parquet files (`name`.parquet and any later parts) from `folder`.
 
-    A batch holds files of about `batch_bytes` in all, or with None all that are there.  Each batch
-    costs some time however small, so a feed in many small files is not read file by file.
-    """
+def read_feed_stream(spark: SparkSession, folder: str, name: str = "food_transactions") -> DataFrame:
+    """Stream the feed's parquet files (`name`.parquet and any later parts) from `folder`."""
     pattern = f"{folder.rstrip('/')}/{name}*.parque[t]*"
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(FEED_SCHEMA).options(**limit, basePath=folder).parquet(pattern)
-
-
-def dated_rows(feed: DataFrame) -> DataFrame:
-    """Cleaned feed rows with a valid sale date `ds`."""
-    return dated(prepare_feed(feed)).withColumn("ds", F.col("sale_date"))
-
-
-def undated_rows(feed: DataFrame) -> DataFrame:
-    """Feed rows without a valid sale date, for the quarantine folder."""
-    return prepare_feed(feed).where(F.col("sale_date").isNull()).select("txn_id", "raw_date", "source_file", "ingested_at")
+    return spark.readStream.schema(FEED_SCHEMA).option("basePath", folder).parquet(pattern)
 
 
-def is_on_time(grace_days: int = 2) -> Column:
-    """Whether a row arrived within `grace_days` after its sale day ended."""
-    return F.col("ingested_at") <= F.to_timestamp_ntz(F.date_add("ds", grace_days + 1))
+def is_on_time(arrival: str) -> Column:
+    """Whether a time of arrival is within two days after the sale day ended."""
+    return F.col(arrival) <= F.to_timestamp_ntz(F.date_add("sale_date", GRACE_DAYS + 1))
 
 
-def daily_aggregates(rows: DataFrame) -> DataFrame:
-    """Running totals per series and day, each transaction counted once."""
-    return rows.dropDuplicates(["txn_id"]).groupBy(*DAY_KEYS).agg(
-        F.coalesce(F.sum("transaction_amount"), F.lit(0.0)).alias("y"),
-        F.count(F.lit(1)).alias("n_sales"))
+def day_totals(rows: DataFrame) -> DataFrame:
+    """Totals per series and day of all sales, of those on time, and of those that count when the day closes.
 
-
-def maintain_days(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Bring the table of daily totals up to date with everything available now."""
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-    _run(stream.writeStream.outputMode("update").foreachBatch(write_batch), stream.sparkSession, checkpoint)
-
-
-def closed_days(rows: DataFrame, grace_days: int = 2) -> DataFrame:
-    """Totals per series and day of the sales that arrived in time, each day once, when it is closed.
-
-    A day closes when the feed holds sales of a day more than `grace_days` later; the last days of a
-    feed stay open.  A closed day takes no more sales, so a batch must hold none that arrived before
-    those of earlier batches.  Read all files there are in one batch, as their order is not kept.  `closes` is the moment until which sales counted.  Ids of closed days are
-    forgotten, so the state holds a few days however long the feed runs.  Sales dated after they
-    arrived are left out, as one mistyped year would close everything.
+    A sale's first arrival decides.  Sales dated after they arrived don't count when a day closes, as
+    one mistyped year would close everything.
     """
-    on_time = rows.where(is_on_time(grace_days) & (F.to_date("ingested_at") >= F.col("ds")))
-    timed = on_time.withColumn("closes", F.date_add("ds", grace_days + 1).cast("timestamp"))
-    counted = timed.withWatermark("closes", f"{grace_days + 2} days").dropDuplicatesWithinWatermark(["txn_id"])
-    return counted.groupBy(*SERIES_KEYS, "closes").agg(
-        F.coalesce(F.sum("transaction_amount"), F.lit(0.0)).alias("y"), F.count(F.lit(1)).alias("n_sales")).select(
-        *SERIES_KEYS, F.date_sub(F.to_date("closes"), grace_days + 1).alias("ds"), "y", "n_sales")
+    in_order = F.when(F.to_date("ingested_at") >= F.col("sale_date"), F.col("ingested_at"))
+    sales = dated(rows).groupBy("txn_id", "sale_date", "transaction_amount", *SERIES_KEYS).agg(
+        F.min("ingested_at").alias("first"), F.min(in_order).alias("first_in_order"))
+    kinds = {"": F.lit(True), "_on_time": is_on_time("first"), "_closing": is_on_time("first_in_order")}
+    sums = [column for kind, holds in kinds.items() for column in (
+        F.sum(F.when(holds, F.col("transaction_amount"))).alias(f"y{kind}"), F.count_if(holds).alias(f"n_sales{kind}"))]
+    # categories are cleaned once the sales are summed by category as keyed
+    keyed = sales.groupBy(*SERIES_KEYS, F.col("sale_date").alias("ds")).agg(*sums).withColumn("category", clean_category("category"))
+    return keyed.groupBy(*DAY_KEYS).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in keyed.columns if c not in DAY_KEYS])
+
+
+def read_days(spark: SparkSession, root: str) -> DataFrame:
+    """The latest totals of every series and day."""
+    days = spark.read.parquet(f"{root}/days")
+    values = [c for c in days.columns if c not in [*DAY_KEYS, "batch"]]
+    latest = days.groupBy(*DAY_KEYS).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+    return latest.select(*DAY_KEYS, "latest.*")
 
 
-def follow_closed_days(stream: DataFrame, table: str, checkpoint: str,
-                       then: Callable[[DataFrame, int], None] | None = None) -> None:
-    """Add newly closed days to a table, a folder per micro-batch, and call `then` with them and the batch's number.
+def newly_closed(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The days that batch `batch_id` closed, with the totals of the sales that arrived in time.
 
-    A batch repeated after a restart has the same number and days, so `then` should replace what it wrote under it.
+    A day is closed once the feed holds sales of a day four days later.  It takes no more sales then.
     """
-    def write_batch(closed: DataFrame, batch_id: int) -> None:
-        path = f"{table}/batch={batch_id}"
-        closed.write.mode("overwrite").parquet(path)
-        if then:
-            then(closed.sparkSession.read.schema(closed.schema).parquet(path), batch_id)
-
-    _run(stream.writeStream.outputMode("append").foreachBatch(write_batch), stream.sparkSession, checkpoint)
-
+    def closed_until(batches: Column) -> Column:
+        return F.date_sub(F.max(F.when(batches, F.col("ds"))), GRACE_DAYS + 2)
 
-def _run(writer: DataStreamWriter, spark: SparkSession, checkpoint: str) -> None:
-    """Run a stream over everything available now, with its state on disk."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:  # a query keeps the settings it started with
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(STATE_STORE, before)
-    query.awaitTermination()
+    counted = spark.read.parquet(f"{root}/days").where("n_sales_closing > 0")
+    before, now = counted.select(closed_until(F.col("batch") < batch_id), closed_until(F.col("batch") <= batch_id)).first()
+    new = (F.col("ds") <= F.lit(now)) & (F.lit(True) if before is None else F.col("ds") > F.lit(before))
+    return read_days(spark, root).where(new & (F.col("n_sales_closing") > 0)).select(
+        *DAY_KEYS, F.col("y_closing").alias("y"), F.col("n_sales_closing").alias("n_sales"))
 
 
-def read_days(spark: SparkSession, table: str) -> DataFrame:
-    """The latest totals of every series and day."""
-    days = spark.read.parquet(table)
-    values = [c for c in days.columns if c not in [*DAY_KEYS, "batch"]]
-    latest = days.groupBy(*DAY_KEYS).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
-    return latest.select(*DAY_KEYS, "latest.*")
+def take_in(feed: DataFrame, root: str, then: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Bring the tables in `root` up to date with everything the feed's stream has now.
 
+    `rows` holds the feed, `days` the totals, `quarantine` rows without a valid date, `late` rows that
+    arrived too late, and `closed` each day once, when it is closed.  `then` is called with the newly
+    closed days and the batch's number; it should replace what it wrote under that number.
+    """
+    def write_batch(delivered: DataFrame, batch_id: int) -> None:
+        spark, part = delivered.sparkSession, f"batch={batch_id}"
+
+        def write(table: DataFrame, name: str) -> DataFrame:
+            table.write.mode("overwrite").parquet(f"{root}/{name}/{part}")
+            return spark.read.schema(table.schema).parquet(f"{root}/{name}/{part}")
+
+        typed = type_feed(delivered).withColumn("month", F.trunc("sale_date", "month"))
+        typed.write.mode("overwrite").partitionBy("month").parquet(f"{root}/rows/{part}")
+        new = spark.read.schema(typed.schema).parquet(f"{root}/rows/{part}")
+        write(new.where("month IS NULL").select("txn_id", "raw_date", "source_file", "ingested_at"), "quarantine")
+        late = new.where(F.col("month").isNotNull() & ~is_on_time("ingested_at")).drop("month")
+        write(late.withColumn("category", clean_category("category")).withColumn("ds", F.col("sale_date")), "late")
+        months = [r.month for r in new.where("month IS NOT NULL").select("month").distinct().collect()]
+        kept = spark.read.schema(typed.schema.add("batch", "long")).parquet(f"{root}/rows").where(
+            (F.col("batch") <= batch_id) & F.col("month").isin(months))
+        # there are no more dates than days in the calendar
+        touched = F.broadcast(new.select("sale_date").distinct())
+        write(day_totals(kept.join(touched, "sale_date", "left_semi")), "days")
+        closed = write(newly_closed(spark, root, batch_id), "closed")
+        if then:
+            then(closed, batch_id)
 
-def set_aside(rows: DataFrame, folder: str, checkpoint: str) -> None:
-    """Append rows of the stream to a side table, each once even after a restart."""
-    (rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/checkpoint").trigger(
+        availableNow=True).start().awaitTermination()

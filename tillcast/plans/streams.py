@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast import SERIES_KEYS as K
 from tillcast.operators.matching import same
-from tillcast.operators.series import dense_series
+from tillcast.operators.series import dense_series, fill_zero
 from tillcast.operators.smoothing import smoothing_next
 from tillcast.session import ship_package, work_dir
 from tillcast.streaming import daily as SD
@@ -76,15 +76,6 @@ def streaming_forecast_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 def streaming_rolling_week_totals(spark: SparkSession, base: str) -> DataFrame:
     """Trailing seven-day totals on every day of each series, from the streamed daily totals."""
-    daily = streaming_daily_totals(spark, base)
-    bounds = daily.groupBy(*K).agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
-    spine = bounds.select(*K, F.explode(F.sequence("first_ds", "last_ds")).alias("ds"))
-    d = daily.select(*[F.col(k).alias(f"d_{k}") for k in K], F.col("ds").alias("d_ds"),
-                     F.col("y").alias("d_y"))
-    cond = [spine[k].eqNullSafe(d[f"d_{k}"]) for k in K] + [spine["ds"] == d["d_ds"]]
-    dense = spine.join(d, cond, "left").select(
-        *K, "ds", F.coalesce("d_y", F.lit(0.0)).alias("y"),
-        F.col("d_y").isNotNull().cast("int").alias("has"))
-    w = Window.partitionBy(*K).orderBy("ds").rowsBetween(-6, 0)
-    return dense.select(*K, "ds", F.sum("y").over(w).alias("y7"),
-                        F.sum("has").over(w).cast("int").alias("n_days7"))
+    days = fill_zero(streaming_daily_totals(spark, base))
+    week = Window.partitionBy(*K).orderBy("ds").rowsBetween(-6, 0)
+    return days.select(*K, "ds", F.sum("y").over(week).alias("y7"), F.count_if(~F.col("is_gap")).over(week).cast("int").alias("n_days7"))

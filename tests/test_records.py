@@ -146,6 +146,19 @@ def test_sales_table_absorbs_repeated_batches(spark):
     assert (got[1].category, got[1].first_ingested_at, got[1].last_ingested_at) == ("deli", TS, later)
 
 
+def test_loading_sales_moves_no_rows(spark):
+    table = tempfile.mkdtemp(prefix="sales-test-") + "/t"
+    feed = _feed(spark, [(i, "1/2/2024", 5.0, 7, "deli", None, None, "a", TS) for i in range(20)])  # made-up sales
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("load-sales", "")
+    try:
+        apply_batches(feed, table, 0)
+        stages = [stage for job in tracker.getJobIdsForGroup("load-sales") for stage in tracker.getJobInfo(job).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(stages) == 1 and read_sales(spark, table).count() == 20
+
+
 def test_runs_are_appended_one_by_one(spark):
     path = tempfile.mkdtemp(prefix="log-test-") + "/log"
     log = _log(spark)

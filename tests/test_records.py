@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tillcast.operators.sales import feed_daily_totals
 from tillcast.sources import ledger as L
 from tillcast.sources import params as PS
 from tillcast.sources import score_log as SL
@@ -159,6 +160,14 @@ def test_loading_sales_moves_no_rows(spark):
     assert len(stages) == 1 and read_sales(spark, table).count() == 20
 
 
+def test_totals_parse_each_date_once(spark):
+    feed = _feed(spark, [(1, "1/2/2024", 5.0, 7, "Deli ", None, None, "a", TS), (2, "TBD", 5.0, 7, "deli", None, None, "a", TS)])  # made-up rows
+    daily = feed_daily_totals(feed)
+    for job in (daily, daily.groupBy("store_id").count()):
+        assert job._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(date#") == 1
+    assert [(r.category, r.n_sales) for r in daily.collect()] == [("deli", 1)]
+
+
 def test_runs_are_appended_one_by_one(spark):
     path = tempfile.mkdtemp(prefix="log-test-") + "/log"
     log = _log(spark)

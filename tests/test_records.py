@@ -14,7 +14,7 @@ from tillcast.operators.sales import feed_daily_totals
 from tillcast.sources import ledger as L
 from tillcast.sources import params as PS
 from tillcast.sources import score_log as SL
-from tillcast.sources.forecast_files import read_run_folders
+from tillcast.sources.forecast_files import read_run_folders, sum_arrivals, unseen_sales
 from tillcast.sources.sales_table import apply_batches, read_sales
 from tillcast.sources.tables import CSV_OPTIONS, FEED_SCHEMA, scan_transactions
 
@@ -168,6 +168,25 @@ def test_totals_parse_each_date_once(spark):
     assert [(r.category, r.n_sales) for r in daily.collect()] == [("deli", 1)]
 
 
+def test_forecasts_meet_one_step_for_each_date_they_missed(spark):
+    def at(day, hour, micro=0):
+        return dt.datetime(2024, 3, day, hour, 0, 0, micro)
+
+    # Made-up sales of 1 to 4 March: date, arrival, amount, category.  Two forecasts on the 3rd, at 9 and 15.
+    sales = [(1, at(3, 8), 1.0, "deli"), (1, at(3, 9), 2.0, "deli"), (1, at(3, 9, 1), 4.0, "Deli "), (2, at(3, 16), 8.0, "deli"),
+             (2, at(5, 1), None, "deli"), (3, at(3, 20), 16.0, "deli"), (4, at(4, 1), 32.0, "deli"), (1, at(9, 1), 64.0, None)]
+    sales += [(2, at(3, 12, i), 1.0, "deli") for i in range(100)]
+    sold = spark.createDataFrame([(7, c, dt.date(2024, 3, d), a, t) for d, t, a, c in sales],
+                                 "store_id BIGINT, category STRING, sale_date DATE, transaction_amount DOUBLE, first_ingested_at TIMESTAMP_NTZ")
+    runs = [(1, 7, "deli", at(3, 9), dt.date(2024, 3, 3)), (2, 7, "deli", at(3, 15), dt.date(2024, 3, 5)),
+            (3, None, None, at(3, 9), dt.date(2024, 3, 3)), (4, 7, "deli", at(20, 9), dt.date(2024, 3, 21))]
+    forecasts = spark.createDataFrame(runs, "run_id BIGINT, store_id BIGINT, category STRING, written_at TIMESTAMP_NTZ, first_ds DATE")
+    arrivals = sum_arrivals(forecasts, sold)
+    assert arrivals.count() <= 9  # the hundred sales of one noon are one row
+    got = {r.run_id: (r.n_unseen, r.amount_unseen, r.n_days, r.oldest_ds and r.oldest_ds.day) for r in unseen_sales(forecasts, arrivals).collect()}
+    assert got == {1: (103, 112.0, 2, 1), 2: (4, 56.0, 3, 2), 3: (104, 176.0, 2, 1), 4: (0, 0.0, 0, None)}
+
+
 def test_runs_are_appended_one_by_one(spark):
     path = tempfile.mkdtemp(prefix="log-test-") + "/log"
     log = _log(spark)

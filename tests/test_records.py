@@ -15,7 +15,7 @@ from tillcast.sources import ledger as L
 from tillcast.sources import params as PS
 from tillcast.sources import score_log as SL
 from tillcast.sources.forecast_files import read_run_folders, sum_arrivals, unseen_sales
-from tillcast.sources.sales_table import apply_batches, read_sales
+from tillcast.sources.sales_table import apply_batches, read_keyed_sales, read_sales
 from tillcast.sources.tables import CSV_OPTIONS, FEED_SCHEMA, scan_transactions
 
 TS = dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
@@ -168,6 +168,14 @@ def test_totals_parse_each_date_once(spark):
     assert [(r.category, r.n_sales) for r in daily.collect()] == [("deli", 1)]
 
 
+def test_sales_table_keeps_categories_as_keyed(spark):
+    table = tempfile.mkdtemp(prefix="sales-test-") + "/t"
+    feed = _feed(spark, [(1, "1/2/2024", 5.0, 7, "Deli ", None, None, "a", TS), (2, "TBD", 5.0, 7, "deli", None, None, "a", TS)])  # made-up rows
+    apply_batches(feed, table, 0)
+    assert [(r.txn_id, r.category) for r in read_keyed_sales(spark, table).collect()] == [(1, "Deli ")]
+    assert [(r.txn_id, r.category) for r in read_sales(spark, table).collect()] == [(1, "deli")]
+
+
 def test_forecasts_meet_one_step_for_each_date_they_missed(spark):
     def at(day, hour, micro=0):
         return dt.datetime(2024, 3, day, hour, 0, 0, micro)

@@ -10,13 +10,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tillcast.operators.sales import feed_daily_totals
+from tillcast.operators.sales import feed_daily_totals, type_feed
 from tillcast.sources import ledger as L
 from tillcast.sources import params as PS
 from tillcast.sources import score_log as SL
 from tillcast.sources.forecast_files import read_run_folders, sum_arrivals, unseen_sales
 from tillcast.sources.sales_table import apply_batches, read_keyed_sales, read_sales
 from tillcast.sources.tables import CSV_OPTIONS, FEED_SCHEMA, scan_transactions
+from tillcast.streaming.daily import day_totals
 
 TS = dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
 
@@ -168,6 +169,15 @@ def test_totals_parse_each_date_once(spark):
     assert [(r.category, r.n_sales) for r in daily.collect()] == [("deli", 1)]
 
 
+def test_streamed_days_are_summed_where_copies_meet(spark):
+    # made-up rows: a sale, its copy and another sale of the day
+    rows = type_feed(_feed(spark, [(i, "1/2/2024", 5.0, 7, "deli", None, None, "a", TS) for i in (1, 1, 2)]))
+    days = day_totals(rows)
+    # one move brings a day's rows together, one adds up its categories once these are clean
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert [(r.y, r.n_sales) for r in days.collect()] == [(10.0, 2)]
+
+
 def test_sales_table_keeps_categories_as_keyed(spark):
     table = tempfile.mkdtemp(prefix="sales-test-") + "/t"
     feed = _feed(spark, [(1, "1/2/2024", 5.0, 7, "Deli ", None, None, "a", TS), (2, "TBD", 5.0, 7, "deli", None, None, "a", TS)])  # made-up rows

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillcast import SERIES_KEYS
 from tillcast.functions.text import clean_category
-from tillcast.operators.sales import dated, type_feed
+from tillcast.operators.sales import deal_by_day, dated, type_feed
 from tillcast.sources.tables import FEED_SCHEMA
 
 DAY_KEYS = [*SERIES_KEYS, "ds"]
@@ -41,7 +41,7 @@ def day_totals(rows: DataFrame) -> DataFrame:
     one mistyped year would close everything.
     """
     in_order = F.when(F.to_date("ingested_at") >= F.col("sale_date"), F.col("ingested_at"))
-    sales = dated(rows).groupBy("txn_id", "sale_date", "transaction_amount", *SERIES_KEYS).agg(
+    sales = deal_by_day(dated(rows)).groupBy("txn_id", "sale_date", "transaction_amount", *SERIES_KEYS).agg(
         F.min("ingested_at").alias("first"), F.min(in_order).alias("first_in_order"))
     kinds = {"": F.lit(True), "_on_time": is_on_time("first"), "_closing": is_on_time("first_in_order")}
     sums = [column for kind, holds in kinds.items() for column in (

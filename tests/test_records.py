@@ -199,7 +199,8 @@ def test_forecasts_meet_one_step_for_each_date_they_missed(spark):
     runs = [(1, 7, "deli", at(3, 9), dt.date(2024, 3, 3)), (2, 7, "deli", at(3, 15), dt.date(2024, 3, 5)),
             (3, None, None, at(3, 9), dt.date(2024, 3, 3)), (4, 7, "deli", at(20, 9), dt.date(2024, 3, 21))]
     forecasts = spark.createDataFrame(runs, "run_id BIGINT, store_id BIGINT, category STRING, written_at TIMESTAMP_NTZ, first_ds DATE")
-    arrivals = sum_arrivals(forecasts, sold)
+    sums = sum_arrivals(forecasts, sold)
+    arrivals = spark.createDataFrame(sums.collect(), sums.schema)
     assert arrivals.count() <= 9  # the hundred sales of one noon are one row
     got = {r.run_id: (r.n_unseen, r.amount_unseen, r.n_days, r.oldest_ds and r.oldest_ds.day) for r in unseen_sales(forecasts, arrivals).collect()}
     assert got == {1: (103, 112.0, 2, 1), 2: (4, 56.0, 3, 2), 3: (104, 176.0, 2, 1), 4: (0, 0.0, 0, None)}

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators.sales import feed_daily_totals, type_feed
+from tillcast.plans import prepare
 from tillcast.sources import ledger as L
 from tillcast.sources import params as PS
 from tillcast.sources import score_log as SL
@@ -169,6 +170,26 @@ def test_totals_parse_each_date_once(spark):
     assert [(r.category, r.n_sales) for r in daily.collect()] == [("deli", 1)]
 
 
+def test_suspect_amounts_read_the_feed_once(spark, tmp_path):
+    # Made-up sales: a slipped decimal point and its copy, a sale without amount, one without date, and one id used for three sales.
+    usual = [(i, "1/2/2024", 5.0, 7, "Deli ", None, None, "a", TS) for i in range(20)]
+    slips = [(50, "1/2/2024", 500.0, 7, "deli", None, None, f, TS) for f in ("a", "b")]
+    others = [(60, "1/2/2024", None, 7, "deli", None, None, "a", TS), (61, "TBD", 900.0, 7, "deli", None, None, "a", TS),
+              (62, "1/3/2024", -200.0, 7, "deli", None, None, "a", TS), (70, "1/2/2024", None, 7, "tea", None, None, "a", TS),
+              *[(80, "1/4/2024", 300.0, 7, "deli", channel, None, "a", TS) for channel in ("till", "web")],
+              (80, "1/4/2024", 400.0, 7, "deli", "web", None, "a", TS)]
+    blank = [(i, "1/2/2024", a, 7, None, None, None, "a", TS) for i, a in ((90, 1.0), (91, 1.0), (92, 30.0))]
+    _feed(spark, usual + slips + others + blank).write.parquet(f"{tmp_path}/food_transactions.parquet")
+    found = prepare.suspect_amounts(spark, str(tmp_path))
+    got = sorted((r.txn_id, r.category, r.sale_date.day, r.transaction_amount, r.typical, r.day_total, r.clean_total) for r in found.collect())
+    assert got == [(50, "deli", 2, 500.0, 5.0, 600.0, 100.0), (62, "deli", 3, -200.0, 5.0, -200.0, 0.0),
+                   *[(80, "deli", 4, a, 5.0, 1000.0, 0.0) for a in (300.0, 300.0, 400.0)], (92, None, 2, 30.0, 1.0, 32.0, 2.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # no list of a day's sales, and no grouping of rows before they have moved
+    assert plan.count("FileScan") == 1 and "collect_list" not in plan
+    assert "Aggregate" not in plan[plan.index("REPARTITION_BY_NUM"):plan.index("FileScan")]
+
+
 def test_streamed_days_are_summed_where_copies_meet(spark):
     # made-up rows: a sale, its copy and another sale of the day
     rows = type_feed(_feed(spark, [(i, "1/2/2024", 5.0, 7, "deli", None, None, "a", TS) for i in (1, 1, 2)]))

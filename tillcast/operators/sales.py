suspect_amounts: bring copies of a sale together before dropping them

Symptom: Over 54 million rows (0.97 GB) suspect_amounts spilled 4,158 MB to disk, and it read the feed twice.
Evidence: Both reading stages grouped rows before moving them, where copies hardly ever meet (3,244 MB of the spill); listing each day's suspect sales sorted all sales (914 MB).
Fix: Rows are dealt by sale into small parts, once for the typical amounts and the judging; a day's sales are summed by hash, and only the sums are sorted.
Effect: at 1 GB of input CPU 989 -> 787 s, shuffle 4.11 -> 2.49 GB, spill 0.23 -> 0.00 GB, read 1.11 -> 0.56 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 570 -> 168 MB; at 6 GB of input CPU 4572 -> 2918 s, shuffle 23.31 -> 11.88 GB, spill 5.69 -> 0.00 GB, read 6.60 -> 3.30 GB, longest task 122 -> 12 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 974 -> 706 s, shuffle 4.11 -> 2.49 GB, spill 0.23 -> 0.00 GB, read 1.11 -> 0.56 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 570 -> 168 MB.

@@ -9,7 +9,7 @@ arrival order and of how often a batch was re-sent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast import SERIES_KEYS
@@ -46,6 +46,17 @@ def deal_by_day(rows: DataFrame) -> DataFrame:
     return rows.repartition("store_id", "sale_date")
 
 
+def deal_by_sale(rows: DataFrame) -> DataFrame:
+    """Bring the copies of each sale together before any are dropped, in many small parts.
+
+    Copies come in different files, so grouping the rows of one file holds nearly all of them in memory for nothing.
+    There are as many parts as Spark writes without keeping rows in memory, or as shuffles have if that is more.
+    """
+    conf = rows.sparkSession.conf
+    unbuffered = conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")
+    return rows.repartition(max(int(unbuffered), int(conf.get("spark.sql.shuffle.partitions"))), "txn_id")
+
+
 def prepare_feed(feed: DataFrame) -> DataFrame:
     """Type each delivered row and clean its category."""
     return type_feed(feed).withColumn("category", clean_category("category"))
@@ -65,13 +76,16 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales(feed: DataFrame) -> DataFrame:
+def clean_sales(feed: DataFrame, dealt: bool = False) -> DataFrame:
     """Sales with a valid date, one row per txn_id, with arrival bounds and copy counts.
 
+    `dealt` deals the rows by sale first; a job that uses the sales twice then reads and moves them once.
+
     Columns: txn_id, sale_date, transaction_amount, store_id, category, channel,
     first_ingested_at, last_ingested_at, n_copies.
     """
-    return collapse_copies(type_feed(feed)).where("n_copies > 0").withColumn("category", clean_category("category"))
+    rows = deal_by_sale(type_feed(feed)) if dealt else type_feed(feed)
+    return collapse_copies(rows).where("n_copies > 0").withColumn("category", clean_category("category"))
 
 
 def ingest_transactions(feed: DataFrame) -> DataFrame:
@@ -162,12 +176,11 @@ def daily_totals_by_level(daily: DataFrame) -> DataFrame:
 
 
 def typical_amounts(sales: DataFrame) -> DataFrame:
-    """The exact median of the absolute amounts of each category's sales, over all stores.
+    """The exact median of the absolute amounts of each category's sales, over all stores; NULL if none has an amount.
 
     Amounts are counted first, so a category's median is taken over its distinct amounts.
     """
-    amounts = sales.where(F.col("transaction_amount").isNotNull()).groupBy(
-        "category", F.abs("transaction_amount").alias("amount")).count()
+    amounts = sales.groupBy("category", F.abs("transaction_amount").alias("amount")).count()
     return amounts.groupBy("category").agg(F.percentile("amount", 0.5, F.col("count")).alias("typical"))
 
 
@@ -177,16 +190,22 @@ def suspect_amounts(sales: DataFrame, times: float = 20.0) -> DataFrame:
     day_total sums the amounts of the sale's store, category and date; clean_total leaves the
     suspect ones out.
     """
-    typical = typical_amounts(sales).withColumnRenamed("category", "of_category")
+    # One row per category, however many sales there are.
+    typical = F.broadcast(typical_amounts(sales).withColumnRenamed("category", "of_category"))
     amount = F.col("transaction_amount")
-    suspect = F.coalesce((F.col("typical") > 0) & (F.abs(amount) >= times * F.col("typical")), F.lit(False))
+    suspect = (F.col("typical") > 0) & (F.abs(amount) >= times * F.col("typical"))
     judged = sales.join(typical, sales["category"].eqNullSafe(F.col("of_category")), "left")
-    days = judged.withColumn("suspect", suspect).groupBy(*SERIES_KEYS, "sale_date").agg(
-        F.collect_list(F.when(F.col("suspect"), F.struct("txn_id", "transaction_amount", "typical"))).alias("sales"),
-        F.sum(amount).alias("day_total"),
-        F.coalesce(F.sum(F.when(~F.col("suspect"), amount)), F.lit(0.0)).alias("clean_total"))
-    return days.select("*", F.explode("sales").alias("sale")).select(
-        "sale.txn_id", *SERIES_KEYS, "sale_date", "sale.transaction_amount", "sale.typical",
+    # A day's other sales share the row without a sale, so only sums are kept and sorted.
+    sums = judged.groupBy(
+        *SERIES_KEYS, "sale_date", F.when(suspect, F.struct("txn_id", "transaction_amount", "typical")).alias("sale"),
+    ).agg(F.sum(amount).alias("total"), F.count("*").cast("int").alias("n"))
+    day = Window.partitionBy(*SERIES_KEYS, "sale_date")
+    days = sums.withColumns({
+        "day_total": F.sum("total").over(day),
+        "clean_total": F.coalesce(F.sum(F.when(F.col("sale").isNull(), F.col("total"))).over(day), F.lit(0.0)),
+    }).where(F.col("sale").isNotNull())
+    return days.select("*", F.explode(F.array_repeat("sale", F.col("n"))).alias("one")).select(
+        "one.txn_id", *SERIES_KEYS, "sale_date", "one.transaction_amount", "one.typical",
         "day_total", "clean_total")
 
 

@@ -14,8 +14,8 @@ from tillcast.session import work_dir
 from tillcast.sources.tables import read_feed
 
 
-def sales(spark: SparkSession, base: str) -> DataFrame:
-    return S.clean_sales(read_feed(spark, base))
+def sales(spark: SparkSession, base: str, dealt: bool = False) -> DataFrame:
+    return S.clean_sales(read_feed(spark, base), dealt)
 
 
 def daily(spark: SparkSession, base: str) -> DataFrame:

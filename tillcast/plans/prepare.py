@@ -38,7 +38,7 @@ def upsert_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 def suspect_amounts(spark: SparkSession, base: str) -> DataFrame:
     """Sales of 20 times their category's typical amount or more, with their day's totals."""
-    return S.suspect_amounts(prep.sales(spark, base))
+    return S.suspect_amounts(prep.sales(spark, base, dealt=True))
 
 
 def transactions_quarantine(spark: SparkSession, base: str) -> DataFrame:
